@@ -9,7 +9,6 @@ so a truncated message whose first fields look fine is still rejected.
 
 from __future__ import annotations
 
-import struct as _struct
 from collections.abc import Sequence
 
 import pandas as pd
@@ -212,65 +211,70 @@ def avro_schema_json(name: str, schema: StructType) -> str:
     return json.dumps({"type": "record", "name": name, "fields": fields})
 
 
-def _zigzag_varint(n: int) -> bytes:
-    z = (n << 1) ^ (n >> 63)
-    out = bytearray()
-    while True:
-        b = z & 0x7F
-        z >>= 7
-        if z:
-            out.append(b | 0x80)
-        else:
-            out.append(b)
-            return bytes(out)
-
-
-def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = 0
-    z = 0
-    while True:
-        b = buf[pos]
-        pos += 1
-        z |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-    return (z >> 1) ^ -(z & 1), pos
-
-
-def _encode_record(values: Sequence, kinds: Sequence[str]) -> bytes:
-    out = bytearray()
-    for v, kind in zip(values, kinds):
-        if kind in ("int", "long"):
-            out += _zigzag_varint(int(v))
-        elif kind == "float":
-            out += _struct.pack("<f", float(v))
-        elif kind == "double":
-            out += _struct.pack("<d", float(v))
-        else:
-            data = str(v).encode("utf-8")
-            out += _zigzag_varint(len(data)) + data
-    return bytes(out)
-
-
-def _decode_record(buf: bytes, kinds: Sequence[str]) -> list:
-    pos = 5
-    out = []
-    for kind in kinds:
-        if kind in ("int", "long"):
-            v, pos = _read_varint(buf, pos)
-        elif kind == "float":
-            (v,) = _struct.unpack_from("<f", buf, pos)
-            pos += 4
-        elif kind == "double":
-            (v,) = _struct.unpack_from("<d", buf, pos)
-            pos += 8
-        else:
-            n, pos = _read_varint(buf, pos)
-            v = buf[pos : pos + n].decode("utf-8")
-            pos += n
-        out.append(v)
-    return out
+def _avro_codec(kinds: Sequence[str]):
+    """Encoder and decoder of one flat record layout, as self-contained closures.
+
+    The helpers are nested so that they travel to the executors with the UDF that uses them.
+    """
+    import struct as pack
+
+    def zigzag_varint(n: int) -> bytes:
+        z = (n << 1) ^ (n >> 63)
+        out = bytearray()
+        while True:
+            b = z & 0x7F
+            z >>= 7
+            if z:
+                out.append(b | 0x80)
+            else:
+                out.append(b)
+                return bytes(out)
+
+    def read_varint(buf: bytes, pos: int) -> tuple[int, int]:
+        shift = 0
+        z = 0
+        while True:
+            b = buf[pos]
+            pos += 1
+            z |= (b & 0x7F) << shift
+            if not b & 0x80:
+                break
+            shift += 7
+        return (z >> 1) ^ -(z & 1), pos
+
+    def encode(values: Sequence) -> bytes:
+        out = bytearray()
+        for v, kind in zip(values, kinds):
+            if kind in ("int", "long"):
+                out += zigzag_varint(int(v))
+            elif kind == "float":
+                out += pack.pack("<f", float(v))
+            elif kind == "double":
+                out += pack.pack("<d", float(v))
+            else:
+                data = str(v).encode("utf-8")
+                out += zigzag_varint(len(data)) + data
+        return bytes(out)
+
+    def decode(buf: bytes, pos: int = 5) -> list:
+        out = []
+        for kind in kinds:
+            if kind in ("int", "long"):
+                v, pos = read_varint(buf, pos)
+            elif kind == "float":
+                (v,) = pack.unpack_from("<f", buf, pos)
+                pos += 4
+            elif kind == "double":
+                (v,) = pack.unpack_from("<d", buf, pos)
+                pos += 8
+            else:
+                n, pos = read_varint(buf, pos)
+                v = buf[pos : pos + n].decode("utf-8")
+                pos += n
+            out.append(v)
+        return out
+
+    return encode, decode
 
 
 def _kinds(schema: StructType) -> list[str]:
@@ -287,19 +291,20 @@ def encode_avro(df: DataFrame, key_schema: StructType, value_schema: StructType,
     fields = list(dict.fromkeys([f.name for f in key_schema.fields] + [f.name for f in value_schema.fields]))
     complete = df.where(F.lit(True) if not fields else
                         F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in fields)))
-    key_kinds, value_kinds = _kinds(key_schema), _kinds(value_schema)
+    encode_key_record, _ = _avro_codec(_kinds(key_schema))
+    encode_value_record, _ = _avro_codec(_kinds(value_schema))
     key_names, value_names = key_schema.fieldNames(), value_schema.fieldNames()
     key_header = b"\x00" + key_id.to_bytes(4, "big")
     value_header = b"\x00" + value_id.to_bytes(4, "big")
 
     @F.pandas_udf("binary")
     def encode_key(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series([key_header + _encode_record(r, key_kinds) for r in rows[key_names].itertuples(index=False)])
+        return pd.Series([key_header + encode_key_record(r) for r in rows[key_names].itertuples(index=False)])
 
     @F.pandas_udf("binary")
     def encode_value(rows: pd.DataFrame) -> pd.Series:
         return pd.Series(
-            [value_header + _encode_record(r, value_kinds) for r in rows[value_names].itertuples(index=False)]
+            [value_header + encode_value_record(r) for r in rows[value_names].itertuples(index=False)]
         )
 
     typed = complete.select(
@@ -325,13 +330,13 @@ def decode_avro(env: DataFrame, schemas: dict[int, StructType], col: str = "valu
     output layout of the first one; decoding runs on Arrow batches in the executors.
     """
     out_schema = next(iter(schemas.values()))
-    kinds = {sid: _kinds(s) for sid, s in schemas.items()}
+    decoders = {sid: _avro_codec(_kinds(s))[1] for sid, s in schemas.items()}
     routed = env.where(F.col(col).isNotNull()).withColumn("_sid", schema_id(col))
-    routed = routed.where(F.col("_sid").isin(*kinds))
+    routed = routed.where(F.col("_sid").isin(*decoders))
 
     @F.pandas_udf(out_schema)
     def decode(values: pd.Series, sids: pd.Series) -> pd.DataFrame:
-        rows = [_decode_record(bytes(v), kinds[int(s)]) for v, s in zip(values, sids)]
+        rows = [decoders[int(s)](bytes(v)) for v, s in zip(values, sids)]
         return pd.DataFrame(rows, columns=out_schema.fieldNames())
 
     return routed.select(decode(F.col(col), F.col("_sid")).alias("_r")).select("_r.*")
