@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from fareway.schemas import ddl_schema
 from fareway.functions.columns import money, row_fingerprint, time_text
 
 
@@ -87,7 +88,7 @@ PARTITION_COLUMN = "pickup_month"
 def merged_schema(spec: ServiceSpec) -> StructType:
     """Schema of a service's merged table, with the pickup-month partition column last."""
     ddl = ", ".join([f"`{c}` {t}" for c, t in spec.columns])
-    body = StructType.fromDDL(f"unique_row_id binary, filename string, {ddl}, {PARTITION_COLUMN} date")
+    body = ddl_schema(f"unique_row_id binary, filename string, {ddl}, {PARTITION_COLUMN} date")
     return StructType([StructField(f.name, f.dataType, True) for f in body.fields])
 
 

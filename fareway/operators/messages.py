@@ -64,15 +64,16 @@ def field_text(col: Column, dtype) -> Column:
 
 # ---------------------------------------------------------------- delimited text
 
-def decode_delimited(env: DataFrame, schema: StructType, sep: str = ", ") -> DataFrame:
-    """Split each value on ``sep`` and fill column i from field i.
+def decode_delimited(env: DataFrame, schema: StructType, sep: str = ", ", keep: Sequence[str] = ()) -> DataFrame:
+    """Split each value on ``sep`` and fill column i from field i; ``keep`` columns are carried.
 
     Missing fields (short rows), empty and unreadable fields give NULL, later fields keep their
     positions and extra fields are ignored. A NULL value gives a row of NULLs.
     """
     parts = F.split(value_text(), "\\Q" + sep + "\\E")
     return env.select(
-        *[_text_to(F.get(parts, i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+        *[F.col(k) for k in keep],
+        *[_text_to(F.get(parts, i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)],
     )
 
 

@@ -223,10 +223,12 @@ def with_percentile(df: DataFrame, keys: Sequence[str], col: str, p: float, name
     Computed as a grouped aggregate joined back on the keys (NULL-safe), which runs a partial
     aggregate instead of gathering each whole group into one window partition.
     """
-    agg = df.groupBy(*keys).agg(F.percentile(F.col(col).cast("double"), F.lit(p)).alias(name))
-    cond = [df[k].eqNullSafe(agg[k]) for k in keys]
-    joined = df.join(agg, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], agg[name])
+    renamed = {k: f"_group_{i}" for i, k in enumerate(keys)}
+    agg = df.groupBy(*[F.col(k).alias(renamed[k]) for k in keys]).agg(
+        F.percentile(F.col(col).cast("double"), F.lit(p)).alias(name)
+    )
+    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
+    return df.join(agg, cond, "left").drop(*renamed.values())
 
 
 # ---------------------------------------------------------------- sorts, limits, unions

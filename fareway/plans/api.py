@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareway.schemas import ddl_schema
 from fareway.functions.columns import boundaries_crossed, parse_timestamp
 from fareway.session import use_utc, work_path
 from fareway.sources.paged import drop_empty_columns, records_from_pages, snake_columns
 from fareway.sources.tables import read_table
 
 # One ride record of the API, by its field names.
-API_RIDE_SCHEMA = StructType.fromDDL(
+API_RIDE_SCHEMA = ddl_schema(
     "vendor_name string, Trip_Pickup_DateTime string, Trip_Dropoff_DateTime string, "
     "Passenger_Count bigint, Trip_Distance double, Start_Lon double, Start_Lat double, "
     "Rate_Code string, store_and_forward string, Payment_Type string, Fare_Amt double, "

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from fareway.schemas import ddl_schema
 from fareway.operators.messages import (
     ENVELOPE_ID,
     decode_avro,
@@ -24,7 +25,7 @@ from fareway.session import use_utc
 from fareway.sources.tables import read_table
 
 # Fields of a comma-delimited ride message, in position order.
-RIDE_CSV_SCHEMA = StructType.fromDDL(
+RIDE_CSV_SCHEMA = ddl_schema(
     "vendor_id int, tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, "
     "passenger_count int, trip_distance float, payment_type int, total_amount float"
 )
@@ -42,8 +43,8 @@ GREEN_TRIP_FIELDS = (
 )
 
 # Avro key and value records of a ride.
-RIDE_KEY_SCHEMA = StructType.fromDDL("vendor_id int")
-RIDE_VALUE_SCHEMA = StructType.fromDDL(
+RIDE_KEY_SCHEMA = ddl_schema("vendor_id int")
+RIDE_VALUE_SCHEMA = ddl_schema(
     "vendor_id int, passenger_count int, trip_distance float, payment_type int, total_amount float"
 )
 
@@ -59,7 +60,7 @@ YELLOW_JSON_FIELDS = (
     ("improvement_surcharge", "improvement_surcharge"), ("total_amount", "total_amount"),
     ("congestion_surcharge", "congestion_surcharge"),
 )
-YELLOW_TABLE_SCHEMA = StructType.fromDDL(
+YELLOW_TABLE_SCHEMA = ddl_schema(
     "VendorID int, tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, passenger_count int, "
     "trip_distance decimal(18,2), RatecodeID int, store_and_fwd_flag string, PULocationID int, "
     "DOLocationID int, payment_type int, fare_amount decimal(18,2), extra decimal(18,2), "

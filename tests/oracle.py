@@ -70,3 +70,14 @@ def assert_same(df, root: str, sql: str):
                 assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text that ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
