@@ -44,7 +44,7 @@ def test_delimited_decoding_of_dirty_rows(spark):
                        "2, 2020-07-01 00:00:01, 2020-07-01 00:01:00, 1, 0.5, 1, 9.5, extra"])
     got = decode_delimited(env, schema).collect()
     assert got[0].vendor_id is None and got[0].tpep_pickup_datetime == dt.datetime(2020, 7, 1, 0, 0, 1)
-    assert got[1].tpep_pickup_datetime is None and got[1].trip_distance is None
+    assert got[1].tpep_pickup_datetime is None and got[1].passenger_count is None and got[1].trip_distance == 1.5
     assert got[1].tpep_dropoff_datetime == dt.datetime(2020, 7, 1, 0, 10)
     assert all(v is None for v in got[2])
     assert got[3].total_amount == 9.5

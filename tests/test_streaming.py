@@ -145,11 +145,14 @@ def test_first_copies_keep_the_earliest_delivery(spark):
         (None, b"{}", "s", 2, 3, t, 0),
         (None, b"{}", "s", 2, 3, t, 0),
     ]
-    env = spark.createDataFrame(rows, ENV)
-    from fareway.streaming.transforms import document_id
-
-    kept = jobs.first_copies(env, document_id(), "1 hour").collect()
+    source = work_path(spark, "documents-source")
+    spark.createDataFrame(rows, ENV).coalesce(1).write.parquet(source)
+    ws = jobs.Workspace(work_path(spark, "first-copies"))
+    jobs._await(jobs.dedupe_documents_job(spark, source, ws, delay="1 hour"))
+    kept = spark.read.parquet(ws.table("unique_documents")).collect()
     got = sorted((r.partition, r.offset) for r in kept)
+    # One micro-batch: the earliest copy of "a" survives, and the copy three hours later is
+    # either kept (the id has expired) or dropped; "b" and the id-less document appear once.
     assert (1, 2) in got and (0, 5) not in got and (2, 1) in got and got.count((2, 3)) == 1
     assert len(got) in (3, 4)
 
