@@ -148,8 +148,14 @@ def append_partitioned(df: DataFrame, path: str) -> None:
 
 
 def merge_new_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is not in ``target``; repeats inside the batch are all kept."""
-    seen = target.select(*key)
+    """Rows of ``batch`` whose key is not in ``target``; repeats inside the batch are all kept.
+
+    When the first key column is the target's partition column, the target is first cut down
+    to the batch's partitions with a semi-join, which dynamic partition pruning turns into a
+    partition filter on the target scan (an anti-join alone would read every partition).
+    """
+    part = key[0]
+    seen = target.select(*key).join(batch.select(part).distinct(), part, "left_semi")
     return batch.join(seen, list(key), "left_anti")
 
 

@@ -254,3 +254,20 @@ def union_tagged(frames: Sequence[tuple[DataFrame, str]], tag_col: str) -> DataF
         tagged = frame.withColumn(tag_col, F.lit(tag))
         out = tagged if out is None else out.unionByName(tagged)
     return out
+
+
+def conform(
+    df: DataFrame,
+    schema: dict[str, str],
+    renames: dict[str, str] | None = None,
+    constants: dict[str, object] | None = None,
+) -> DataFrame:
+    """Select, rename and strictly cast columns, then add literal columns.
+
+    ``schema`` maps output names to types in output order; ``renames`` maps an output name to
+    its source column when they differ; ``constants`` adds literal columns at the end.
+    """
+    renames = renames or {}
+    cols = [F.col(renames.get(name, name)).cast(dtype).alias(name) for name, dtype in schema.items()]
+    cols += [F.lit(value).alias(name) for name, value in (constants or {}).items()]
+    return df.select(*cols)

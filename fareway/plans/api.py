@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fareway.schemas import ddl_schema
 from fareway.functions.columns import boundaries_crossed, parse_timestamp

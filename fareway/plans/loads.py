@@ -32,7 +32,6 @@ from fareway.sources.files import land_raw, read_day_range, write_clustered, wri
 from fareway.sources.tables import read_table
 
 RAW_TABLES = {"yellow": "yellow_trips", "green": "green_trips", "fhv": "fhv_trips"}
-FILE_PREFIX = {"yellow": "yellow_tripdata_", "green": "green_tripdata_", "fhv": "fhv_tripdata_"}
 
 
 def _merged_columns(service: str) -> list[str]:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareway.operators.logs import consumer_lag, latest_per_key, replay_from_committed, replay_from_time
+from fareway.session import use_utc
 from fareway.sources.tables import read_table
 
 LOG_TABLES = ("trip_messages", "ride_messages", "change_documents")
 
 
 def replay_from_time_report(spark: SparkSession, root: str, start: str = "2024-11-02 14:00:45") -> DataFrame:
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    use_utc(spark)
     return replay_from_time(read_table(spark, root, "trip_messages"), start)
 
 

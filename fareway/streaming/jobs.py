@@ -18,8 +18,6 @@ event time past every open session, like the end of a bounded source.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -459,6 +457,17 @@ def close_route_sessions(spark: SparkSession, root: str) -> DataFrame:
     return close_sessions(route_session_streaks(spark, root))
 
 
+def longest_streaks(sessions: DataFrame, k: int = 1) -> DataFrame:
+    """The ``k`` route sessions with the most trips (ties: earlier start, then route)."""
+    ordered = sessions.orderBy(F.col("trip_streak").desc(), F.col("window_start").asc(),
+                               F.col("PU_DO").asc_nulls_last())
+    return ordered.limit(k).select("PU_DO", "window_start", "trip_streak")
+
+
+def longest_route_streak(spark: SparkSession, root: str) -> DataFrame:
+    return longest_streaks(route_session_streaks(spark, root))
+
+
 def _rides_ws(spark: SparkSession, root: str, name: str) -> Workspace:
     ws = _ws(spark, name)
     _await(ride_events_job(spark, _log(root, "ride_messages"), ws))
@@ -650,6 +659,13 @@ SELECT PU_DO, window_start, prev_window_start, trip_streak FROM with_prev
 WHERE prev_window_start IS NOT NULL AND window_start - prev_window_start < INTERVAL '7 minutes'
 """
 
+LONGEST_ROUTE_STREAK_SQL = f"""
+WITH sessions AS ({_ROUTE_SESSIONS_SQL})
+SELECT PU_DO, window_start, trip_streak FROM sessions
+ORDER BY trip_streak DESC, window_start ASC, PU_DO ASC NULLS LAST
+LIMIT 1
+"""
+
 LAND_CHANGE_DOCUMENTS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM change_documents),
 docs AS (

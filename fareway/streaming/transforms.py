@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fareway.schemas import ddl_schema
 from fareway.functions.columns import TIME_TEXT, parse_timestamp
@@ -42,6 +41,14 @@ def drop_redeliveries(env: DataFrame, delay: str = "1 hour") -> DataFrame:
     return env.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(ENVELOPE_ID))
 
 
+def with_event_time(df: DataFrame, expr: Column, delay: str = "1 second", name: str = "event_time") -> DataFrame:
+    """Add the event-time column ``name`` from ``expr`` and tolerate ``delay`` of lateness.
+
+    Only stateful operators after it drop rows that arrive later than the watermark.
+    """
+    return df.withColumn(name, expr).withWatermark(name, delay)
+
+
 def integral(text: Column, dtype: str = "int") -> Column:
     """A number given as digits, quoted digits or with a zero fraction ('123.0'), else NULL."""
     d = F.trim(text).try_cast("decimal(38,6)")

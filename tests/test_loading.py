@@ -69,3 +69,17 @@ def test_rewrite_gives_even_files(spark):
     assert len(counts) == min(4, month.count())
     assert max(counts) <= 1.1 * (sum(counts) / len(counts)) + 10
     assert all(r.size_bytes > 0 for r in report)
+
+
+def test_merge_reads_only_the_batch_months_of_the_target(spark):
+    root = _root()
+    target = work_path(spark, "pruned")
+    raw = read_table(spark, root, "yellow_trips")
+    backfill(spark, raw, YELLOW, ["2019-09", "2019-10", "2019-11"], target)
+    from fareway.operators.loading import PARTITION_COLUMN, conform_month, merge_new_rows, merged_schema
+
+    stored = spark.read.schema(merged_schema(YELLOW)).parquet(target)
+    month = conform_month(raw.where(F.col("filename") == "yellow_tripdata_2019-10.csv"), YELLOW)
+    new_rows = merge_new_rows(stored, month, [PARTITION_COLUMN, "unique_row_id"])
+    assert new_rows.count() == 0
+    assert "dynamicpruningexpression(pickup_month" in plan_text(new_rows)

@@ -71,3 +71,11 @@ def test_checks_report_failures_and_status(spark):
     )
     got = {(r.test_name, r.failures, r.status) for r in report.collect()}
     assert got == {("unique", 1, "error"), ("not_null", 0, "pass")}
+
+
+def test_conform_selects_renames_casts_and_adds_constants(spark):
+    df = spark.createDataFrame([("7", "2.50", "x")], "a string, b string, c string")
+    out = R.conform(df, {"id": "int", "b": "decimal(18,2)"}, renames={"id": "a"}, constants={"service": "green"})
+    assert out.columns == ["id", "b", "service"]
+    row = out.first()
+    assert row.id == 7 and str(row.b) == "2.50" and row.service == "green"

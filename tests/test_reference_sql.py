@@ -63,6 +63,7 @@ CASES = {
     "tumbling_counts": (jobs.tumbling_event_counts, jobs.TUMBLING_EVENT_COUNTS_SQL),
     "route_sessions": (jobs.route_session_streaks, jobs.ROUTE_SESSION_STREAKS_SQL),
     "close_sessions": (jobs.close_route_sessions, jobs.CLOSE_ROUTE_SESSIONS_SQL),
+    "longest_streak": (jobs.longest_route_streak, jobs.LONGEST_ROUTE_STREAK_SQL),
     "running_counts": (jobs.vendor_running_counts, jobs.VENDOR_RUNNING_COUNTS_SQL),
     "sliding_counts": (jobs.vendor_sliding_counts, jobs.VENDOR_SLIDING_COUNTS_SQL),
     "counts_topic": (jobs.vendor_counts_to_topic, jobs.VENDOR_COUNTS_TO_TOPIC_SQL),

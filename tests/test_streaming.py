@@ -11,7 +11,7 @@ from fareway.operators.messages import is_valid_json, value_text
 from fareway.session import work_path
 from fareway.sources.tables import read_table
 from fareway.streaming import jobs
-from fareway.streaming.sinks import read_json_batches, read_upserted
+from fareway.streaming.sinks import read_upserted
 from fareway.streaming.transforms import decode_counter_events, decode_ride_events
 from tests.conftest import data_dir
 from tests.oracle import rows_of_spark
