@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.operators.quality import QualityError, quality_report
+from fareway.operators.quality import QualityError
 from fareway.plans.facts import fhv_facts, trip_facts
 from fareway.plans.marts import (
     monthly_fare_percentiles,
@@ -19,7 +19,7 @@ from fareway.plans.marts import (
     quarterly_revenue,
     route_duration_p90,
 )
-from fareway.plans.quality_checks import staging_checks
+from fareway.plans.quality_checks import staging_test_results
 from fareway.plans.staging import stage_fhv, stage_green, stage_yellow, zone_dimension
 from fareway.session import use_utc, work_path
 from fareway.sources.tables import materialize, read_table
@@ -57,9 +57,10 @@ def build_trip_models(spark: SparkSession, root: str, out_root: str, fail_on_err
     table("monthly_fare_percentiles", monthly_fare_percentiles(facts))
     table("fhv_route_duration_p90", route_duration_p90(fhv_fact))
 
-    checks = staging_checks("stg_green_trips", green, zones, dropoff_severity="error")
-    checks += staging_checks("stg_yellow_trips", yellow, zones)
-    tests = quality_report(checks).select(
+    results = staging_test_results("stg_green_trips", green, zones, dropoff_severity="error").unionByName(
+        staging_test_results("stg_yellow_trips", yellow, zones)
+    )
+    tests = results.select(
         F.concat_ws("_", "test_name", "model", "column_name").alias("node"),
         F.lit("test").alias("kind"),
         F.col("status"),

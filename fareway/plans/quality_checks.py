@@ -37,6 +37,62 @@ def staging_checks(model: str, staged: DataFrame, zones: DataFrame, dropoff_seve
     ]
 
 
+def staging_test_results(model: str, staged: DataFrame, zones: DataFrame, dropoff_severity: str = "warn") -> DataFrame:
+    """The five data tests of one staged trip model, from two aggregates over the same rows.
+
+    Zone keys are broadcast to flag orphan locations. One global aggregate counts NULL ids,
+    orphans and the distinct payment codes outside the accepted list (planned as a partial
+    aggregate by code); one aggregate per ``tripid`` finds repeated ids. Both read the same
+    staged rows, so the staging shuffle is computed once and reused.
+    """
+    keys = bounded_broadcast(zones.select(F.col("locationid").alias("_zone")).distinct())
+    rows = staged.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type")
+    for col, flag in (("pickup_locationid", "_pu_orphan"), ("dropoff_locationid", "_do_orphan")):
+        rows = rows.join(keys, rows[col] == keys["_zone"], "left").select(
+            *rows.columns, (F.col(col).isNotNull() & F.col("_zone").isNull()).alias(flag)
+        )
+    outside = F.col("payment_type").isNotNull() & ~F.col("payment_type").isin(*ACCEPTED_PAYMENT_TYPES)
+    counts = rows.agg(
+        F.count_if(F.col("tripid").isNull()).alias("null_failures"),
+        F.count_if("_pu_orphan").alias("pu_failures"),
+        F.count_if("_do_orphan").alias("do_failures"),
+        F.count_distinct(F.when(outside, F.col("payment_type"))).alias("accepted_failures"),
+    )
+    repeats = rows.groupBy("tripid").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.count_if(F.col("tripid").isNotNull() & (F.col("n") > 1)).alias("unique_failures")
+    )
+
+    def result(name: str, column: str, failures: str, severity: str):
+        return F.struct(
+            F.lit(name).alias("test_name"),
+            F.lit(column).alias("column_name"),
+            F.col(failures).cast("long").alias("failures"),
+            F.lit(severity).alias("severity"),
+        )
+
+    # Each aggregate row is unpivoted in place, so every aggregate runs once.
+    results = repeats.select(F.explode(F.array(result("unique", "tripid", "unique_failures", "warn"))).alias("t"))
+    results = results.unionByName(
+        counts.select(
+            F.explode(
+                F.array(
+                    result("not_null", "tripid", "null_failures", "warn"),
+                    result("relationships", "pickup_locationid", "pu_failures", "warn"),
+                    result("relationships", "dropoff_locationid", "do_failures", dropoff_severity),
+                    result("accepted_values", "payment_type", "accepted_failures", "warn"),
+                )
+            ).alias("t")
+        )
+    )
+    return results.select(
+        F.lit(model).alias("model"),
+        F.col("t.test_name").alias("test_name"),
+        F.col("t.column_name").alias("column_name"),
+        F.col("t.failures").alias("failures"),
+        F.when(F.col("t.failures") == 0, F.lit("pass")).otherwise(F.col("t.severity")).alias("status"),
+    )
+
+
 def staging_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Failure count and status per data test of the staged green and yellow trips.
 
@@ -46,9 +102,9 @@ def staging_quality_report(spark: SparkSession, root: str) -> DataFrame:
     zones = read_table(spark, root, "zones")
     green = stage_green(read_table(spark, root, "green_trips"))
     yellow = stage_yellow(read_table(spark, root, "yellow_trips"))
-    checks = staging_checks("stage_green_trips", green, zones, dropoff_severity="error")
-    checks += staging_checks("stage_yellow_trips", yellow, zones)
-    return quality_report(checks)
+    return staging_test_results("stage_green_trips", green, zones, dropoff_severity="error").unionByName(
+        staging_test_results("stage_yellow_trips", yellow, zones)
+    )
 
 
 def duplicate_trip_keys(yellow: DataFrame) -> DataFrame:
@@ -57,7 +113,7 @@ def duplicate_trip_keys(yellow: DataFrame) -> DataFrame:
     body = [c for c in yellow.columns if c != "filename"]
     keyed = yellow.where(F.col("VendorID").isNotNull())
     return (
-        keyed.groupBy("VendorID", "tpep_pickup_datetime")
+        keyed.groupBy("VendorID", F.col("tpep_pickup_datetime").cast("timestamp").alias("tpep_pickup_datetime"))
         .agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count_distinct(F.struct(*body)).alias("distinct_rows"),

@@ -38,7 +38,8 @@ MONEY_COLUMNS = (
 def _stage_cab_trips(raw: DataFrame, pickup: str, dropoff: str, trip_type: Column, ehail_fee: Column) -> DataFrame:
     trips = require_not_null(raw, ["VendorID"])
     rest = [c for c in raw.columns if c not in ("VendorID", pickup)]
-    kept = dedupe(trips, ["VendorID", pickup], [F.col(c).asc_nulls_last() for c in rest])
+    # The high-cardinality pickup time leads the keys so that sort prefixes tell rows apart.
+    kept = dedupe(trips, [pickup, "VendorID"], [F.col(c).asc_nulls_last() for c in rest])
 
     def code(c: str) -> Column:
         # Codes are cast leniently: a value that does not convert becomes NULL.
