@@ -169,6 +169,14 @@ def rows_per_file(frames: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     return files.groupBy("service", "filename").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def rows_per_year(per_file: DataFrame) -> DataFrame:
+    """Yearly totals of the per-file row counts, the year taken from each monthly file's name."""
+    year = F.regexp_extract(F.col("filename"), r"(\d{4})-\d{2}", 1).try_cast("int")
+    return per_file.groupBy("service", year.alias("file_year")).agg(
+        F.sum("row_count").alias("row_count"), F.count(F.lit(1)).alias("files")
+    )
+
+
 # ---------------------------------------------------------------- queries over a table folder
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -240,6 +248,10 @@ def rows_per_file_report(spark, root):
     )
 
 
+def rows_per_service_year_report(spark, root):
+    return rows_per_year(rows_per_file_report(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 DISTANCE_HISTOGRAM_SQL = """
@@ -348,3 +360,10 @@ SELECT service, filename, count(*) AS row_count FROM (
   UNION ALL SELECT 'fhv', filename FROM fhv_trips
 ) GROUP BY service, filename
 """
+
+ROWS_PER_SERVICE_YEAR_SQL = f"""
+WITH per_file AS ({ROWS_PER_FILE_SQL})
+SELECT service, TRY_CAST(regexp_extract(filename, '(\\d{{4}})-\\d{{2}}', 1) AS INTEGER) AS file_year,
+  CAST(sum(row_count) AS BIGINT) AS row_count, count(*) AS files
+FROM per_file GROUP BY 1, 2
+"""

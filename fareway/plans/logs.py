@@ -17,12 +17,14 @@ def replay_from_time_report(spark: SparkSession, root: str, start: str = "2024-1
 
 
 def replay_from_committed_report(spark: SparkSession, root: str, group_id: str = "session-sink") -> DataFrame:
+    use_utc(spark)
     return replay_from_committed(
         read_table(spark, root, "trip_messages"), read_table(spark, root, "offset_commits"), group_id
     )
 
 
 def latest_value_per_key_report(spark: SparkSession, root: str, max_age: str | None = None) -> DataFrame:
+    use_utc(spark)
     return latest_per_key(read_table(spark, root, "ride_messages"), max_age)
 
 

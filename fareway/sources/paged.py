@@ -6,8 +6,8 @@ Two entry points share the record handling:
 * ``records_from_pages`` works on pages already fetched into a table ``(page_number, body)``;
   finding where reading stops is a join and an aggregate, so it scales with the page count.
 * ``fetch_pages`` fetches pages with a user function on the executors, a wave of page numbers at
-  a time, until a wave contains an empty page. Fetched waves are persisted so each page is
-  fetched once.
+  a time, until a wave contains an empty page. Each fetched wave is checkpointed to the shared
+  checkpoint folder, so a lost executor never makes the API be called for a page again.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -100,7 +99,7 @@ def fetch_pages(
     while True:
         ids = spark.range(start, start + wave, numPartitions=min(wave, 8))
         got = ids.mapInPandas(fetch_batch, PAGE_SCHEMA).where(F.col("body").isNotNull())
-        got = got.persist(StorageLevel.MEMORY_AND_DISK)
+        got = got.checkpoint(eager=True)
         fetched = got if fetched is None else fetched.unionByName(got)
         done = got.where(_is_empty_page(F.col("body"))).limit(1).count() > 0 or got.count() < wave
         if done:

@@ -42,6 +42,7 @@ CASES = {
     "daily_trip_counts": (analyses.daily_trip_counts_report, analyses.DAILY_TRIP_COUNTS_SQL),
     "payment_type_counts": (analyses.payment_type_counts_report, analyses.PAYMENT_TYPE_COUNTS_SQL),
     "rows_per_file": (analyses.rows_per_file_report, analyses.ROWS_PER_FILE_SQL),
+    "rows_per_year": (analyses.rows_per_service_year_report, analyses.ROWS_PER_SERVICE_YEAR_SQL),
     "staging_quality": (quality_checks.staging_quality_report, quality_checks.STAGING_QUALITY_REPORT_SQL),
     "duplicate_keys": (quality_checks.duplicate_trip_keys_report, quality_checks.DUPLICATE_TRIP_KEYS_SQL),
     "invalid_payments": (quality_checks.invalid_payment_codes_report, quality_checks.INVALID_PAYMENT_CODES_SQL),
