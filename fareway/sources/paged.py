@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from fareway.schemas import ddl_schema
 from fareway.sources.tables import snake_case
 
 PAGE_SCHEMA = "page_number long, body string"
@@ -55,9 +56,14 @@ def first_unread_page(pages: DataFrame, first_page: int = 1) -> int:
     return row["stop"] if row["stop"] is not None else _NO_STOP
 
 
-def records_from_pages(pages: DataFrame, record_schema: StructType, first_page: int = 1) -> DataFrame:
+def records_from_pages(pages: DataFrame, record_schema: StructType | str, first_page: int = 1) -> DataFrame:
     """Records of the pages read in order from ``first_page`` up to the first empty or missing
-    page; pages after it are ignored even if present. Repeated records are kept."""
+    page; pages after it are ignored even if present. Repeated records are kept.
+
+    ``record_schema`` is a StructType or DDL text such as 'id long, name string'.
+    """
+    if isinstance(record_schema, str):
+        record_schema = ddl_schema(record_schema)
     stop = first_unread_page(pages, first_page)
     read = pages.where((F.col("page_number") >= first_page) & (F.col("page_number") < stop))
     items = F.from_json(F.col("body"), ArrayType(record_schema))
