@@ -4,12 +4,13 @@ Trip times are wall-clock values without a zone; the jobs read them as UTC, so e
 pins the session time zone to UTC before building a plan.
 
 Folders that jobs write to (materialised tables, stream checkpoints, landing zones) live under the
-shared folder the cluster names in ``spark.checkpoint.dir``. The library never invents a local
-temporary folder: if the setting is missing, callers must pass an explicit path.
+shared folder the cluster names in ``spark.checkpoint.dir``. On a cluster the setting is required;
+only a single-machine (``local``) session without it gets a temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,10 +28,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+        root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session with no shared folder configured: its own temporary folder
+        # is reachable by all of its executors, so it becomes the session's checkpoint folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fareway-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach "

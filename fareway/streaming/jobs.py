@@ -19,14 +19,14 @@ event time past every open session, like the end of a bounded source.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from fareway.schemas import ddl_schema
 from fareway.operators.messages import ENVELOPE_COLUMNS
+from fareway.schemas import ddl_schema
 from fareway.session import use_utc, work_path
 from fareway.sources.tables import table_path
 from fareway.streaming.sinks import (
@@ -38,6 +38,7 @@ from fareway.streaming.sinks import (
     sink_json_batches,
     sink_table,
     sink_topic,
+    with_trigger,
 )
 from fareway.streaming.sources import (
     ENVELOPE_SCHEMA,
@@ -48,6 +49,7 @@ from fareway.streaming.sources import (
     read_topic_files,
 )
 from fareway.streaming.transforms import (
+    GREEN_STREAM_SCHEMA,
     decode_counter_events,
     decode_green_trips,
     decode_ride_events,
@@ -154,9 +156,7 @@ def green_trips_job(spark: SparkSession, source: str, ws: Workspace, trigger: st
 
     stream = decoded.withColumn("pickup_timestamp", F.col("lpep_pickup_datetime"))
     writer = stream.writeStream.option("checkpointLocation", ws.checkpoint("green_trips")).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if trigger == "available" else (
-        writer.trigger(processingTime=trigger) if trigger else writer)
-    return writer.start()
+    return with_trigger(writer, trigger).start()
 
 
 def green_trips_stream(spark: SparkSession, ws: Workspace, lateness: str = "5 seconds") -> DataFrame:
@@ -166,8 +166,6 @@ def green_trips_stream(spark: SparkSession, ws: Workspace, lateness: str = "5 se
 
 
 def _green_output_schema() -> StructType:
-    from fareway.streaming.transforms import GREEN_STREAM_SCHEMA
-
     return StructType(list(GREEN_STREAM_SCHEMA.fields) + list(ddl_schema("pickup_timestamp timestamp").fields))
 
 
@@ -443,8 +441,6 @@ def route_session_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def close_sessions(sessions: DataFrame, limit: str = "7 minutes") -> DataFrame:
     """Sessions starting less than ``limit`` after the previous session start of their route."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("PU_DO").orderBy("window_start")
     with_prev = sessions.withColumn("prev_window_start", F.lag("window_start").over(w))
     close = F.col("window_start") < F.col("prev_window_start") + F.expr(f"INTERVAL {limit}")

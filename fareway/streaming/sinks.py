@@ -23,7 +23,7 @@ from fareway.streaming.sources import ENVELOPE_SCHEMA
 BATCH_COLUMN = "batch_id"
 
 
-def _trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
+def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """'available' processes what is there and stops; an interval such as '30 seconds' runs
     micro-batches on that schedule; None runs them back to back."""
     if trigger == "available":
@@ -39,7 +39,7 @@ def sink_table(df: DataFrame, path: str, checkpoint: str, trigger: str | None =
     writer = df.writeStream.format("parquet").outputMode(mode).option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _trigger(writer, trigger).start(path)
+    return with_trigger(writer, trigger).start(path)
 
 
 def batch_writer(path: str, skip_empty: bool = True) -> Callable[[DataFrame, int], None]:
@@ -59,7 +59,7 @@ def sink_batches(df: DataFrame, path: str, checkpoint: str, mode: str = "update"
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(
         batch_writer(path)
     )
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def sink_upsert(df: DataFrame, path: str, checkpoint: str, mode: str = "update",
@@ -123,7 +123,7 @@ def sink_topic(messages: DataFrame, path: str, checkpoint: str, topic: str, part
         env.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
     writer = messages.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def read_topic_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -139,7 +139,7 @@ def sink_memory(df: DataFrame, name: str, mode: str = "append") -> StreamingQuer
 
 def sink_console(df: DataFrame, mode: str = "append", every: str | None = None) -> StreamingQuery:
     """Print each micro-batch, for debugging."""
-    return _trigger(df.writeStream.format("console").outputMode(mode).option("truncate", False), every).start()
+    return with_trigger(df.writeStream.format("console").outputMode(mode).option("truncate", False), every).start()
 
 
 def sink_jdbc_append(df: DataFrame, url: str, table: str, checkpoint: str, properties: dict | None = None,
@@ -150,7 +150,7 @@ def sink_jdbc_append(df: DataFrame, url: str, table: str, checkpoint: str, prope
         batch.write.mode("append").jdbc(url, table, properties=properties or {})
 
     writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def sink_json_batches(env: DataFrame, root: str, checkpoint: str, trigger: str | None = "available",
@@ -184,7 +184,7 @@ def sink_json_batches(env: DataFrame, root: str, checkpoint: str, trigger: str |
         )
 
     writer = env.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def read_json_batches(spark: SparkSession, root: str) -> DataFrame:
