@@ -181,9 +181,9 @@ def _stream_table(spark: SparkSession, ws: Workspace, name: str, schema: StructT
 
 
 def tumbling_counts_job(spark: SparkSession, ws: Workspace, size: str = "1 minute", lateness: str = "1 second",
-                        trigger: str | None = "available") -> StreamingQuery:
+                        trigger: str | None = "available", max_files: int | None = None) -> StreamingQuery:
     """Counter events per (window, test_data) in fixed windows, upserted each micro-batch."""
-    events = spark.readStream.schema(COUNTER_EVENTS).parquet(ws.table("counter_events"))
+    events = read_topic_files(spark, ws.table("counter_events"), COUNTER_EVENTS, max_files)
     events = events.where(F.col("event_timestamp").isNotNull() & F.col("test_data").isNotNull())
     counts = (
         events.withWatermark("event_timestamp", lateness)
@@ -344,20 +344,28 @@ def first_copies(env: DataFrame, doc_id: Column, delay: str = "1 hour") -> DataF
     )
 
     def keep_first(key, batches, state):
-        import pandas as pd_
-
         if state.hasTimedOut:
             state.remove()
             return
-        frame = pd_.concat(list(batches), ignore_index=True)
-        frame = frame.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
+        # Keep only the earliest row seen so far, one Arrow batch at a time, so a document
+        # delivered many times never gathers all its copies in memory.
+        earliest = None
+        for frame in batches:
+            if len(frame) == 0:
+                continue
+            frame = frame.sort_values(["timestamp", "partition", "offset"], kind="mergesort").iloc[[0]]
+            if earliest is None or tuple(frame[["timestamp", "partition", "offset"]].iloc[0]) < tuple(
+                    earliest[["timestamp", "partition", "offset"]].iloc[0]):
+                earliest = frame
+        if earliest is None:
+            return
         watermark = state.getCurrentWatermarkMs()
         if state.exists and state.get[0] + delay_ms > watermark:
             first_ms = state.get[0]
         else:
-            first_ms = int(pd_.Timestamp(frame["timestamp"].iloc[0]).value // 1_000_000)
+            first_ms = int(earliest["timestamp"].iloc[0].value // 1_000_000)
             state.update((first_ms,))
-            yield frame.iloc[[0]][columns]
+            yield earliest[columns]
         state.setTimeoutTimestamp(max(first_ms + delay_ms, watermark + 1))
 
     return (

@@ -176,3 +176,26 @@ def test_green_trips_and_quarantine_hold_each_message_once(spark):
     env = read_table(spark, root, "trip_messages").dropDuplicates(["topic", "partition", "offset"])
     assert trips > 0 and quarantined > 0
     assert trips + quarantined == env.count()
+
+
+def test_tumbling_counts_resume_after_a_stop(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    source = work_path(spark, "tumbling-restart-source")
+    first, *rest = _chunks(spark, root, "counter_messages", 3)
+    first.coalesce(1).write.mode("append").parquet(source)
+    ws = jobs.Workspace(work_path(spark, "tumbling-restart"))
+    # A lateness wider than any delay in the log, so no event is dropped and the counts must
+    # equal the batch counts exactly, whatever the micro-batches were.
+    jobs._await(jobs.counter_events_job(spark, source, ws, max_files=1))
+    jobs._await(jobs.tumbling_counts_job(spark, ws, lateness="1 day", max_files=1))
+    for chunk in rest:
+        chunk.coalesce(1).write.mode("append").parquet(source)
+    # Both stages resume from their checkpoints: window state and upserted rows carry over.
+    jobs._await(jobs.counter_events_job(spark, source, ws, max_files=1))
+    jobs._await(jobs.tumbling_counts_job(spark, ws, lateness="1 day", max_files=1))
+    restarted = read_upserted(spark, ws.table("tumbling_counts"), jobs.TUMBLING_COUNTS, ["window_start", "test_data"])
+    events = decode_counter_events(read_table(spark, root, "counter_messages").dropDuplicates(
+        ["topic", "partition", "offset"])).where("test_data IS NOT NULL AND event_timestamp IS NOT NULL")
+    batch = events.groupBy(F.window("event_timestamp", "1 minute").start.alias("window_start"), "test_data").agg(
+        F.count(F.lit(1)).alias("num_hits"))
+    assert rows_of_spark(restarted) == rows_of_spark(batch.select("window_start", "test_data", "num_hits"))
