@@ -185,3 +185,9 @@ SELECT DISTINCT topic, partition, "offset",
        THEN json_extract_string(decode(value), '$.meta.id') END AS doc_id
 FROM change_documents
 """
+
+SPLIT_MALFORMED_DOCUMENTS_SQL = """
+SELECT DISTINCT topic, partition, "offset",
+  coalesce(value IS NOT NULL AND json_valid(decode(value)), false) AS is_valid
+FROM change_documents
+"""

@@ -56,6 +56,7 @@ CASES = {
     "decode_rides": (messaging.decode_ride_csv_messages_report, messaging.DECODE_RIDE_CSV_MESSAGES_SQL),
     "encode_rides": (messaging.encode_ride_csv_messages_report, messaging.ENCODE_RIDE_CSV_MESSAGES_SQL),
     "document_ids": (messaging.extract_document_ids_report, messaging.EXTRACT_DOCUMENT_IDS_SQL),
+    "document_validity": (messaging.split_malformed_documents_report, messaging.SPLIT_MALFORMED_DOCUMENTS_SQL),
     "replay_time": (logs.replay_from_time_report, logs.REPLAY_FROM_TIME_SQL),
     "replay_committed": (logs.replay_from_committed_report, logs.REPLAY_FROM_COMMITTED_SQL),
     "latest_per_key": (logs.latest_value_per_key_report, logs.LATEST_VALUE_PER_KEY_SQL),

@@ -199,3 +199,24 @@ def test_tumbling_counts_resume_after_a_stop(spark):
     batch = events.groupBy(F.window("event_timestamp", "1 minute").start.alias("window_start"), "test_data").agg(
         F.count(F.lit(1)).alias("num_hits"))
     assert rows_of_spark(restarted) == rows_of_spark(batch.select("window_start", "test_data", "num_hits"))
+
+
+def test_first_copies_on_the_change_log(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    kept = jobs.dedupe_redelivered_messages(spark, root).toPandas()
+    from fareway.streaming.transforms import document_id
+
+    log = read_table(spark, root, "change_documents").dropDuplicates(["topic", "partition", "offset"])
+    ids = log.withColumn("doc_id", document_id()).toPandas()
+    kept_keys = set(zip(kept.partition, kept.offset))
+    without = ids[ids.doc_id.isna()]
+    assert set(zip(without.partition, without.offset)) <= kept_keys
+    kept_with = ids[ids.doc_id.notna() & [k in kept_keys for k in zip(ids.partition, ids.offset)]]
+    assert len(kept_keys) == len(without) + len(kept_with)
+    for doc, group in ids[ids.doc_id.notna()].groupby("doc_id"):
+        group = group.sort_values(["timestamp", "partition", "offset"])
+        first = group.iloc[0]
+        assert (first.partition, first.offset) in kept_keys
+        extra = kept_with[(kept_with.doc_id == doc) & ~((kept_with.partition == first.partition)
+                                                        & (kept_with.offset == first.offset))]
+        assert all(t - first.timestamp > pd.Timedelta(hours=1) for t in extra.timestamp)
