@@ -211,7 +211,8 @@ def test_first_copies_on_the_change_log(spark):
     kept_keys = set(zip(kept.partition, kept.offset))
     without = ids[ids.doc_id.isna()]
     assert set(zip(without.partition, without.offset)) <= kept_keys
-    kept_with = ids[ids.doc_id.notna() & [k in kept_keys for k in zip(ids.partition, ids.offset)]]
+    is_kept = pd.Series([k in kept_keys for k in zip(ids.partition, ids.offset)], index=ids.index)
+    kept_with = ids[ids.doc_id.notna() & is_kept]
     assert len(kept_keys) == len(without) + len(kept_with)
     for doc, group in ids[ids.doc_id.notna()].groupby("doc_id"):
         group = group.sort_values(["timestamp", "partition", "offset"])
