@@ -342,3 +342,31 @@ def decode_avro(env: DataFrame, schemas: dict[int, StructType], col: str = "valu
 
     return routed.select(decode(F.col(col), F.col("_sid")).alias("_r")).select("_r.*")
 
+
+
+def to_envelope(messages: DataFrame, topic: str, partitions: int = 1) -> DataFrame:
+    """Keyed text messages ``(key, value)`` in envelope form, as a topic would hold them.
+
+    The key picks the partition by hash (unkeyed messages by their value's hash); offsets are
+    unique and increasing within each written file, and broker time is the time of writing.
+    """
+    key = F.col("key").cast("binary")
+    part = F.when(key.isNotNull(), F.pmod(F.hash(key), F.lit(partitions))).otherwise(
+        F.pmod(F.hash(F.col("value")), F.lit(partitions))
+    )
+    return messages.select(
+        key.alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        part.cast("int").alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
+def publish(messages: DataFrame, path: str, topic: str, partitions: int = 1) -> DataFrame:
+    """Write keyed text messages as envelope Parquet files under ``path`` (a file-backed topic,
+    partitioned by topic partition) and return them as stored."""
+    to_envelope(messages, topic, partitions).write.mode("append").partitionBy("partition").parquet(path)
+    return messages.sparkSession.read.parquet(path)

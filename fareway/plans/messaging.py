@@ -18,10 +18,11 @@ from fareway.operators.messages import (
     encode_json,
     extract_json_id,
     is_valid_json,
+    publish,
     value_text,
 )
 from fareway.schemas import ddl_schema
-from fareway.session import use_utc
+from fareway.session import use_utc, work_path
 from fareway.sources.tables import read_table
 
 # Fields of a comma-delimited ride message, in position order.
@@ -128,14 +129,22 @@ def decode_ride_csv_messages_report(spark: SparkSession, root: str) -> DataFrame
     return decode_ride_messages(read_table(spark, root, "ride_messages"))
 
 
-def encode_ride_csv_messages_report(spark: SparkSession, root: str) -> DataFrame:
+def _published_text(stored: DataFrame) -> DataFrame:
+    return stored.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def encode_ride_csv_messages_report(spark: SparkSession, root: str, topic: str = "rides_csv") -> DataFrame:
+    """Yellow trips published as keyed ride messages to a file-backed topic, read back."""
     use_utc(spark)
-    return encode_ride_messages(read_table(spark, root, "yellow_trips"))
+    messages = encode_ride_messages(read_table(spark, root, "yellow_trips"))
+    return _published_text(publish(messages, work_path(spark, topic), topic, partitions=2))
 
 
-def encode_trip_json_messages_report(spark: SparkSession, root: str) -> DataFrame:
+def encode_trip_json_messages_report(spark: SparkSession, root: str, topic: str = "green-trips") -> DataFrame:
+    """Green trips published as JSON trip messages to a file-backed topic, read back."""
     use_utc(spark)
-    return encode_trip_messages(read_table(spark, root, "green_trips"))
+    messages = encode_trip_messages(read_table(spark, root, "green_trips"))
+    return _published_text(publish(messages, work_path(spark, topic), topic, partitions=3))
 
 
 def extract_document_ids_report(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fareway.operators.messages import is_valid_json, value_text
+from fareway.operators.messages import is_valid_json, to_envelope, value_text
 from fareway.streaming.sources import ENVELOPE_SCHEMA
 
 BATCH_COLUMN = "batch_id"
@@ -107,20 +107,7 @@ def sink_topic(messages: DataFrame, path: str, checkpoint: str, topic: str, part
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        key = F.col("key").cast("binary")
-        part = F.when(key.isNotNull(), F.pmod(F.hash(key), F.lit(partitions))).otherwise(
-            F.pmod(F.hash(F.col("value")), F.lit(partitions))
-        )
-        env = batch.select(
-            key.alias("key"),
-            F.col("value").cast("binary").alias("value"),
-            F.lit(topic).alias("topic"),
-            part.cast("int").alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
-        env.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        to_envelope(batch, topic, partitions).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
     writer = messages.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
     return with_trigger(writer, trigger).start()
