@@ -48,3 +48,14 @@ def test_build_stores_the_models_and_reports_the_tests(spark):
     rows = dict(zip(report.node, report.rows))
     assert rows["fact_trips"] == trip_facts_table(spark, root).count()
     assert not pd.isna(rows["fact_trips"]) and not math.isnan(float(rows["fact_trips"]))
+
+
+def test_days_back_prefers_argument_then_setting_then_thirty(spark):
+    spark.conf.unset("fareway.days_back")
+    assert marts.days_back_setting(spark) == 30
+    spark.conf.set("fareway.days_back", "45")
+    try:
+        assert marts.days_back_setting(spark) == 45
+        assert marts.days_back_setting(spark, 7) == 7
+    finally:
+        spark.conf.unset("fareway.days_back")
