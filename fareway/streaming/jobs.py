@@ -290,7 +290,11 @@ def counts_to_topic_job(spark: SparkSession, ws: Workspace, topic: str = "vendor
 def triggered_totals(rides: DataFrame, every: int = 100) -> DataFrame:
     """Per vendor, after every ``every``-th ride (in (timestamp, partition, offset) order) emit
     the ride count and the total amount so far; the remainder past the last multiple emits
-    nothing. State per vendor is two numbers, kept across micro-batches."""
+    nothing. State per vendor is two numbers, kept across micro-batches.
+
+    A vendor's rides of one micro-batch are sorted together in one task, so the memory they take
+    is bounded by the micro-batch size: cap it on the source (``maxFilesPerTrigger`` for files,
+    ``maxOffsetsPerTrigger`` for Kafka) when one vendor holds a large share of the rides."""
 
     def emit(key, batches, state):
         import pandas as pd_
