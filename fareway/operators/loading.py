@@ -2,8 +2,9 @@
 ones into a merged table partitioned by pickup month.
 
 The merge is an anti-join on (pickup_month, unique_row_id). The fingerprint hashes the pickup
-time, so a matching row can only sit in the batch's own pickup months: joining on the partition
-column lets dynamic partition pruning read only those months of the target instead of all of it.
+time, so a matching row can only sit in the batch's own pickup months: the target is first
+semi-joined to those months, which dynamic partition pruning turns into a partition filter, so
+only those months of the target are read instead of all of it.
 Month partitions keep file counts low for tables spanning years, while a monthly file still maps
 to essentially one partition. Rows are only ever appended; nothing is updated, and rows repeated
 inside one file are all kept.
