@@ -1,8 +1,10 @@
 """Data-quality checks. Each check returns the offending rows or values, so an empty result is a
 pass; ``quality_report`` turns checks into failure counts with a pass, warn or error status.
 
-Checks are lazy DataFrames. A report unions their counts into one plan, so Spark runs them as
-one job and reuses any exchange the checked model shares between them.
+Checks are lazy DataFrames. A report unions their counts into one plan and one job. Each check
+keeps its own filters, which the optimizer may push below the checked model's shuffles, so the
+model can be recomputed per check; for a model behind a shuffle, read the checks from a stored
+copy, or compute them in one pass as the staging tests do.
 """
 
 from __future__ import annotations
