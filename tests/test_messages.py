@@ -89,3 +89,20 @@ def test_json_validity_and_ids(spark):
     assert sorted(r.offset for r in bad.collect()) == [1, 2, 5]
     ids = {r.offset: r.doc_id for r in extract_json_id(env).collect()}
     assert ids == {0: "a-1", 1: None, 2: None, 3: None, 4: None, 5: None}
+
+
+def test_published_messages_decode_back_to_the_rides(spark):
+    from fareway.operators.messages import publish
+    from fareway.session import work_path
+
+    yellow = read_table(spark, os.path.join(data_dir(), "odd"), "yellow_trips")
+    stored = publish(messaging.encode_ride_messages(yellow), work_path(spark, "rides-topic"), "rides_csv", 2)
+    assert set(stored.columns) >= {"key", "value", "topic", "partition", "offset", "timestamp"}
+    assert stored.select("topic", "partition", "offset").distinct().count() == yellow.count()
+    keyed = stored.where(F.col("key").isNotNull())
+    same_partition = keyed.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1")
+    assert same_partition.count() == 0
+    decoded = messaging.decode_ride_messages(stored)
+    expected = messaging.decode_ride_messages(messaging.encode_ride_messages(yellow).select(
+        F.col("value").cast("binary").alias("value")))
+    assert rows_of_spark(decoded) == rows_of_spark(expected)
