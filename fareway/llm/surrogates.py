@@ -42,7 +42,11 @@ SYLLABLES = {
 }
 FAMILY_ENDINGS = {("male", "latin"): "er", ("female", "latin"): "er", ("male", "cyrillic"): "ов", ("female", "cyrillic"): "ова"}
 NAME = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
-ENTITY = "|".join((EMAIL, SECRET, CARD, ADDRESS, PHONE, SOCIAL, ACCOUNT, rf"\b{NAME}\b"))
+#: Any of them. The conditions in front keep the matcher from trying a pattern at every letter.
+ENTITY = "|".join((
+    f"(?<![A-Za-z0-9])(?:{EMAIL})", f"(?=[AaPpSsTt]){SECRET}", f"(?=[0-9+(])(?:{'|'.join((CARD, ADDRESS, PHONE, SOCIAL))})",
+    f"(?=[A-Z]{{2}}[0-9]){ACCOUNT}", rf"(?=[{''.join(sorted({t[0] for titles in TITLES.values() for t in titles}))}])\b{NAME}\b",
+))
 
 
 def _number(secret: str, value: Column, attempt: Column, place: Column, below: int) -> Column:
@@ -103,6 +107,13 @@ def surrogate(secret: str, value: Column, attempt: Column) -> Column:
     return reduce(lambda rest, kind: F.when(value.rlike(kind[0]), kind[1]).otherwise(rest), reversed(kinds), named)
 
 
+def detected(text: Column) -> Column:
+    """Array of the values found in a text. A text without a digit, sign or title that any kind needs isn't searched."""
+    titles = (F.contains(text, F.lit(t)) for titles in TITLES.values() for t in titles)
+    promising = reduce(Column.__or__, titles, text.rlike("[0-9@=:]"))
+    return F.when(promising, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+
+
 def assign_surrogates(values: DataFrame, secret: str) -> DataFrame:
     """(value, surrogate) for distinct values (column ``value``), one to one.
 
@@ -141,11 +152,10 @@ def replace_personal_data(documents: DataFrame, secret: str, *, text: str = "tex
     """
     spark = documents.sparkSession
     path = work_path(spark, "personal-data")
-    found = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(ENTITY), F.lit(0))
     name = "found_personal_data"
     while name in documents.columns:
         name += "_"
-    marked = documents.withColumn(name, found)
+    marked = documents.withColumn(name, detected(F.col(text)))
     some = F.size(name) > 0
     marked.select(F.col(name).alias("found")).where(F.size("found") > 0).distinct().write.parquet(f"{path}/found")
     lists = spark.read.parquet(f"{path}/found")
