@@ -75,7 +75,7 @@ class TextEncoder:
     inside a text get their own id, as the tokenizers library does by default.
     """
 
-    def __init__(self, encode_piece: Callable[[str], bytes], special: dict[str, int], remembered: int = 250_000) -> None:
+    def __init__(self, encode_piece: Callable[[str], bytes], special: dict[str, int], remembered: int = 450_000) -> None:
         self.encode_piece = encode_piece
         self.special = {t: int(i).to_bytes(4, "little") for t, i in special.items()}
         longest_first = sorted(map(re.escape, special), key=len, reverse=True)
@@ -113,8 +113,7 @@ def rank_array_encoder(vocabulary: ByteVocabulary) -> TextEncoder:
             merge_with_heap(parts := [data[i : i + 1] for i in range(len(data))], ranks)
         return array("I", [ids[part] for part in parts if part is not None]).tobytes()
 
-    words = Remembered(encode_word, "", 700_000)
-    return TextEncoder(lambda piece: b"".join(map(words.__getitem__, find(piece))), vocabulary.special)
+    return TextEncoder(lambda piece: b"".join(map(encode_word, find(piece))), vocabulary.special)
 
 
 _loaded: dict[tuple, object] = {}
@@ -149,7 +148,8 @@ def encode_texts(documents: DataFrame, vocabulary_path: str, *, text: str = "tex
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = loaded_once(_encoder, content.value)
         for texts in batches:
-            yield pd.Series([np.frombuffer(encoder.encode(t), dtype="<i4") for t in texts], dtype=object)
+            for start in range(0, len(texts), 500):  # ids take more room than text, so they leave in small parts
+                yield pd.Series([np.frombuffer(encoder.encode(t), dtype="<i4") for t in texts.iloc[start : start + 500]], dtype=object)
 
     return documents.withColumn("ids", encode(F.col(text)))
 
@@ -163,16 +163,14 @@ def decode_ids(documents: DataFrame, vocabulary_path: str, *, ids: str = "ids")
     content = broadcast_file(documents.sparkSession, vocabulary_path)
 
     @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(rows: pd.Series) -> pd.Series:
         token_bytes = loaded_once(ByteVocabulary, content.value).token_bytes
-        for rows in batches:
-            yield pd.Series(["" if row is None else b"".join(map(token_bytes.__getitem__, row.tolist())).decode("utf-8", "replace") for row in rows], dtype=object)
+        return pd.Series(["" if row is None else b"".join(map(token_bytes.__getitem__, row.tolist())).decode("utf-8", "replace") for row in rows], dtype=object)
 
     return documents.withColumn("decoded", decode(F.col(ids)))
 
 
 @F.pandas_udf(StringType())
-def ids_sha256(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def ids_sha256(rows: pd.Series) -> pd.Series:
     """Lowercase hex SHA-256 of ids written as little-endian unsigned 32-bit integers."""
-    for rows in batches:
-        yield pd.Series([hashlib.sha256(np.asarray(row, dtype="<i4").tobytes()).hexdigest() for row in rows], dtype=object)
+    return pd.Series([hashlib.sha256(np.asarray(row, dtype="<i4").tobytes()).hexdigest() for row in rows], dtype=object)
