@@ -62,11 +62,6 @@ def safe_cast(c: ColumnOrName, dtype: str, default=None) -> Column:
     return out if default is None else F.coalesce(out, F.lit(default).cast(dtype))
 
 
-def blank_to_null_cast(c: ColumnOrName, dtype: str) -> Column:
-    """Empty text becomes NULL; other text is cast strictly (a bad value is an error)."""
-    return F.nullif(_col(c), F.lit("")).cast(dtype)
-
-
 def payment_label(code: ColumnOrName) -> Column:
     """Label of a payment type code; codes outside the table, and NULL, are 'EMPTY'."""
     c = _col(code).try_cast("bigint")
@@ -153,11 +148,6 @@ def from_epoch_millis(c: ColumnOrName) -> Column:
     return F.timestamp_millis(whole)
 
 
-def format_time(c: ColumnOrName, fmt: str) -> Column:
-    """Date or time as text, for folder and file names."""
-    return F.date_format(_col(c), fmt)
-
-
 def percent_change(cur: ColumnOrName, prev: ColumnOrName, places: int = 2) -> Column:
     """(cur - prev) / prev * 100, rounded half away from zero; NULL when prev is NULL or zero."""
     c, p = _col(cur).cast("double"), _col(prev).cast("double")

@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -118,15 +119,37 @@ def text_schema(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
 
 
+_JSON_END = "\u2042 end of the document"
+
+
+def parsed_json(text: Column) -> Column:
+    """The variant ``[document, end mark]`` of a text that is one complete JSON document, else NULL.
+
+    The parser stops after the first value, so the text is put into an array before an end mark:
+    anything after the document displaces the mark or breaks the array. Repeated names in an object
+    are valid; they need ``spark.sql.variant.allowDuplicateKeys``, which ``use_utc`` turns on.
+    """
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_JSON_END}"]')))
+    return F.when(F.try_variant_get(v, "$[1]", "string") == _JSON_END, v)
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete, valid JSON object."""
-    v = F.try_parse_json(text)
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    document = F.try_variant_get(parsed_json(text), "$[0]", "variant")
+    return F.coalesce(F.schema_of_variant(document).startswith("OBJECT"), F.lit(False))
 
 
 def is_valid_json(text: Column) -> Column:
     """True when the text is one complete, valid JSON document; false for NULL."""
-    return F.try_parse_json(text).isNotNull() & text.isNotNull()
+    return parsed_json(text).isNotNull()
+
+
+def json_string_at(text: Column, path: str) -> Column:
+    """The string at ``path`` (such as ``$.meta.id``) of a valid JSON text, else NULL."""
+    v = parsed_json(text)
+    inner = "$[0]" + path.removeprefix("$")
+    kind = F.schema_of_variant(F.try_variant_get(v, inner, "variant"))
+    return F.when(kind == "STRING", F.try_variant_get(v, inner, "string"))
 
 
 def decode_json_text(env: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -177,10 +200,7 @@ def decode_json_values(env: DataFrame, schema: StructType, wrapped: Sequence[str
 
 def extract_json_id(env: DataFrame, path: str = "$.meta.id", keep: Sequence[str] = ENVELOPE_ID) -> DataFrame:
     """The string at ``path`` of each valid JSON value, else NULL (also for a non-string there)."""
-    v = F.try_parse_json(value_text())
-    node = F.try_variant_get(v, path, "variant")
-    doc_id = F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(v, path, "string"))
-    return env.select(*[F.col(k) for k in keep], doc_id.alias("doc_id"))
+    return env.select(*[F.col(k) for k in keep], json_string_at(value_text(), path).alias("doc_id"))
 
 
 def split_malformed(env: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -344,11 +364,27 @@ def decode_avro(env: DataFrame, schemas: dict[int, StructType], col: str = "valu
 
 
 
-def to_envelope(messages: DataFrame, topic: str, partitions: int = 1) -> DataFrame:
+def last_offset(spark: SparkSession, path: str, before_batch: int | None = None) -> int:
+    """The largest offset of the envelope files under ``path``, or -1 if there are none.
+
+    With ``before_batch``, only the folders of earlier micro-batches count, so that a replayed
+    micro-batch continues from the same offset as before.
+    """
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:  # nothing published yet
+        return -1
+    if before_batch is not None:
+        stored = stored.where(F.col("batch_id") < before_batch)
+    last = stored.agg(F.max("offset")).first()[0]
+    return -1 if last is None else last
+
+
+def to_envelope(messages: DataFrame, topic: str, partitions: int = 1, after: int = -1) -> DataFrame:
     """Keyed text messages ``(key, value)`` in envelope form, as a topic would hold them.
 
     The key picks the partition by hash (unkeyed messages by their value's hash); offsets are
-    unique and increasing within each written file, and broker time is the time of writing.
+    unique, increasing and larger than ``after``, and broker time is the time of writing.
     """
     key = F.col("key").cast("binary")
     part = F.when(key.isNotNull(), F.pmod(F.hash(key), F.lit(partitions))).otherwise(
@@ -359,7 +395,7 @@ def to_envelope(messages: DataFrame, topic: str, partitions: int = 1) -> DataFra
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         part.cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(after + 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -367,6 +403,7 @@ def to_envelope(messages: DataFrame, topic: str, partitions: int = 1) -> DataFra
 
 def publish(messages: DataFrame, path: str, topic: str, partitions: int = 1) -> DataFrame:
     """Write keyed text messages as envelope Parquet files under ``path`` (a file-backed topic,
-    partitioned by topic partition) and return them as stored."""
-    to_envelope(messages, topic, partitions).write.mode("append").partitionBy("partition").parquet(path)
+    partitioned by topic partition) and return them as stored. Offsets continue from the files there."""
+    after = last_offset(messages.sparkSession, path)
+    to_envelope(messages, topic, partitions, after).write.mode("append").partitionBy("partition").parquet(path)
     return messages.sparkSession.read.parquet(path)

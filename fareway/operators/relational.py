@@ -87,16 +87,6 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(dim) if n <= max_rows else dim
 
 
-def lookup_inner(df: DataFrame, dim: DataFrame, on, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Add dimension columns; rows without a match are dropped."""
-    return df.join(bounded_broadcast(dim, max_rows), on, "inner")
-
-
-def lookup_left(df: DataFrame, dim: DataFrame, on, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Add dimension columns; rows without a match keep NULL attributes."""
-    return df.join(bounded_broadcast(dim, max_rows), on, "left")
-
-
 def attach_zones(
     trips: DataFrame,
     zones: DataFrame,
@@ -122,11 +112,6 @@ def attach_zones(
     return out
 
 
-def unmatched(df: DataFrame, other: DataFrame, on) -> DataFrame:
-    """Rows of ``df`` with no partner in ``other`` (anti-join)."""
-    return df.join(other, on, "left_anti")
-
-
 # ---------------------------------------------------------------- aggregates
 
 def count_rows(df: DataFrame, where: Column | None = None, name: str = "row_count") -> DataFrame:
@@ -135,10 +120,6 @@ def count_rows(df: DataFrame, where: Column | None = None, name: str = "row_coun
     return df.agg(agg.alias(name))
 
 
-def count_non_null(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
-    return df.agg(F.count(col).alias(name or f"non_null_{col}"))
-
-
 def count_distinct(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
     return df.agg(F.count_distinct(col).alias(name or f"distinct_{col}"))
 
@@ -153,17 +134,6 @@ def count_by(df: DataFrame, keys: Sequence[ColumnOrName], name: str = "count") -
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def summarize(
-    df: DataFrame,
-    keys: Sequence[ColumnOrName],
-    measures: dict[str, Column],
-    having: Column | None = None,
-) -> DataFrame:
-    """Grouped aggregates; ``measures`` maps output names to aggregate expressions."""
-    out = df.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()])
-    return out if having is None else out.where(having)
-
-
 def group_percentiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -209,14 +179,6 @@ def nth_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnO
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == n).drop("_rn")
 
 
-def with_previous(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], col: str, prev_name: str | None = None
-) -> DataFrame:
-    """Add the previous row's ``col`` within the group (NULL for the first row)."""
-    w = Window.partitionBy(*keys).orderBy(*_orders(order_by))
-    return df.withColumn(prev_name or f"prev_{col}", F.lag(col).over(w))
-
-
 def with_percentile(df: DataFrame, keys: Sequence[str], col: str, p: float, name: str) -> DataFrame:
     """Put the group's continuous percentile of ``col`` on every row.
 
@@ -233,20 +195,11 @@ def with_percentile(df: DataFrame, keys: Sequence[str], col: str, p: float, name
 
 # ---------------------------------------------------------------- sorts, limits, unions
 
-def sort_rows(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    return df.orderBy(*_orders(order_by))
-
-
 def top_k(df: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows under ``order_by`` (planned as a per-partition top-k, then a merge)."""
     return df.orderBy(*_orders(order_by)).limit(k)
 
 
-def dev_limit(df: DataFrame, n: int | None = None) -> DataFrame:
-    """Cap rows for a preview or trial run; no cap unless ``n`` is given."""
-    return df if n is None else df.limit(n)
-
-
 def union_tagged(frames: Sequence[tuple[DataFrame, str]], tag_col: str) -> DataFrame:
     """UNION ALL by column name, with a literal column naming each input."""
     out = None

@@ -17,8 +17,9 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Read and write wall-clock trip times as UTC instants."""
+    """Read and write wall-clock trip times as UTC instants, and accept JSON objects that repeat a name."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

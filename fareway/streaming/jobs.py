@@ -58,6 +58,7 @@ from fareway.streaming.transforms import (
     drop_redeliveries,
     route_events,
     time_label,
+    with_arrival,
 )
 
 COUNTER_EVENTS = ddl_schema(
@@ -139,7 +140,7 @@ def green_trips_job(spark: SparkSession, source: str, ws: Workspace, trigger: st
     Both outputs of micro-batch n are written under ``batch_id=n`` folders with overwrite, so a
     replayed batch rewrites its own files. Appending rows drops none, late or not; the pickup-time
     watermark is declared where the table is read as a stream (``green_trips_stream``), because a
-    stream may define its event time only once and this one already watermarks broker time to
+    stream may define its event time only once and this one already watermarks the arrival time to
     bound its de-duplication state.
     """
     env = read_topic_files(spark, source, max_files_per_trigger=max_files)
@@ -332,8 +333,8 @@ def triggered_totals_job(spark: SparkSession, ws: Workspace, every: int = 100,
 
 def first_copies(env: DataFrame, doc_id: Column, delay: str = "1 hour") -> DataFrame:
     """Keep the first delivery of each document id, the earliest by (timestamp, partition,
-    offset); later copies are dropped while the id is remembered, which is ``delay`` of broker
-    time after its first copy. Deliveries without an id are all kept (a re-read copy of one is
+    offset) of its micro-batch; later copies are dropped while the id is remembered, which is for
+    ``delay`` after its first copy was read. Deliveries without an id are all kept (a re-read copy of one is
     still dropped). State per id expires with the watermark, so it stays bounded."""
     delay_ms = int(pd.Timedelta(delay).total_seconds() * 1000)
     columns = list(ENVELOPE_COLUMNS)
@@ -367,13 +368,13 @@ def first_copies(env: DataFrame, doc_id: Column, delay: str = "1 hour") -> DataF
         if state.exists and state.get[0] + delay_ms > watermark:
             first_ms = state.get[0]
         else:
-            first_ms = int(earliest["timestamp"].iloc[0].value // 1_000_000)
+            first_ms = int(earliest["_arrived"].iloc[0].value // 1_000_000)
             state.update((first_ms,))
             yield earliest[columns]
         state.setTimeoutTimestamp(max(first_ms + delay_ms, watermark + 1))
 
     return (
-        keyed.withWatermark("timestamp", delay)
+        with_arrival(keyed, delay)
         .groupBy("_id", "_topic", "_partition", "_offset")
         .applyInPandasWithState(keep_first, ENVELOPE_SCHEMA, "first_ms long", "append",
                                 GroupStateTimeout.EventTimeTimeout)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fareway.operators.messages import is_valid_json, to_envelope, value_text
+from fareway.operators.messages import is_valid_json, last_offset, to_envelope, value_text
 from fareway.streaming.sources import ENVELOPE_SCHEMA
 
 BATCH_COLUMN = "batch_id"
@@ -62,13 +62,6 @@ def sink_batches(df: DataFrame, path: str, checkpoint: str, mode: str = "update"
     return with_trigger(writer, trigger).start()
 
 
-def sink_upsert(df: DataFrame, path: str, checkpoint: str, mode: str = "update",
-                trigger: str | None = "available") -> StreamingQuery:
-    """Keep one current row per key: batches are stored as they come and ``read_upserted``
-    returns the latest version of each key."""
-    return sink_batches(df, path, checkpoint, mode, trigger)
-
-
 def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
     try:
@@ -101,13 +94,14 @@ def sink_topic(messages: DataFrame, path: str, checkpoint: str, topic: str, part
     """Publish keyed text messages ``(key, value)`` as envelope files under ``path``.
 
     Keys pick the partition by hash (unkeyed messages by their value's hash); offsets are
-    unique and increasing within a batch, and batches order by ``batch_id``.
+    unique and go on from those of earlier micro-batches, also when a micro-batch is replayed.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        to_envelope(batch, topic, partitions).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        after = last_offset(batch.sparkSession, path, before_batch=batch_id)
+        to_envelope(batch, topic, partitions, after).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
     writer = messages.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
     return with_trigger(writer, trigger).start()
@@ -156,8 +150,9 @@ def sink_json_batches(env: DataFrame, root: str, checkpoint: str, trigger: str |
             bad = flagged.where(~F.col("_valid")).select("topic", "partition", "offset", "timestamp", "value")
             bad.write.mode("overwrite").parquet(f"{rejected}/{BATCH_COLUMN}={batch_id}")
         good = flagged.where(F.col("_valid"))
+        one_line = F.translate(value_text(), "\r\n", "  ")  # in valid JSON, line breaks only stand between tokens
         days = good.groupBy(F.to_date("timestamp").alias("day")).agg(
-            F.concat(F.lit("["), F.array_join(F.collect_list(value_text()), ","), F.lit("]")).alias("value")
+            F.concat(F.lit("["), F.array_join(F.collect_list(one_line), ","), F.lit("]")).alias("value")
         )
         if days.isEmpty():
             return

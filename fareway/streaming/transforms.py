@@ -3,8 +3,6 @@ how the tests compare a stream's final result with the same transform run as a b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from fareway.operators.messages import (
     decode_delimited,
     decode_json_text,
     is_json_object,
-    is_valid_json,
+    json_string_at,
     value_text,
 )
 from fareway.plans.messaging import RIDE_CSV_SCHEMA
@@ -32,21 +30,19 @@ GREEN_STREAM_SCHEMA = ddl_schema(
 LINEAGE = ("topic", "partition", "offset", "timestamp")
 
 
-def drop_redeliveries(env: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop whole re-read copies (same topic, partition and offset).
+def with_arrival(env: DataFrame, delay: str) -> DataFrame:
+    """Add ``_arrived``, the time of the micro-batch that read a row, with a ``delay`` watermark.
 
-    State is kept for ``delay`` of broker time; a copy read back later than that is past the
-    watermark and dropped as late, so the state stays bounded.
+    State that expires by arrival stays bounded, and no row is ever late: a partition that lags
+    hours behind another in broker time loses nothing. A replayed micro-batch keeps its time.
     """
-    return env.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(ENVELOPE_ID))
-
+    return env.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", delay)
 
-def with_event_time(df: DataFrame, expr: Column, delay: str = "1 second", name: str = "event_time") -> DataFrame:
-    """Add the event-time column ``name`` from ``expr`` and tolerate ``delay`` of lateness.
 
-    Only stateful operators after it drop rows that arrive later than the watermark.
-    """
-    return df.withColumn(name, expr).withWatermark(name, delay)
+def drop_redeliveries(env: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Drop whole re-read copies (same topic, partition and offset) that are read within ``delay``
+    of the first one. A first delivery always stays, however old its broker time is."""
+    return with_arrival(env, delay).dropDuplicatesWithinWatermark(list(ENVELOPE_ID)).drop("_arrived")
 
 
 def integral(text: Column, dtype: str = "int") -> Column:
@@ -94,16 +90,9 @@ def route_events(env: DataFrame) -> DataFrame:
     return events.where(F.col("dropoff_time").isNotNull())
 
 
-def valid_documents(env: DataFrame) -> DataFrame:
-    """Messages whose value is one complete JSON document."""
-    return env.where(is_valid_json(value_text()))
-
-
 def document_id(path: str = "$.meta.id") -> Column:
     """The string at ``path`` of a valid JSON value, else NULL (also for a non-string there)."""
-    v = F.try_parse_json(value_text())
-    node = F.try_variant_get(v, path, "variant")
-    return F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(v, path, "string"))
+    return json_string_at(value_text(), path)
 
 
 def document_rows(env: DataFrame) -> DataFrame:
@@ -120,15 +109,5 @@ def document_rows(env: DataFrame) -> DataFrame:
     return rows.where(F.col("doc_id").isNotNull())
 
 
-def with_window_bounds(df: DataFrame, window_col: str = "window") -> DataFrame:
-    return df.withColumns(
-        {"window_start": F.col(f"{window_col}.start"), "window_end": F.col(f"{window_col}.end")}
-    ).drop(window_col)
-
-
 def time_label(c: str) -> Column:
     return F.date_format(F.col(c), TIME_TEXT)
-
-
-def keys_of(cols: Sequence[str]) -> list[Column]:
-    return [F.col(c) for c in cols]

@@ -106,3 +106,30 @@ def test_published_messages_decode_back_to_the_rides(spark):
     expected = messaging.decode_ride_messages(messaging.encode_ride_messages(yellow).select(
         F.col("value").cast("binary").alias("value")))
     assert rows_of_spark(decoded) == rows_of_spark(expected)
+
+
+def test_json_validity_covers_the_whole_text(spark):
+    from fareway.operators.messages import is_json_object, is_valid_json, json_string_at
+    from fareway.session import use_utc
+
+    use_utc(spark)
+    # Made-up texts, with whether each is one complete JSON document.
+    cases = {'{"a":1}': True, '{"a":1} garbage': False, '{"a":1}{"b":2}': False, '{"a":1,"a":2}': True, "1,2": False, "[1, 2]": True,
+             "": False, " 7 ": True, '{"a":\n1}': True, '{"a":1': False, "null": True, '{"meta":{"id":"x"}} x': False}
+    texts = spark.createDataFrame([(t,) for t in cases], "t string")
+    t = F.col("t")
+    rows = texts.select("t", is_valid_json(t).alias("valid"), is_json_object(t).alias("object"), json_string_at(t, "$.meta.id").alias("id")).collect()
+    assert {r.t: r.valid for r in rows} == cases
+    assert all(r.object == (r.valid and r.t.startswith("{")) and r.id is None for r in rows)
+
+
+def test_published_messages_never_share_an_offset(spark):
+    from fareway.operators.messages import publish
+    from fareway.session import work_path
+
+    # Made-up messages, published twice to one topic.
+    messages = spark.createDataFrame([(str(i), f"value {i}") for i in range(10)], "key string, value string")
+    path = work_path(spark, "published-twice")
+    publish(messages, path, "t", partitions=2)
+    stored = publish(messages, path, "t", partitions=2)
+    assert stored.count() == 20 == stored.select("topic", "partition", "offset").distinct().count()

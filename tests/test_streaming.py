@@ -11,7 +11,7 @@ from fareway.operators.messages import is_valid_json, value_text
 from fareway.session import work_path
 from fareway.sources.tables import read_table
 from fareway.streaming import jobs
-from fareway.streaming.sinks import read_upserted
+from fareway.streaming.sinks import read_json_batches, read_upserted
 from fareway.streaming.transforms import decode_counter_events, decode_ride_events
 from tests.conftest import data_dir
 from tests.oracle import rows_of_spark
@@ -221,3 +221,50 @@ def test_first_copies_on_the_change_log(spark):
         extra = kept_with[(kept_with.doc_id == doc) & ~((kept_with.partition == first.partition)
                                                         & (kept_with.offset == first.offset))]
         assert all(t - first.timestamp > pd.Timedelta(hours=1) for t in extra.timestamp)
+
+
+def _lagging_partitions(spark):
+    """Made-up counter messages: four files, one topic partition each, over the same six hours; the
+    last file also repeats a message of the first."""
+    source = work_path(spark, "lagging-source")
+    start = dt.datetime(2024, 5, 1)
+    rows = [[(None, b'{"test_data": 1, "event_timestamp": 1714521600000}', "t", p, hour, start + dt.timedelta(hours=hour), 0)
+             for hour in range(6)] for p in range(4)]
+    for file in [*rows[:3], rows[3] + rows[0][:1]]:
+        spark.createDataFrame(file, ENV).coalesce(1).write.mode("append").parquet(source)
+    return source
+
+
+def test_partitions_that_lag_behind_lose_no_message(spark):
+    source = _lagging_partitions(spark)
+    ws = jobs.Workspace(work_path(spark, "lagging"))
+    jobs._await(jobs.counter_events_job(spark, source, ws, max_files=1))
+    jobs._await(jobs.green_trips_job(spark, source, ws, max_files=1))
+    jobs._await(jobs.ride_events_job(spark, source, ws, max_files=1))
+    assert spark.read.parquet(ws.table("counter_events")).count() == 24
+    assert spark.read.parquet(ws.table("ride_events")).count() == 24
+    assert spark.read.parquet(ws.table("green_trips")).count() + spark.read.parquet(ws.table("green_trips_quarantine")).count() == 24
+
+
+def test_first_copies_of_lagging_partitions_all_stay(spark):
+    # Made-up change documents with ids of their own, from partitions that lag behind each other.
+    source = work_path(spark, "lagging-documents")
+    for p in range(4):
+        rows = [(None, f'{{"meta": {{"id": "{p}-{h}"}}}}'.encode(), "s", p, h, dt.datetime(2024, 5, 1, h), 0) for h in range(6)]
+        spark.createDataFrame(rows, ENV).coalesce(1).write.mode("append").parquet(source)
+    ws = jobs.Workspace(work_path(spark, "lagging-first"))
+    jobs._await(jobs.dedupe_documents_job(spark, source, ws, max_files=1))
+    assert spark.read.parquet(ws.table("unique_documents")).count() == 24
+
+
+def test_json_batches_return_documents_with_line_breaks(spark):
+    # Made-up documents: one with line breaks between its fields, one with text after its end.
+    values = [b'{"a":\n 1,\r\n "b": 2}', b'{"a": 3} trailing', b'{"c": 4}']
+    source = work_path(spark, "broken-lines")
+    rows = [(None, v, "s", 0, i, dt.datetime(2024, 5, 1), 0) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, ENV).coalesce(1).write.parquet(source)
+    ws = jobs.Workspace(work_path(spark, "json-lines"))
+    jobs._await(jobs.json_batches_job(spark, source, ws))
+    stored = read_json_batches(spark, ws.table("json_batches"))
+    assert sorted("".join(r.document.split()) for r in stored.collect()) == ['{"a":1,"b":2}', '{"c":4}']
+    assert spark.read.parquet(ws.table("rejected_documents")).count() == 1
