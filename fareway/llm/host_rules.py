@@ -134,4 +134,4 @@ def keep_good_documents(documents: DataFrame, *, max_host_rate: float = 0.5, min
     path = work_path(documents.sparkSession, "host-rules")
     judged.groupBy("host", "base_failed").count().write.parquet(f"{path}/counts")
     bad = condemned_hosts(documents.sparkSession.read.parquet(f"{path}/counts"), max_host_rate, f"{path}/hosts").select("bad_host")
-    return documents.where(~full).join(bad, F.col(host).eqNullSafe(F.col("bad_host")), "left_anti")
+    return documents.where(~full).join(bad, documents[host].eqNullSafe(bad["bad_host"]), "left_anti")

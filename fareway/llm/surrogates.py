@@ -1,9 +1,10 @@
 """Replacing personal data with surrogates of the same kind and format.
 
 E-mail addresses, phone numbers, IPv4 addresses, card numbers, social security numbers, account
-numbers (IBAN), passwords and access tokens, and names after a form of address are found by pattern. Each distinct value gets one surrogate, derived from a secret key, wherever it
-occurs, so references stay connected; a check over the whole corpus makes sure that no two values share
-a surrogate and that none equals a value that occurs. Names keep their gender and script, numbers
+numbers (IBAN), passwords and access tokens, and names after a form of address are found by pattern.
+Each distinct value gets one surrogate, derived from a secret key, wherever it occurs, so references
+stay connected; a check over the whole corpus makes sure that no two values share a surrogate and that
+none equals a value that occurs. Names keep their gender and script, numbers
 their grouping. Only DataFrame functions run here.
 """
 
@@ -153,7 +154,7 @@ def replace_personal_data(documents: DataFrame, secret: str, *, text: str = "tex
     spark = documents.sparkSession
     path = work_path(spark, "personal-data")
     name = "found_personal_data"
-    while name in documents.columns:
+    while any(column.startswith(name) for column in documents.columns):
         name += "_"
     marked = documents.withColumn(name, detected(F.col(text)))
     some = F.size(name) > 0
