@@ -1,8 +1,8 @@
 """Views over message logs in envelope form: replay from a time or from committed offsets, the
 current value per key, and consumer lag.
 
-Each is a grouped aggregate per (topic, partition) or per key followed by a join on that key,
-so the work spreads over the log's partitions; nothing is gathered per partition into one task.
+Replays find each partition's first offset, filter the log with it, and remove re-read copies from
+what is left. Nothing is gathered per partition into one task.
 """
 
 from __future__ import annotations
@@ -25,15 +25,14 @@ def replay_from_time(env: DataFrame, start) -> DataFrame:
 
     Later rows with earlier timestamps are included; partitions with no such row give nothing.
     """
-    log = distinct_deliveries(env)
     starts = (
-        log.where(F.col("timestamp") >= _instant(start))
+        env.where(F.col("timestamp") >= _instant(start))
         .groupBy("topic", "partition")
         .agg(F.min("offset").alias("_start"))
     )
-    return log.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("_start")).select(
-        *ENVELOPE_COLUMNS
-    )
+    # one row per topic partition, so the log is filtered where it is read and only the rest is shuffled
+    read = env.join(F.broadcast(starts), ["topic", "partition"]).where(F.col("offset") >= F.col("_start"))
+    return distinct_deliveries(read.select(*ENVELOPE_COLUMNS))
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -46,14 +45,12 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 def replay_from_committed(env: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """Every row at or after the group's latest committed offset of its partition; partitions the
     group never committed are read from their first offset."""
-    log = distinct_deliveries(env)
     starts = latest_commits(commits.where(F.col("group_id") == group_id)).select(
         "topic", "partition", F.col("committed_offset").alias("_start")
     )
-    joined = log.join(starts, ["topic", "partition"], "left")
-    return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).select(
-        *ENVELOPE_COLUMNS
-    )
+    joined = env.join(F.broadcast(starts), ["topic", "partition"], "left")  # one row per topic partition
+    read = joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
+    return distinct_deliveries(read.select(*ENVELOPE_COLUMNS))
 
 
 def latest_per_key(env: DataFrame, max_age: str | None = None) -> DataFrame:

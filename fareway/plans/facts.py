@@ -23,8 +23,8 @@ from fareway.plans.staging import (
     stage_yellow,
     zone_dimension,
 )
-from fareway.session import use_utc
-from fareway.sources.tables import read_table
+from fareway.session import use_utc, work_path
+from fareway.sources.tables import materialize, read_table
 
 # Boroughs whose trips are left out of the facts.
 EXCLUDED_BOROUGHS = ("Unknown",)
@@ -92,6 +92,11 @@ def trip_facts_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def publish_trip_facts(spark: SparkSession, root: str, name: str = "fact_trips") -> DataFrame:
+    """The trip facts, stored as the table ``name``."""
+    return materialize(trip_facts_table(spark, root), name, "table", work_path(spark, name))
+
+
 def fhv_trip_facts(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return fhv_facts(

@@ -22,7 +22,7 @@ from fareway.operators.relational import (
 )
 from fareway.plans.facts import FHV_FACTS_SQL, TRIP_FACTS_SQL, fhv_trip_facts, trip_facts_table
 from fareway.plans.sql import compose_sql
-from fareway.session import use_utc
+from fareway.session import use_utc, work_path
 from fareway.sources.tables import read_table
 
 REVENUE_COMPONENTS = {
@@ -197,6 +197,11 @@ def write_mart(mart: DataFrame, path: str) -> DataFrame:
     return mart.sparkSession.read.parquet(path)
 
 
+def publish_monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly zone revenue mart, stored in a fresh folder under the checkpoint folder."""
+    return write_mart(monthly_zone_revenue_mart(spark, root), work_path(spark, "monthly-zone-revenue"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 MONTHLY_ZONE_REVENUE_SQL = compose_sql(

@@ -20,8 +20,8 @@ from fareway.functions.columns import (
     time_text,
 )
 from fareway.operators.relational import dedupe, require_not_null
-from fareway.session import use_utc
-from fareway.sources.tables import read_table
+from fareway.session import use_utc, work_path
+from fareway.sources.tables import materialize, read_table
 
 MONEY_COLUMNS = (
     "fare_amount",
@@ -137,6 +137,16 @@ def zone_dimension_table(spark: SparkSession, root: str) -> DataFrame:
     return zone_dimension(read_table(spark, root, "zones"))
 
 
+def publish_green_trips(spark: SparkSession, root: str, name: str = "stg_green_trips") -> DataFrame:
+    """Staged green trips, published as the view ``name``."""
+    return materialize(stage_green_trips(spark, root), name)
+
+
+def publish_zone_dimension(spark: SparkSession, root: str, name: str = "dim_zones") -> DataFrame:
+    """The zone dimension, stored as the table ``name``."""
+    return materialize(zone_dimension_table(spark, root), name, "table", work_path(spark, name))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # The same staging written as plain SQL over the raw tables, used to test the plans above.
