@@ -54,15 +54,23 @@ def _byte_alphabet() -> dict[str, int]:
 
 
 class Remembered(dict):
-    """Packed ids of text pieces by piece, computed when missing; emptied when full."""
+    """Packed ids of text pieces by piece, computed when missing.
+
+    When ``limit`` pieces are held they become the older generation, from which those still in use
+    return; the generation before it is forgotten.
+    """
 
     def __init__(self, encode: Callable[[str], bytes], before: str, limit: int) -> None:
         self.encode, self.before, self.limit = encode, before, limit
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        packed = self.encode(self.before + piece)
+        packed = self.older.get(piece)
+        if packed is None:
+            packed = self.encode(self.before + piece)
         if len(piece) <= 64:
             if len(self) >= self.limit:
+                self.older = self.copy()
                 self.clear()
             self[piece] = packed
         return packed
@@ -75,7 +83,7 @@ class TextEncoder:
     inside a text get their own id, as the tokenizers library does by default.
     """
 
-    def __init__(self, encode_piece: Callable[[str], bytes], special: dict[str, int], remembered: int = 600_000) -> None:
+    def __init__(self, encode_piece: Callable[[str], bytes], special: dict[str, int], remembered: int = 300_000) -> None:
         self.encode_piece = encode_piece
         self.special = {t: int(i).to_bytes(4, "little") for t, i in special.items()}
         longest_first = sorted(map(re.escape, special), key=len, reverse=True)
