@@ -83,7 +83,7 @@ class TextEncoder:
     inside a text get their own id, as the tokenizers library does by default.
     """
 
-    def __init__(self, encode_piece: Callable[[str], bytes], special: dict[str, int], remembered: int = 220_000) -> None:
+    def __init__(self, encode_piece: Callable[[str], bytes], special: dict[str, int], remembered: int = 270_000) -> None:
         self.encode_piece = encode_piece
         self.special = {t: int(i).to_bytes(4, "little") for t, i in special.items()}
         longest_first = sorted(map(re.escape, special), key=len, reverse=True)
