@@ -12,8 +12,7 @@ Every job takes its folders as arguments and returns the started query. The func
 after the registered queries run the stages with the ``available`` trigger over the whole log
 (in a fresh folder under the session's checkpoint folder) and return the final result read back
 from the sinks. Session windows in append mode only emit a session once the watermark has
-passed it, so those jobs can close a bounded replay with an end-of-input marker, which moves
-event time past every open session, like the end of a bounded source.
+passed it; the sessions still open are read from the job's state, so a later run can go on with them.
 """
 
 from __future__ import annotations
@@ -31,23 +30,15 @@ from fareway.session import use_utc, work_path
 from fareway.sources.tables import table_path
 from fareway.streaming.sinks import (
     read_json_batches,
-    read_latest_batch,
     read_topic_batches,
-    read_upserted,
-    sink_batches,
     sink_json_batches,
+    sink_keyed_table,
+    sink_restated_table,
     sink_table,
     sink_topic,
     with_trigger,
 )
-from fareway.streaming.sources import (
-    ENVELOPE_SCHEMA,
-    before_end,
-    close_input,
-    is_marker,
-    read_markers,
-    read_topic_files,
-)
+from fareway.streaming.sources import ENVELOPE_SCHEMA, open_sessions, read_topic_files
 from fareway.streaming.transforms import (
     GREEN_STREAM_SCHEMA,
     decode_counter_events,
@@ -76,10 +67,8 @@ TUMBLING_COUNTS = ddl_schema("window_start timestamp, test_data int, num_hits bi
 ROUTE_SESSIONS = ddl_schema("window_start timestamp, PU_DO string, trip_streak bigint")
 SLIDING_COUNTS = ddl_schema("window_start timestamp, window_end timestamp, vendor_id int, count bigint")
 RUNNING_COUNTS = ddl_schema("vendor_id int, count bigint")
-LANDED_DOCUMENTS = ddl_schema(
-    "arrival_date date, doc_id string, document string, timestamp timestamp, partition int, offset bigint"
-)
 TRIGGERED_TOTALS = ddl_schema("vendor_id int, emit_seq bigint, rides bigint, total_amount double")
+VENDOR_TOTALS = ddl_schema("vendor_id int, rides bigint, total_amount double")
 GAP_SESSIONS = ddl_schema(
     "test_data int, session_start timestamp, session_end timestamp, events bigint"
 )
@@ -102,9 +91,6 @@ class Workspace:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
-    def markers(self, name: str) -> str:
-        return f"{self.root}/markers/{name}"
-
 
 # ---------------------------------------------------------------- stage 1: clean streams
 
@@ -149,11 +135,12 @@ def green_trips_job(spark: SparkSession, source: str, ws: Workspace, trigger: st
     trip_cols = [f.name for f in _green_output_schema().fields]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("pickup_timestamp", F.col("lpep_pickup_datetime"))
+        batch.persist()
         batch.where(F.col("_ok")).select(*trip_cols).write.mode("overwrite").parquet(
             f"{trips_path}/batch_id={batch_id}")
         batch.where(~F.col("_ok")).select("topic", "partition", "offset", "timestamp", "value").write.mode(
             "overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        batch.unpersist()
 
     stream = decoded.withColumn("pickup_timestamp", F.col("lpep_pickup_datetime"))
     writer = stream.writeStream.option("checkpointLocation", ws.checkpoint("green_trips")).foreachBatch(write)
@@ -172,15 +159,6 @@ def _green_output_schema() -> StructType:
 
 # ---------------------------------------------------------------- stage 2: stateful streams
 
-def _stream_table(spark: SparkSession, ws: Workspace, name: str, schema: StructType, close: bool) -> DataFrame:
-    """Stream a clean table; with ``close``, union the end-of-input marker after its rows."""
-    rows = spark.readStream.schema(schema).parquet(ws.table(name))
-    if close:
-        close_input(spark, ws.markers(name), schema)
-        rows = rows.unionByName(read_markers(spark, ws.markers(name), schema))
-    return rows
-
-
 def tumbling_counts_job(spark: SparkSession, ws: Workspace, size: str = "1 minute", lateness: str = "1 second",
                         trigger: str | None = "available", max_files: int | None = None) -> StreamingQuery:
     """Counter events per (window, test_data) in fixed windows, upserted each micro-batch."""
@@ -190,49 +168,60 @@ def tumbling_counts_job(spark: SparkSession, ws: Workspace, size: str = "1 minut
         events.withWatermark("event_timestamp", lateness)
         .groupBy(F.window("event_timestamp", size), "test_data")
         .agg(F.count(F.lit(1)).alias("num_hits"))
-        .select(F.col("window.start").alias("window_start"), "test_data", "num_hits")
+        .select(F.to_date("window.start").alias("day"), F.col("window.start").alias("window_start"), "test_data", "num_hits")
     )
-    return sink_batches(counts, ws.table("tumbling_counts"), ws.checkpoint("tumbling_counts"), "update", trigger)
+    return sink_keyed_table(counts, ws.table("tumbling_counts"), ws.checkpoint("tumbling_counts"),
+                            ["window_start", "test_data"], "day", trigger=trigger)
 
 
 def route_sessions_job(spark: SparkSession, ws: Workspace, gap: str = "5 minutes", lateness: str = "5 seconds",
-                       close: bool = False, trigger: str | None = "available") -> StreamingQuery:
-    """Trip streaks per route: dropoff-time sessions with an inactivity ``gap``, appended once
-    the watermark closes them and stored keyed on (window_start, PU_DO)."""
-    events = _stream_table(spark, ws, "route_events", ROUTE_EVENTS, close)
+                       trigger: str | None = "available", max_files: int | None = None) -> StreamingQuery:
+    """Trip streaks per route: dropoff-time sessions with an inactivity ``gap``, appended once the
+    watermark closes them. A closed session never comes again, so the table has one row per
+    (window_start, PU_DO); ``route_sessions`` adds the open ones."""
+    events = read_topic_files(spark, ws.table("route_events"), ROUTE_EVENTS, max_files)
     sessions = (
         events.withWatermark("dropoff_time", lateness)
-        .where(before_end("dropoff_time"))
         .groupBy(F.session_window("dropoff_time", gap), "PU_DO")
         .agg(F.count(F.lit(1)).alias("trip_streak"))
         .select(F.col("session_window.start").alias("window_start"), "PU_DO", "trip_streak")
     )
-    return sink_batches(sessions, ws.table("route_sessions"), ws.checkpoint("route_sessions"), "append", trigger)
+    return sink_table(sessions, ws.table("route_sessions"), ws.checkpoint("route_sessions"), trigger)
+
 
+def route_sessions(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """All route sessions so far, closed and open."""
+    still_open = open_sessions(spark, ws.checkpoint("route_sessions")).select(
+        F.col("session_window.start").alias("window_start"), "PU_DO", F.col("count").alias("trip_streak"))
+    return spark.read.schema(ROUTE_SESSIONS).parquet(ws.table("route_sessions")).unionByName(still_open)
 
-def dynamic_gap_sessions_job(spark: SparkSession, ws: Workspace, gap: Column | None = None,
-                             lateness: str = "1 second", close: bool = False,
-                             trigger: str | None = "available") -> StreamingQuery:
+
+def dynamic_gap_sessions_job(spark: SparkSession, ws: Workspace, gap: Column | None = None, lateness: str = "1 second",
+                             trigger: str | None = "available", max_files: int | None = None) -> StreamingQuery:
     """Counter events sessionized per test_data with a gap computed from each row.
 
-    The default gap is 10 seconds for the busy key 0 and 1 minute for every other key.
+    The default gap is 10 seconds for the busy key 0 and 1 minute for every other key. Sessions are
+    appended once closed; ``gap_sessions`` adds the open ones.
     """
     gap = gap if gap is not None else default_gap()
-    events = _stream_table(spark, ws, "counter_events", COUNTER_EVENTS, close)
-    events = events.where(F.col("event_timestamp").isNotNull() & (F.col("test_data").isNotNull() | is_marker()))
+    events = read_topic_files(spark, ws.table("counter_events"), COUNTER_EVENTS, max_files)
     sessions = (
-        events.withWatermark("event_timestamp", lateness)
-        .where(before_end("event_timestamp"))
+        events.where(F.col("event_timestamp").isNotNull() & F.col("test_data").isNotNull())
+        .withWatermark("event_timestamp", lateness)
         .groupBy(F.session_window("event_timestamp", gap), "test_data")
         .agg(F.count(F.lit(1)).alias("events"))
-        .select(
-            "test_data",
-            F.col("session_window.start").alias("session_start"),
-            F.col("session_window.end").alias("session_end"),
-            "events",
-        )
+        .select("test_data", F.col("session_window.start").alias("session_start"),
+                F.col("session_window.end").alias("session_end"), "events")
     )
-    return sink_batches(sessions, ws.table("gap_sessions"), ws.checkpoint("gap_sessions"), "append", trigger)
+    return sink_table(sessions, ws.table("gap_sessions"), ws.checkpoint("gap_sessions"), trigger)
+
+
+def gap_sessions(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """All sessions of counter events so far, closed and open."""
+    still_open = open_sessions(spark, ws.checkpoint("gap_sessions")).select(
+        "test_data", F.col("session_window.start").alias("session_start"),
+        F.col("session_window.end").alias("session_end"), F.col("count").alias("events"))
+    return spark.read.schema(GAP_SESSIONS).parquet(ws.table("gap_sessions")).unionByName(still_open)
 
 
 def default_gap() -> Column:
@@ -240,11 +229,12 @@ def default_gap() -> Column:
     return F.when(F.col("test_data") == 0, F.lit("10 seconds")).otherwise(F.lit("1 minute"))
 
 
-def running_counts_job(spark: SparkSession, ws: Workspace, trigger: str | None = "available") -> StreamingQuery:
+def running_counts_job(spark: SparkSession, ws: Workspace, trigger: str | None = "available",
+                       max_files: int | None = None) -> StreamingQuery:
     """Rides per vendor over the whole stream; the full table is restated every micro-batch."""
-    rides = spark.readStream.schema(RIDE_EVENTS).parquet(ws.table("ride_events"))
+    rides = read_topic_files(spark, ws.table("ride_events"), RIDE_EVENTS, max_files)
     counts = rides.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("count"))
-    return sink_batches(counts, ws.table("running_counts"), ws.checkpoint("running_counts"), "complete", trigger)
+    return sink_restated_table(counts, ws.table("running_counts"), ws.checkpoint("running_counts"), trigger)
 
 
 def sliding_counts(rides: DataFrame, size: str = "10 minutes", slide: str = "5 minutes",
@@ -265,10 +255,13 @@ def sliding_counts(rides: DataFrame, size: str = "10 minutes", slide: str = "5 m
     )
 
 
-def sliding_counts_job(spark: SparkSession, ws: Workspace, trigger: str | None = "available") -> StreamingQuery:
-    rides = spark.readStream.schema(RIDE_EVENTS).parquet(ws.table("ride_events"))
-    return sink_batches(sliding_counts(rides), ws.table("sliding_counts"), ws.checkpoint("sliding_counts"),
-                        "update", trigger)
+def sliding_counts_job(spark: SparkSession, ws: Workspace, trigger: str | None = "available",
+                       max_files: int | None = None) -> StreamingQuery:
+    """Rides per vendor and sliding window, upserted each micro-batch."""
+    rides = read_topic_files(spark, ws.table("ride_events"), RIDE_EVENTS, max_files)
+    counts = sliding_counts(rides).withColumn("day", F.to_date("window_start"))
+    return sink_keyed_table(counts, ws.table("sliding_counts"), ws.checkpoint("sliding_counts"),
+                            ["window_start", "window_end", "vendor_id"], "day", trigger=trigger)
 
 
 def sliding_counts_messages(counts: DataFrame) -> DataFrame:
@@ -280,55 +273,65 @@ def sliding_counts_messages(counts: DataFrame) -> DataFrame:
 
 
 def counts_to_topic_job(spark: SparkSession, ws: Workspace, topic: str = "vendor-counts",
-                        trigger: str | None = "available") -> StreamingQuery:
+                        trigger: str | None = "available", max_files: int | None = None) -> StreamingQuery:
     """Publish every update of the sliding per-vendor counts as keyed delimited messages."""
-    rides = spark.readStream.schema(RIDE_EVENTS).parquet(ws.table("ride_events"))
+    rides = read_topic_files(spark, ws.table("ride_events"), RIDE_EVENTS, max_files)
     messages = sliding_counts_messages(sliding_counts(rides))
     return sink_topic(messages, ws.table("vendor_counts_topic"), ws.checkpoint("vendor_counts_topic"), topic,
                       partitions=2, mode="update", trigger=trigger)
 
 
-def triggered_totals(rides: DataFrame, every: int = 100) -> DataFrame:
-    """Per vendor, after every ``every``-th ride (in (timestamp, partition, offset) order) emit
-    the ride count and the total amount so far; the remainder past the last multiple emits
-    nothing. State per vendor is two numbers, kept across micro-batches.
-
-    A vendor's rides of one micro-batch are sorted together in one task, so the memory they take
-    is bounded by the micro-batch size: cap it on the source (``maxFilesPerTrigger`` for files,
-    ``maxOffsetsPerTrigger`` for Kafka) when one vendor holds a large share of the rides."""
-
-    def emit(key, batches, state):
-        import pandas as pd_
-
-        frame = pd_.concat(list(batches), ignore_index=True)
-        frame = frame.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
-        seen, total = state.get if state.exists else (0, 0.0)
-        out_seq, out_rides, out_total = [], [], []
-        for amount in frame["total_amount"].tolist():
-            seen += 1
-            if amount is not None and amount == amount:
-                total += float(amount)
-            if seen % every == 0:
-                out_seq.append(seen // every)
-                out_rides.append(seen)
-                out_total.append(total)
-        state.update((seen, total))
-        if out_seq:
-            yield pd_.DataFrame(
-                {"vendor_id": [key[0]] * len(out_seq), "emit_seq": out_seq, "rides": out_rides,
-                 "total_amount": out_total}
-            )
-
-    return rides.groupBy("vendor_id").applyInPandasWithState(
-        emit, TRIGGERED_TOTALS, "seen long, total double", "append", GroupStateTimeout.NoTimeout
-    )
+def triggered_totals(rides: DataFrame, before: DataFrame, every: int = 100) -> DataFrame:
+    """Per vendor, after every ``every``-th ride (in (timestamp, partition, offset) order), the ride
+    count and the total amount so far; the remainder past the last multiple gives no row.
+
+    ``rides`` are cut into numbered slices that follow that order (column ``slice``), and ``before`` holds
+    each vendor's rides and total_amount from earlier. Totals are carried from slice to slice, so a
+    vendor with most of the rides is still handled by many tasks.
+    """
+    amount = F.coalesce(F.col("total_amount").cast("double"), F.lit(0.0))
+    earlier = Window.partitionBy("vendor_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = rides.groupBy("vendor_id", "slice").agg(F.count(F.lit(1)).alias("n"), F.sum(amount).alias("amount"))
+    slices = slices.select(F.col("vendor_id").alias("_vendor"), F.col("slice").alias("_slice"),
+                           F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_n"),
+                           F.coalesce(F.sum("amount").over(earlier), F.lit(0.0)).alias("_amount"))
+    known = before.select(F.col("vendor_id").alias("_known"), F.col("rides").alias("_rides"), F.col("total_amount").alias("_total"))
+    carried = slices.join(known, F.col("_vendor").eqNullSafe(F.col("_known")), "left").select(
+        "_vendor", "_slice", (F.col("_n") + F.coalesce("_rides", F.lit(0))).alias("_n"),
+        (F.col("_amount") + F.coalesce("_total", F.lit(0.0))).alias("_amount"))
+    within = Window.partitionBy("vendor_id", "slice").orderBy("timestamp", "partition", "offset").rowsBetween(
+        Window.unboundedPreceding, 0)
+    counted = rides.select("vendor_id", "slice", F.count(F.lit(1)).over(within).alias("n"), F.sum(amount).over(within).alias("amount"))
+    totals = counted.join(carried, F.col("vendor_id").eqNullSafe(F.col("_vendor")) & (F.col("slice") == F.col("_slice")))
+    totals = totals.select("vendor_id", (F.col("n") + F.col("_n")).alias("rides"), (F.col("amount") + F.col("_amount")).alias("total_amount"))
+    return totals.where(F.col("rides") % every == 0).select(
+        "vendor_id", F.expr(f"rides div {every}").alias("emit_seq"), "rides", "total_amount")
 
 
 def triggered_totals_job(spark: SparkSession, ws: Workspace, every: int = 100,
-                         trigger: str | None = "available") -> StreamingQuery:
-    rides = spark.readStream.schema(RIDE_EVENTS).parquet(ws.table("ride_events"))
-    return sink_table(triggered_totals(rides, every), ws.table("triggered_totals"),
-                      ws.checkpoint("triggered_totals"), trigger)
+                         trigger: str | None = "available", max_files: int | None = None) -> StreamingQuery:
+    """Totals after every ``every``-th ride of a vendor, over all micro-batches.
+
+    Each micro-batch stores the vendors' totals for the next one, beside those it started from, so
+    a replayed micro-batch starts from the same totals.
+    """
+    rides = read_topic_files(spark, ws.table("ride_events"), RIDE_EVENTS, max_files)
+    state, staged, out = (ws.table(f"triggered_totals{part}") for part in ("_state", "_slices", ""))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        order = ["vendor_id", "timestamp", "partition", "offset"]
+        sliced = batch.select(*order, "total_amount").repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+        sliced.write.mode("overwrite").parquet(staged)  # stored, because a repeated task might cut elsewhere
+        sliced = session.read.parquet(staged)
+        before = session.read.parquet(f"{state}/{(batch_id - 1) % 2}") if batch_id else session.createDataFrame([], VENDOR_TOTALS)
+        triggered_totals(sliced, before, every).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        seen = sliced.select("vendor_id", F.lit(1).cast("bigint").alias("rides"), F.col("total_amount").cast("double").alias("total_amount"))
+        after = before.unionByName(seen).groupBy("vendor_id").agg(
+            F.sum("rides").alias("rides"), F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("total_amount"))
+        after.write.mode("overwrite").parquet(f"{state}/{batch_id % 2}")
+
+    return with_trigger(rides.writeStream.option("checkpointLocation", ws.checkpoint("triggered_totals")).foreachBatch(write), trigger).start()
 
 
 def first_copies(env: DataFrame, doc_id: Column, delay: str = "1 hour") -> DataFrame:
@@ -392,10 +395,11 @@ def dedupe_documents_job(spark: SparkSession, source: str, ws: Workspace, delay:
 def land_documents_job(spark: SparkSession, source: str, ws: Workspace, trigger: str | None = "available",
                        max_files: int | None = None, delay: str = "1 hour") -> StreamingQuery:
     """Valid change documents with a meta.id, stored one per (arrival day, id); the latest copy
-    by (timestamp, partition, offset) replaces earlier ones when the table is read."""
+    by (timestamp, partition, offset) replaces earlier ones."""
     env = read_topic_files(spark, source, max_files_per_trigger=max_files)
     rows = document_rows(drop_redeliveries(env, delay))
-    return sink_batches(rows, ws.table("documents"), ws.checkpoint("documents"), "append", trigger)
+    return sink_keyed_table(rows, ws.table("documents"), ws.checkpoint("documents"), ["arrival_date", "doc_id"], "arrival_date",
+                            order=["timestamp", "partition", "offset"], mode="append", trigger=trigger)
 
 
 def json_batches_job(spark: SparkSession, source: str, ws: Workspace, trigger: str | None = "available",
@@ -428,14 +432,14 @@ def tumbling_event_counts(spark: SparkSession, root: str) -> DataFrame:
     ws = _ws(spark, "tumbling-counts")
     _await(counter_events_job(spark, _log(root, "counter_messages"), ws))
     _await(tumbling_counts_job(spark, ws))
-    return read_upserted(spark, ws.table("tumbling_counts"), TUMBLING_COUNTS, ["window_start", "test_data"])
+    return spark.read.parquet(ws.table("tumbling_counts")).select(*TUMBLING_COUNTS.fieldNames())
 
 
 def dynamic_gap_sessions(spark: SparkSession, root: str) -> DataFrame:
     ws = _ws(spark, "gap-sessions")
     _await(counter_events_job(spark, _log(root, "counter_messages"), ws))
-    _await(dynamic_gap_sessions_job(spark, ws, close=True))
-    return read_upserted(spark, ws.table("gap_sessions"), GAP_SESSIONS, ["test_data", "session_start"])
+    _await(dynamic_gap_sessions_job(spark, ws))
+    return gap_sessions(spark, ws)
 
 
 def stream_green_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -448,8 +452,8 @@ def stream_green_trips(spark: SparkSession, root: str) -> DataFrame:
 def route_session_streaks(spark: SparkSession, root: str) -> DataFrame:
     ws = _ws(spark, "route-sessions")
     _await(route_events_job(spark, _log(root, "trip_messages"), ws))
-    _await(route_sessions_job(spark, ws, close=True))
-    return read_upserted(spark, ws.table("route_sessions"), ROUTE_SESSIONS, ["window_start", "PU_DO"])
+    _await(route_sessions_job(spark, ws))
+    return route_sessions(spark, ws)
 
 
 def close_sessions(sessions: DataFrame, limit: str = "7 minutes") -> DataFrame:
@@ -486,13 +490,13 @@ def _rides_ws(spark: SparkSession, root: str, name: str) -> Workspace:
 def vendor_running_counts(spark: SparkSession, root: str) -> DataFrame:
     ws = _rides_ws(spark, root, "running-counts")
     _await(running_counts_job(spark, ws))
-    return read_latest_batch(spark, ws.table("running_counts"), RUNNING_COUNTS)
+    return spark.read.schema(RUNNING_COUNTS).parquet(ws.table("running_counts"))
 
 
 def vendor_sliding_counts(spark: SparkSession, root: str) -> DataFrame:
     ws = _rides_ws(spark, root, "sliding-counts")
     _await(sliding_counts_job(spark, ws))
-    return read_upserted(spark, ws.table("sliding_counts"), SLIDING_COUNTS, ["window_start", "vendor_id"])
+    return spark.read.parquet(ws.table("sliding_counts")).select(*SLIDING_COUNTS.fieldNames())
 
 
 def vendor_counts_to_topic(spark: SparkSession, root: str) -> DataFrame:
@@ -522,7 +526,7 @@ def distinct_vendor_count_stream(spark: SparkSession, root: str, view: str = "de
 def count_triggered_totals(spark: SparkSession, root: str, every: int = 100) -> DataFrame:
     ws = _rides_ws(spark, root, "triggered-totals")
     _await(triggered_totals_job(spark, ws, every))
-    return spark.read.schema(TRIGGERED_TOTALS).parquet(ws.table("triggered_totals"))
+    return spark.read.parquet(ws.table("triggered_totals")).select(*TRIGGERED_TOTALS.fieldNames())
 
 
 def dedupe_redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -534,9 +538,7 @@ def dedupe_redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
 def land_change_documents(spark: SparkSession, root: str) -> DataFrame:
     ws = _ws(spark, "landed-documents")
     _await(land_documents_job(spark, _log(root, "change_documents"), ws))
-    stored = read_upserted(spark, ws.table("documents"), LANDED_DOCUMENTS, ["arrival_date", "doc_id"],
-                           order=["timestamp", "partition", "offset"])
-    return stored.select("arrival_date", "doc_id", "document")
+    return spark.read.parquet(ws.table("documents")).select("arrival_date", "doc_id", "document")
 
 
 def change_json_batches(spark: SparkSession, root: str) -> DataFrame:

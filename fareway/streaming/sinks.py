@@ -1,23 +1,22 @@
 """Streaming sinks. Each returns a started ``StreamingQuery`` with its own checkpoint folder, so a
 query stopped (or an executor lost) mid-way resumes from its last committed micro-batch.
 
-Sinks built on ``foreachBatch`` write each micro-batch to a folder named after its batch id with
-overwrite semantics: a batch replayed after a failure rewrites the same folder, so no output is
-lost or repeated. Keyed tables are merged when read (the latest row per key wins), which keeps
-every write an append of new files and never rewrites data that readers may be scanning.
+Sinks built on ``foreachBatch`` give the same result when a micro-batch is replayed after a failure:
+they overwrite what its first try wrote. Keyed tables hold one row per key at any time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fareway.operators.messages import is_valid_json, last_offset, to_envelope, value_text
+from fareway.schemas import ddl_schema
 from fareway.streaming.sources import ENVELOPE_SCHEMA
 
 BATCH_COLUMN = "batch_id"
@@ -42,51 +41,64 @@ def sink_table(df: DataFrame, path: str, checkpoint: str, trigger: str | None =
     return with_trigger(writer, trigger).start(path)
 
 
-def batch_writer(path: str, skip_empty: bool = True) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that stores micro-batch ``n`` under ``<path>/batch_id=n``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if skip_empty and batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+def _read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet rows under ``path``; none if nothing is stored there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
-    return write
 
+def upsert_batch(batch: DataFrame, batch_id: int, path: str, staging: str, keys: Sequence[str], partition: str,
+                 order: Sequence[str] = ()) -> None:
+    """Merge a micro-batch into the keyed table at ``path``, rewriting only the partitions it touches.
 
-def sink_batches(df: DataFrame, path: str, checkpoint: str, mode: str = "update",
-                 trigger: str | None = "available") -> StreamingQuery:
-    """Store every micro-batch's output (update or complete mode) in its own batch folder."""
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(
-        batch_writer(path)
-    )
-    return with_trigger(writer, trigger).start()
+    The merged partitions are first stored under ``staging`` and only then replace the old ones. A run
+    that ends while they are being replaced finds them there and replaces them again.
+    """
+    spark = batch.sparkSession
+    note = ddl_schema("staged_batch bigint")
+    if _read_folder(spark, f"{staging}/complete", note).where(F.col("staged_batch") == batch_id).isEmpty():
+        batch.persist()
+        touched = [row[0] for row in batch.select(partition).distinct().collect()]
+        if not touched:
+            batch.unpersist()
+            return
+        stored = _read_folder(spark, path, batch.schema)
+        old = stored.where(F.col(partition).isin([v for v in touched if v is not None]) | F.lit(None in touched) & F.col(partition).isNull())
+        rows = old.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
+        group = list(dict.fromkeys([partition, *keys]))
+        values = [c for c in batch.columns if c not in group]
+        latest = rows.groupBy(*group).agg(F.max_by(F.struct(*values), F.struct(*order, "_new")).alias("_row"))
+        merged = latest.select(*group, "_row.*").select(*batch.columns).hint("rebalance", partition)
+        merged.write.mode("overwrite").parquet(f"{staging}/rows")
+        spark.range(1).select(F.lit(batch_id).cast("bigint").alias("staged_batch")).write.mode("overwrite").parquet(f"{staging}/complete")
+        batch.unpersist()
+    staged = spark.read.schema(batch.schema).parquet(f"{staging}/rows").hint("rebalance", partition)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+
+def sink_keyed_table(df: DataFrame, path: str, checkpoint: str, keys: Sequence[str], partition: str,
+                     order: Sequence[str] = (), mode: str = "update", trigger: str | None = "available") -> StreamingQuery:
+    """Upsert every micro-batch into a table with one row per key.
+
+    ``partition`` is a column that follows from the key, such as its day. The newest micro-batch wins,
+    or with ``order`` the row that is largest by those columns.
+    """
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, batch_id, path, f"{checkpoint}/staging", keys, partition, order)
 
-def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        # No batch stored yet.
-        return spark.createDataFrame([], full)
+    return with_trigger(df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()
 
 
-def read_upserted(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
-                  order: Sequence[str] = ()) -> DataFrame:
-    """The current table of an upsert sink: per key, the row of the latest batch (or, with
-    ``order``, the row largest by those columns, then by batch)."""
-    rows = _read_batches(spark, path, schema)
-    value_cols = [f.name for f in schema.fields if f.name not in keys]
-    rank = F.struct(*[F.col(c) for c in order], F.col(BATCH_COLUMN))
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), rank).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols]).select(*schema.fieldNames())
+def sink_restated_table(df: DataFrame, path: str, checkpoint: str, trigger: str | None = "available") -> StreamingQuery:
+    """Keep the full result of a complete-mode stream as a table that every micro-batch replaces."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(path)
 
-def read_latest_batch(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The output of the newest stored batch (for complete-mode sinks that restate everything)."""
-    rows = _read_batches(spark, path, schema)
-    newest = rows.agg(F.max(BATCH_COLUMN)).first()[0]
-    return rows.where(F.col(BATCH_COLUMN) == F.lit(newest)).select(*schema.fieldNames())
+    return with_trigger(df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()
 
 
 def sink_topic(messages: DataFrame, path: str, checkpoint: str, topic: str, partitions: int = 1,
@@ -109,7 +121,7 @@ def sink_topic(messages: DataFrame, path: str, checkpoint: str, topic: str, part
 
 def read_topic_batches(spark: SparkSession, path: str) -> DataFrame:
     """Envelope rows published by ``sink_topic``, with their batch id."""
-    return _read_batches(spark, path, ENVELOPE_SCHEMA)
+    return _read_folder(spark, path, StructType([*ENVELOPE_SCHEMA.fields, StructField(BATCH_COLUMN, LongType())]))
 
 
 def sink_memory(df: DataFrame, name: str, mode: str = "append") -> StreamingQuery:
@@ -137,33 +149,28 @@ def sink_jdbc_append(df: DataFrame, url: str, table: str, checkpoint: str, prope
 def sink_json_batches(env: DataFrame, root: str, checkpoint: str, trigger: str | None = "available",
                       rejected: str | None = None) -> StreamingQuery:
     """Land valid JSON messages as JSON-array text files: one file per micro-batch and UTC
-    arrival day, under ``<root>/day=YYYY-MM-DD/batch_id=n``. Empty batches write nothing;
+    arrival day, under ``<root>/batch_id=n/day=YYYY-MM-DD``. Days without messages get no file;
     invalid messages go to ``rejected`` (with their offsets) when given, else they are skipped.
 
-    A day's documents of one micro-batch become one array, so the size of a file is bounded by
-    the micro-batch size (set ``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger`` on the source).
+    Each document is a line of its array. A file is written row by row and never held in memory.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_valid", is_valid_json(value_text()))
+        batch.persist()
+        valid = is_valid_json(value_text())
         if rejected is not None:
-            bad = flagged.where(~F.col("_valid")).select("topic", "partition", "offset", "timestamp", "value")
+            bad = batch.where(~valid).select("topic", "partition", "offset", "timestamp", "value")
             bad.write.mode("overwrite").parquet(f"{rejected}/{BATCH_COLUMN}={batch_id}")
-        good = flagged.where(F.col("_valid"))
         one_line = F.translate(value_text(), "\r\n", "  ")  # in valid JSON, line breaks only stand between tokens
-        days = good.groupBy(F.to_date("timestamp").alias("day")).agg(
-            F.concat(F.lit("["), F.array_join(F.collect_list(one_line), ","), F.lit("]")).alias("value")
-        )
-        if days.isEmpty():
-            return
-        (
-            days.withColumn(BATCH_COLUMN, F.lit(batch_id))
-            .repartition("day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", BATCH_COLUMN)
-            .text(root)
-        )
+        place = ["day", "topic", "partition", "offset"]
+        documents = batch.where(valid).withColumns({"day": F.to_date("timestamp"), "document": one_line})
+        in_day = Window.partitionBy("day").orderBy(*place[1:])
+        opening = F.when(F.row_number().over(in_day) == 1, "[").otherwise(",")
+        closing = F.when(F.lead(F.lit(1)).over(in_day).isNull(), "\n]").otherwise("")
+        lines = documents.withColumn("value", F.concat(opening, "document", closing)).sortWithinPartitions(*place)
+        if not documents.isEmpty():
+            lines.select("day", "value").write.mode("overwrite").partitionBy("day").text(f"{root}/{BATCH_COLUMN}={batch_id}")
+        batch.unpersist()
 
     writer = env.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     return with_trigger(writer, trigger).start()
@@ -171,6 +178,5 @@ def sink_json_batches(env: DataFrame, root: str, checkpoint: str, trigger: str |
 
 def read_json_batches(spark: SparkSession, root: str) -> DataFrame:
     """Documents landed by ``sink_json_batches``: one row per array element with its day."""
-    files = spark.read.option("basePath", root).text(root)
-    docs = F.explode(F.from_json(F.col("value"), "array<string>"))
-    return files.select(F.col("day").cast("date").alias("day"), docs.alias("document"))
+    lines = spark.read.option("basePath", root).text(root).where(F.col("value") != "]")
+    return lines.select(F.col("day").cast("date").alias("day"), F.expr("substring(value, 2)").alias("document"))

@@ -1,5 +1,5 @@
-"""Streaming sources: message envelopes from a broker or from envelope files, and the
-end-of-input marker that closes a bounded replay.
+"""Streaming sources: message envelopes from a broker or from envelope files, and the sessions that a
+stream still holds open.
 
 A file stream of envelope Parquet files stands in for a topic where no broker is reachable; both
 give the same columns ``(key, value, topic, partition, offset, timestamp, timestampType)``, so
@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareway.schemas import ddl_schema
@@ -21,11 +20,6 @@ ENVELOPE_SCHEMA = ddl_schema(
     "timestamp timestamp, timestampType int"
 )
 
-# Topic name carried by the end-of-input marker row.
-END_TOPIC = "__end_of_input__"
-# Event time of the end-of-input marker: later than any real event.
-END_TIME = "9999-12-31 00:00:00"
-
 
 def file_glob(path: str) -> str:
     """A stream path for ``path``: folders and globs as they are, one file as a one-file glob
@@ -72,36 +66,7 @@ def read_kafka(
     return reader.load()
 
 
-def close_input(spark: SparkSession, folder: str, schema: StructType) -> None:
-    """Write the end-of-input marker into ``folder``: one row with the end topic and, in every
-    timestamp column, a time after all events. Streams that union ``read_markers(folder)`` then
-    see their watermark pass every open window, as at the end of a bounded source."""
-    row = {}
-    for f in schema.fields:
-        t = f.dataType.simpleString()
-        if f.name == "topic":
-            row[f.name] = F.lit(END_TOPIC)
-        elif t.startswith("timestamp"):
-            row[f.name] = F.lit(END_TIME).cast(f.dataType)
-        else:
-            row[f.name] = F.lit(None).cast(f.dataType)
-    marker = spark.range(1).select(*[row[f.name].alias(f.name) for f in schema.fields])
-    marker.coalesce(1).write.mode("append").parquet(folder)
-
-
-def read_markers(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Stream the end-of-input markers written into ``folder`` by ``close_input``."""
-    return spark.readStream.schema(schema).parquet(folder)
-
-
-def is_marker(topic_col: str = "topic") -> F.Column:
-    return F.coalesce(F.col(topic_col) == END_TOPIC, F.lit(False))
-
-
-def before_end(time_col: str) -> F.Column:
-    """True for real events, false for the end-of-input marker.
-
-    Apply it after ``withWatermark``: the condition is on the event-time column itself, so the
-    optimizer cannot move it below the watermark, and the marker still advances event time.
-    """
-    return F.col(time_col) < F.lit(END_TIME).cast("timestamp")
+def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Sessions that a session-window job with this checkpoint has counted but not closed yet:
+    ``session_window``, the grouping columns and ``count``, as of its last micro-batch."""
+    return spark.read.format("statestore").load(checkpoint).select("value.*")

@@ -2,6 +2,8 @@
 brute-force computations, late data, and the landing laws."""
 
 import datetime as dt
+import glob
+import json
 import os
 
 import pandas as pd
@@ -11,7 +13,7 @@ from fareway.operators.messages import is_valid_json, value_text
 from fareway.session import work_path
 from fareway.sources.tables import read_table
 from fareway.streaming import jobs
-from fareway.streaming.sinks import read_json_batches, read_upserted
+from fareway.streaming.sinks import read_json_batches, upsert_batch
 from fareway.streaming.transforms import decode_counter_events, decode_ride_events
 from tests.conftest import data_dir
 from tests.oracle import rows_of_spark
@@ -78,10 +80,11 @@ def _brute_force_totals(rides: pd.DataFrame, every: int) -> set:
 def test_triggered_totals_across_micro_batches(spark):
     root = os.path.join(data_dir(), "sf0.01")
     source = work_path(spark, "ride-source")
-    _split_log(spark, root, "ride_messages", source, 3)
     ws = jobs.Workspace(work_path(spark, "totals"))
-    jobs._await(jobs.ride_events_job(spark, source, ws, max_files=1))
-    jobs._await(jobs.triggered_totals_job(spark, ws, every=25))
+    for chunk in _chunks(spark, root, "ride_messages", 4):  # every run resumes from the checkpoint
+        chunk.coalesce(1).write.mode("append").parquet(source)
+        jobs._await(jobs.ride_events_job(spark, source, ws))
+        jobs._await(jobs.triggered_totals_job(spark, ws, every=25))
     got = {(r.vendor_id, r.emit_seq, r.rides, round(r.total_amount, 4))
            for r in spark.read.parquet(ws.table("triggered_totals")).collect()}
     rides = decode_ride_events(read_table(spark, root, "ride_messages").dropDuplicates(
@@ -118,19 +121,20 @@ def test_dynamic_gap_sessions_match_brute_force(spark):
 def test_tumbling_counts_drop_only_late_events(spark):
     root = os.path.join(data_dir(), "sf0.01")
     source = work_path(spark, "tumbling-source")
-    _split_log(spark, root, "counter_messages", source, 3)
     ws = jobs.Workspace(work_path(spark, "tumbling"))
-    jobs._await(jobs.counter_events_job(spark, source, ws, max_files=1))
-    jobs._await(jobs.tumbling_counts_job(spark, ws))
-    counts = read_upserted(spark, ws.table("tumbling_counts"), jobs.TUMBLING_COUNTS, ["window_start", "test_data"])
-    events = spark.read.parquet(ws.table("counter_events")).where(
-        "test_data IS NOT NULL AND event_timestamp IS NOT NULL")
-    total = events.count()
-    counted = counts.agg(F.sum("num_hits")).first()[0]
-    assert 0 < counted <= total
-    per_key = {(r.window_start, r.test_data): r.num_hits for r in counts.collect()}
-    batch = events.groupBy(F.window("event_timestamp", "1 minute").start.alias("w"), "test_data").count().collect()
-    assert all(per_key.get((r.w, r.test_data), 0) <= r["count"] for r in batch)
+    watermark, want = pd.Timestamp.min, {}
+    for chunk in _chunks(spark, root, "counter_messages", 3):
+        chunk.coalesce(1).write.mode("append").parquet(source)
+        jobs._await(jobs.counter_events_job(spark, source, ws))
+        jobs._await(jobs.tumbling_counts_job(spark, ws))
+        events = decode_counter_events(chunk.dropDuplicates(["topic", "partition", "offset"])).dropna(subset=["test_data", "event_timestamp"]).toPandas()
+        for time, key in zip(events.event_timestamp, events.test_data):
+            start = time.floor("min")
+            if start + pd.Timedelta(minutes=1) > watermark:  # else the window was closed before this micro-batch
+                want[start.to_pydatetime(), int(key)] = want.get((start.to_pydatetime(), int(key)), 0) + 1
+        watermark = max(watermark, events.event_timestamp.max() - pd.Timedelta(seconds=1))
+    counts = spark.read.parquet(ws.table("tumbling_counts"))
+    assert {(r.window_start, r.test_data): r.num_hits for r in counts.collect()} == want
 
 
 def test_first_copies_keep_the_earliest_delivery(spark):
@@ -193,7 +197,7 @@ def test_tumbling_counts_resume_after_a_stop(spark):
     # Both stages resume from their checkpoints: window state and upserted rows carry over.
     jobs._await(jobs.counter_events_job(spark, source, ws, max_files=1))
     jobs._await(jobs.tumbling_counts_job(spark, ws, lateness="1 day", max_files=1))
-    restarted = read_upserted(spark, ws.table("tumbling_counts"), jobs.TUMBLING_COUNTS, ["window_start", "test_data"])
+    restarted = spark.read.parquet(ws.table("tumbling_counts")).select(*jobs.TUMBLING_COUNTS.fieldNames())
     events = decode_counter_events(read_table(spark, root, "counter_messages").dropDuplicates(
         ["topic", "partition", "offset"])).where("test_data IS NOT NULL AND event_timestamp IS NOT NULL")
     batch = events.groupBy(F.window("event_timestamp", "1 minute").start.alias("window_start"), "test_data").agg(
@@ -268,3 +272,59 @@ def test_json_batches_return_documents_with_line_breaks(spark):
     stored = read_json_batches(spark, ws.table("json_batches"))
     assert sorted("".join(r.document.split()) for r in stored.collect()) == ['{"a":1,"b":2}', '{"c":4}']
     assert spark.read.parquet(ws.table("rejected_documents")).count() == 1
+    (file,) = glob.glob(ws.table("json_batches").removeprefix("file:") + "/batch_id=*/day=*/*.txt")
+    with open(file) as array:
+        assert json.load(array) == [{"a": 1, "b": 2}, {"c": 4}]
+
+
+def test_one_vendor_with_most_rides_is_cut_into_slices(spark):
+    # Made-up rides of one vendor and a few without a vendor, in slices that follow their order.
+    rows = [(1 if i % 10 else None, i // 30, dt.datetime(2024, 5, 1) + dt.timedelta(seconds=i), 0, i, float(i)) for i in range(200)]
+    rides = spark.createDataFrame(rows, "vendor_id int, slice int, timestamp timestamp, partition int, offset long, total_amount float")
+    before = spark.createDataFrame([(1, 5, 100.0)], jobs.VENDOR_TOTALS)
+    got = sorted(tuple(r) for r in jobs.triggered_totals(rides, before, every=50).where("vendor_id = 1").collect())
+    amounts = [0.0] * 4 + [100.0] + [float(i) for i in range(200) if i % 10]
+    assert got == [(1, k, 50 * k, sum(amounts[:50 * k])) for k in (1, 2, 3)]
+    assert jobs.triggered_totals(rides, before, every=20).where("vendor_id IS NULL").collect()[0].rides == 20
+
+
+def _trip(route, time):
+    return f'{{"PULocationID": "{route}", "DOLocationID": "9", "lpep_dropoff_datetime": "{time}"}}'.encode()
+
+
+def test_sessions_go_on_after_a_stop(spark):
+    # Made-up trips: the second run extends the open session of route 1-9 and adds one a day later.
+    source = work_path(spark, "session-trips")
+    ws = jobs.Workspace(work_path(spark, "session-restart"))
+    runs = [[("1", "2024-05-01 08:00:00"), ("2", "2024-05-01 07:00:00"), ("1", "2024-05-01 08:03:00")],
+            [("1", "2024-05-01 08:07:00"), ("2", "2024-05-02 09:00:00")]]
+    offset = 0
+    for trips in runs:
+        rows = [(None, _trip(*trip), "t", 0, offset + i, dt.datetime(2024, 5, 3), 0) for i, trip in enumerate(trips)]
+        offset += len(rows)
+        spark.createDataFrame(rows, ENV).coalesce(1).write.mode("append").parquet(source)
+        jobs._await(jobs.route_events_job(spark, source, ws))
+        jobs._await(jobs.route_sessions_job(spark, ws))
+    got = sorted((r.PU_DO, str(r.window_start), r.trip_streak) for r in jobs.route_sessions(spark, ws).collect())
+    assert got == [("1-9", "2024-05-01 08:00:00", 3), ("2-9", "2024-05-01 07:00:00", 1), ("2-9", "2024-05-02 09:00:00", 1)]
+
+
+def test_sessions_of_a_log_without_trips_are_empty(spark):
+    source = work_path(spark, "no-trips")
+    spark.createDataFrame([(None, b"no trip", "t", 0, 0, dt.datetime(2024, 5, 3), 0)], ENV).write.parquet(source)
+    ws = jobs.Workspace(work_path(spark, "no-sessions"))
+    jobs._await(jobs.route_events_job(spark, source, ws))
+    jobs._await(jobs.route_sessions_job(spark, ws))
+    assert jobs.route_sessions(spark, ws).count() == 0
+
+
+def test_keyed_table_has_one_row_per_key_after_replays(spark):
+    path, staging = work_path(spark, "keyed"), work_path(spark, "keyed-staging")
+    day = lambda n: None if n is None else dt.date(2024, 5, n)
+    batches = [[(day(1), "a", 1), (day(2), "b", 1), (None, "c", 1)], [(day(1), "a", 2), (day(1), "d", 2)], [(None, "c", 3)]]
+    for n, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "day date, id string, version int")
+        for _ in range(2):  # the second time, as after a failure
+            upsert_batch(batch, n, path, staging, ["id"], "day")
+    stored = sorted((r.id, r.day, r.version) for r in spark.read.parquet(path).collect())
+    assert stored == [("a", day(1), 2), ("b", day(2), 1), ("c", None, 3), ("d", day(1), 2)]
