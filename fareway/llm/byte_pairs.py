@@ -1,7 +1,7 @@
 """Encoding texts to byte-level BPE token ids, and decoding ids to text.
 
 A word boundary lies before every single space that a non-space follows, so texts are cut there and
-each distinct piece is encoded once and remembered by the worker. Within a piece, each word that the
+each word in them is encoded once and remembered by the worker. Each word that the
 split pattern finds is merged with a contiguous rank array; words of over 200 bytes, where
 scanning that array again and again would be slow, are merged with a heap.
 """
@@ -13,6 +13,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -76,6 +77,24 @@ class Remembered(dict):
         return packed
 
 
+class RememberedWords(Remembered):
+    """Like ``Remembered``, but a piece of several words is put together from the ids of each.
+
+    So a word is merged and held once, whatever punctuation follows it.
+    """
+
+    def __init__(self, words: Callable[[str], list[str]], encode_word: Callable[[str], bytes], limit: int) -> None:
+        super().__init__(encode_word, " ", limit)
+        self.words, self.inner = words, lru_cache(10_000)(encode_word)
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece not in self.older:
+            first, *rest = self.words(" " + piece)
+            if rest:
+                return self[first[1:]] + b"".join(map(self.inner, rest))
+        return super().__missing__(piece)
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -121,7 +140,9 @@ def rank_array_encoder(vocabulary: ByteVocabulary) -> TextEncoder:
             merge_with_heap(parts := [data[i : i + 1] for i in range(len(data))], ranks)
         return array("I", [ids[part] for part in parts if part is not None]).tobytes()
 
-    return TextEncoder(lambda piece: b"".join(map(encode_word, find(piece))), vocabulary.special)
+    encoder = TextEncoder(lambda piece: b"".join(map(encode_word, find(piece))), vocabulary.special)
+    encoder.spaced = RememberedWords(find, encode_word, 200_000)
+    return encoder
 
 
 _loaded: dict[tuple, object] = {}
