@@ -196,6 +196,15 @@ def run_month(run_date) -> str:
     return f"{d.year:04d}-{d.month:02d}"
 
 
+def rows_of_months(raw: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Rows of the monthly files of some months ('YYYY-MM').
+
+    The months' file names are looked up first, one per monthly file, so the filter on them reaches the scan.
+    """
+    names = raw.select("filename").distinct().where(file_month(F.col("filename")).isin(*months)).collect()
+    return raw.where(F.col("filename").isin([row.filename for row in names]))
+
+
 def backfill(spark: SparkSession, raw: DataFrame, spec: ServiceSpec, months: Sequence[str], target_path: str) -> DataFrame:
     """Load a range of monthly files in one pass, equal to loading each month in order.
 
@@ -206,9 +215,7 @@ def backfill(spark: SparkSession, raw: DataFrame, spec: ServiceSpec, months: Seq
     """
     schema = merged_schema(spec)
     target = ensure_table(spark, target_path, schema, [PARTITION_COLUMN])
-    files = raw.withColumn("_file_month", file_month(F.col("filename")))
-    files = files.where(F.col("_file_month").isin(*months))
-    batch = conform_month(files, spec).withColumn("_file_month", file_month(F.col("filename")))
+    batch = conform_month(rows_of_months(raw, months), spec).withColumn("_file_month", file_month(F.col("filename")))
     first = batch.groupBy("unique_row_id").agg(F.min("_file_month").alias("_file_month"))
     earliest = batch.join(first, ["unique_row_id", "_file_month"], "left_semi").drop("_file_month")
     new_rows = merge_new_rows(target, earliest, [PARTITION_COLUMN, "unique_row_id"])

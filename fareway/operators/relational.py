@@ -37,9 +37,12 @@ def _time_lit(df: DataFrame, ts: str, value) -> Column:
     return F.lit(text).cast(df.schema[ts].dataType)
 
 
-def filter_period(df: DataFrame, ts: str, start, end) -> DataFrame:
-    """Half-open time range ``start <= ts < end``; a range comparison, so it is pushed to the scan."""
-    return df.where((F.col(ts) >= _time_lit(df, ts, start)) & (F.col(ts) < _time_lit(df, ts, end)))
+def filter_period(df: DataFrame, ts: str, start=None, end=None) -> DataFrame:
+    """Half-open time range ``start <= ts < end``; a range comparison, so it is pushed to the scan.
+    A bound that is None is left open."""
+    if start is not None:
+        df = df.where(F.col(ts) >= _time_lit(df, ts, start))
+    return df if end is None else df.where(F.col(ts) < _time_lit(df, ts, end))
 
 
 def _as_date(d) -> _dt.date:

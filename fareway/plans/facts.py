@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.functions.columns import calendar_parts, elapsed_seconds
-from fareway.operators.relational import attach_zones, union_tagged
+from fareway.operators.relational import attach_zones, filter_period, union_tagged
 from fareway.plans.sql import compose_sql
 from fareway.plans.staging import (
     STAGE_FHV_SQL,
@@ -83,11 +83,13 @@ def fhv_facts(
 
 # ---------------------------------------------------------------- queries over a table folder
 
-def trip_facts_table(spark: SparkSession, root: str) -> DataFrame:
+def trip_facts_table(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Trip facts picked up from ``start`` on and before ``end``; the scan skips other times. The
+    pickup time is part of the staging key, so the range never changes which repeat survives."""
     use_utc(spark)
     return trip_facts(
-        stage_green(read_table(spark, root, "green_trips")),
-        stage_yellow(read_table(spark, root, "yellow_trips")),
+        stage_green(filter_period(read_table(spark, root, "green_trips"), "lpep_pickup_datetime", start, end)),
+        stage_yellow(filter_period(read_table(spark, root, "yellow_trips"), "tpep_pickup_datetime", start, end)),
         zone_dimension(read_table(spark, root, "zones")),
     )
 
@@ -97,10 +99,11 @@ def publish_trip_facts(spark: SparkSession, root: str, name: str = "fact_trips")
     return materialize(trip_facts_table(spark, root), name, "table", work_path(spark, name))
 
 
-def fhv_trip_facts(spark: SparkSession, root: str) -> DataFrame:
+def fhv_trip_facts(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """For-hire facts picked up from ``start`` on and before ``end``."""
     use_utc(spark)
     return fhv_facts(
-        stage_fhv(read_table(spark, root, "fhv_trips")),
+        stage_fhv(filter_period(read_table(spark, root, "fhv_trips"), "pickup_datetime", start, end)),
         zone_dimension(read_table(spark, root, "zones")),
     )
 

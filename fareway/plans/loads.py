@@ -25,6 +25,7 @@ from fareway.operators.loading import (
     load_month,
     merged_schema,
     month_list,
+    rows_of_months,
     run_month,
 )
 from fareway.session import use_utc, work_path
@@ -67,7 +68,7 @@ def land_raw_month(spark: SparkSession, root: str, zone_root: str, service: str
     use_utc(spark)
     raw = read_table(spark, root, RAW_TABLES[service])
     if months is not None:
-        raw = raw.where(file_month(F.col("filename")).isin(*months))
+        raw = rows_of_months(raw, months)
     ym = file_month(F.col("filename"))
     raw = raw.withColumns({
         "year": F.substring(ym, 1, 4).cast("int"),

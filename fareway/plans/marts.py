@@ -149,7 +149,8 @@ def quarterly_revenue_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_growth_yoy(spark: SparkSession, root: str, years: Sequence[int] = (2019, 2020)) -> DataFrame:
-    return revenue_growth(quarterly_revenue_mart(spark, root), years)
+    facts = trip_facts_table(spark, root, f"{min(years)}-01-01", f"{max(years) + 1}-01-01")
+    return revenue_growth(quarterly_revenue(facts), years)
 
 
 def monthly_fare_percentiles_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -178,16 +179,19 @@ def nth_slowest_route_report(
     n: int = 2,
 ) -> DataFrame:
     origins = zone_names_of(read_table(spark, root, "zones"), origin_ids)
-    return nth_slowest_route(fhv_route_duration_p90(spark, root), year, month, origins, n)
+    following = _dt.date(year + month // 12, month % 12 + 1, 1)
+    facts = fhv_trip_facts(spark, root, _dt.date(year, month, 1), following)
+    return nth_slowest_route(route_duration_p90(facts), year, month, origins, n)
 
 
 def recent_trip_facts(
     spark: SparkSession,
     root: str,
     days_back: int | None = None,
-    as_of=_dt.date(2020, 12, 31),
+    as_of: _dt.date = _dt.date(2020, 12, 31),
 ) -> DataFrame:
-    return recent_facts(trip_facts_table(spark, root), days_back_setting(spark, days_back), as_of)
+    days = days_back_setting(spark, days_back)
+    return recent_facts(trip_facts_table(spark, root, as_of - _dt.timedelta(days=days)), days, as_of)
 
 
 def write_mart(mart: DataFrame, path: str) -> DataFrame:

@@ -3,7 +3,9 @@ broadcast, de-duplication thins repeats before its shuffle, aggregates run a par
 
 import os
 
+from fareway.operators.loading import rows_of_months
 from fareway.plans import analyses, facts, marts, staging
+from fareway.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.oracle import plan_text
 
@@ -37,3 +39,18 @@ def test_dedupe_limits_groups_before_the_shuffle(spark):
 def test_mart_aggregates_partially_before_the_shuffle(spark):
     plan = plan_text(marts.monthly_zone_revenue_mart(spark, _root()))
     assert "HashAggregate" in plan and "partial_sum" in plan
+
+
+def test_time_ranges_of_marts_reach_the_scan(spark):
+    growth = plan_text(marts.revenue_growth_yoy(spark, _root()))
+    for pickup in ("lpep_pickup_datetime", "tpep_pickup_datetime"):
+        assert f"GreaterThanOrEqual({pickup},2019-01-01" in growth and f"LessThan({pickup},2021-01-01" in growth
+    slowest = plan_text(marts.nth_slowest_route_report(spark, _root(), 2019, 12))
+    assert "GreaterThanOrEqual(pickup_datetime,2019-12-01" in slowest and "LessThan(pickup_datetime,2020-01-01" in slowest
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2020-12-01" in plan_text(marts.recent_trip_facts(spark, _root()))
+
+
+def test_months_are_found_by_file_name_in_the_scan(spark):
+    trips = rows_of_months(read_table(spark, _root(), "yellow_trips"), ["2019-10", "2019-11"])
+    filters = next(line for line in plan_text(trips).splitlines() if "PushedFilters" in line)
+    assert "filename" in filters and "2019-10" in filters
