@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareway.operators.loading import (
     PARTITION_COLUMN,
@@ -27,10 +28,11 @@ from fareway.operators.loading import (
     month_list,
     rows_of_months,
     run_month,
+    with_source_file,
 )
 from fareway.session import use_utc, work_path
 from fareway.sources.files import land_raw, read_day_range, write_clustered, write_parquet_files
-from fareway.sources.tables import read_table
+from fareway.sources.tables import read_csv, read_table
 
 RAW_TABLES = {"yellow": "yellow_trips", "green": "green_trips", "fhv": "fhv_trips"}
 
@@ -47,6 +49,16 @@ def load_trip_month(spark: SparkSession, root: str, target_path: str, service: s
     return load_month(spark, raw, SERVICES[service], target_path).select(*_merged_columns(service))
 
 
+def load_csv_month(spark: SparkSession, path: str, target_path: str, schema: StructType, service: str = "yellow") -> DataFrame:
+    """Load a monthly CSV file of ``service``, plain or gzip, into its merged table at ``target_path``.
+
+    ``schema`` declares the file's columns; each row is stamped with the name of its file.
+    """
+    use_utc(spark)
+    raw = with_source_file(read_csv(spark, path, schema))
+    return load_month(spark, raw, SERVICES[service], target_path).select(*_merged_columns(service))
+
+
 def backfill_trip_months(spark: SparkSession, root: str, target_root: str,
                          services: Sequence[str] = ("yellow", "green"),
                          first: str = "2019-01", last: str = "2020-12", run_date=None) -> dict[str, DataFrame]:
@@ -62,6 +74,11 @@ def backfill_trip_months(spark: SparkSession, root: str, target_root: str,
     return out
 
 
+def fhv_backfill_months(spark: SparkSession, root: str, first: str = "2019-01", last: str = "2020-12") -> DataFrame:
+    """The merged for-hire table after a backfill of a month range into a fresh folder."""
+    return backfill_trip_months(spark, root, work_path(spark, "fhv-backfill"), ("fhv",), first, last)["fhv"]
+
+
 def land_raw_month(spark: SparkSession, root: str, zone_root: str, service: str = "yellow",
                    months: Sequence[str] | None = None) -> DataFrame:
     """Land monthly raw files in the raw zone; year and month come from the file name."""

@@ -3,6 +3,7 @@ re-landing replaces only its own partitions, day filters prune partitions, rewri
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fareway.operators.loading import YELLOW, backfill, load_month
@@ -83,3 +84,27 @@ def test_merge_reads_only_the_batch_months_of_the_target(spark):
     new_rows = merge_new_rows(stored, month, [PARTITION_COLUMN, "unique_row_id"])
     assert new_rows.count() == 0
     assert "dynamicpruningexpression(pickup_month" in plan_text(new_rows)
+
+
+@pytest.mark.parametrize("service", ["yellow", "green", "fhv"])
+def test_a_gzip_csv_file_loads_like_the_table(spark, service):
+    raw = read_table(spark, _root(), loads.RAW_TABLES[service])
+    name = raw.agg(F.min("filename")).first()[0]
+    month = raw.where(F.col("filename") == name).drop("filename")
+    folder, target = work_path(spark, "csv"), work_path(spark, "from-csv")
+    month.coalesce(1).write.option("header", True).csv(folder, compression="gzip")
+    loaded = loads.load_csv_month(spark, folder, target, month.schema, service)
+    assert loaded.where("filename not like '%.csv.gz'").isEmpty()
+    expected = loads.load_trip_month(spark, _root(), work_path(spark, "from-table"), service, name)
+    assert rows_of_spark(loaded.drop("filename")) == rows_of_spark(expected.drop("filename")) != []
+    count = loaded.count()
+    assert loads.load_csv_month(spark, folder, target, month.schema, service).count() == count
+
+
+def test_fhv_backfill_equals_monthly_loads(spark):
+    names = [r.filename for r in read_table(spark, _root(), "fhv_trips").select("filename").distinct().orderBy("filename").limit(2).collect()]
+    months = [name.rsplit("_", 1)[1][:7] for name in names]
+    target = work_path(spark, "fhv-months")
+    for name in names:
+        stored = loads.load_trip_month(spark, _root(), target, "fhv", name)
+    assert rows_of_spark(loads.fhv_backfill_months(spark, _root(), months[0], months[-1])) == rows_of_spark(stored) != []
