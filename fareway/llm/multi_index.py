@@ -9,7 +9,6 @@ ties by id can use, so thousands of copies of one vector don't fill its cell.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
 
