@@ -11,7 +11,6 @@ from fareway.operators.quality import (
     check_not_null,
     check_references,
     check_unique,
-    quality_report,
 )
 from fareway.operators.relational import bounded_broadcast, union_tagged
 from fareway.plans.staging import STAGE_GREEN_SQL, STAGE_YELLOW_SQL, stage_green, stage_yellow
