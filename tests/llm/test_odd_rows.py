@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fareway.llm import byte_pairs, host_rules, multi_index, piece_counts, queries, surrogates, url_filter, warc
+from fareway.llm import byte_pairs, host_rules, multi_index, near_duplicates, piece_counts, queries, surrogates, url_filter, warc
 from fareway.llm.components import component_labels
 from fareway.llm.merging import merge_with_heap, merge_with_rank_array
 
@@ -73,6 +74,18 @@ def test_pages_and_vectors_on_odd_rows(spark):
     assert multi_index.nearest_neighbours(vectors.where("false"), F.col("vec_id") == 0).count() == 0
 
 
+def test_many_edited_copies_join_their_original(spark):
+    # Made-up texts: each copy is 0.83 like the original, but only about 0.70 like the other copies.
+    draw, original = random.Random(5), [f"w{i}" for i in range(200)]
+    texts = {1000: " ".join(original)}
+    for copy in set(range(2001)) - {1000}:
+        edited = set(draw.sample(range(200), 18))
+        texts[copy] = " ".join(f"c{copy}x{i}" if i in edited else word for i, word in enumerate(original))
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8)
+    groups = near_duplicates.near_duplicate_groups(documents, shingle_words=1)
+    assert [r["doc_id"] for r in groups.where("component_id != 0").collect()] == []
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("select 900L, 901L"))
     labels = {r["node"]: r["component"] for r in component_labels(links).collect()}
