@@ -99,9 +99,11 @@ def surrogate(secret: str, value: Column, attempt: Column) -> Column:
     named = F.lit(None).cast("string")
     for (gender, script), titles in TITLES.items():
         title = after(rf"^((?:{'|'.join(titles)})\.? )\p{{Lu}}")
-        part = lambda i, script=script: _pick(SYLLABLES[script], _number(secret, value, attempt, F.lit(i), 16))
+        part = lambda i, script=script: _pick(SYLLABLES[script], _number(secret, value, attempt, i, 16))
         given = _pick(GIVEN_NAMES[gender, script], _number(secret, value, attempt, F.lit(0), len(GIVEN_NAMES[gender, script])))
-        family = F.concat(F.initcap(F.concat(part(1), part(2), part(3))), F.lit(FAMILY_ENDINGS[gender, script]))
+        # every attempt has a syllable more, so there are names enough for any number of people
+        syllables = F.transform(F.sequence(F.lit(1), attempt + 3), lambda i: part(i))
+        family = F.concat(F.initcap(F.array_join(syllables, "")), F.lit(FAMILY_ENDINGS[gender, script]))
         two = F.size(F.split(value, " ")) > 2
         named = F.when(title != "", F.concat(title, F.when(two, F.concat(given, F.lit(" "), family)).otherwise(family))).otherwise(named)
     kinds = [(f"^(?:{EMAIL})$", email), (f"^(?:{SECRET})$", credential), (f"^(?:{CARD})$", card), (f"^(?:{ADDRESS})$", address), (f"^(?:{PHONE})$", phone), (f"^(?:{SOCIAL})$", reshaped(secret, value, attempt)), (f"^(?:{ACCOUNT})$", account)]

@@ -52,6 +52,14 @@ def test_names_keep_gender_and_references(spark, odd_documents):
     assert {t for t in out if t and "@" not in t} == {t for t in TEXTS if t and "@" not in t} and out.count(None) == 1
 
 
+def test_more_surnames_than_three_syllables_give(spark):
+    letters = "array('a', 'b', 'c', 'd', 'e', 'f', 'g', 'h', 'i', 'j')"
+    # made-up surnames, one for each number
+    names = spark.range(6000).select(F.expr(f"concat('Mr Q', array_join(transform(split(lpad(id, 4, '0'), ''), d -> {letters}[int(d)]), ''))").alias("value"))
+    mapping = surrogates.assign_surrogates(names, "a key made up for this test").collect()
+    assert len(mapping) == len({r["surrogate"] for r in mapping}) == 6000
+
+
 def test_column_operators_on_odd_rows(spark, odd_documents):
     vocabulary = queries.vocabulary("byte_bpe_50k.json")
     for docs, n in ((odd_documents, len(TEXTS) + 2), (odd_documents.where("false"), 0)):
