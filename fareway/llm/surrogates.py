@@ -21,7 +21,10 @@ EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z
 SECRET = r"(?i:password|passwd|token|secret|api[_-]?key) ?[=:] ?[\"']?[A-Za-z0-9_+/-]{8,}"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 CARD = r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"
-PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+#: Numbers without a country code: an area code and two groups, or a leading 0 and at least six more digits after a separator.
+NATIONAL = (r"(?<![\w/+-])(?<!\d[.,])(?:[2-9]\d{2}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}|0[1-9](?:[ .-]\d{2}){4}"
+            r"|0\d{1,4}[ /-]\d{6,8}|0\d{2,4}[ /-]\d{3,4}[ -]\d{3,4})(?![\w/-]|[.,]\d)")
+PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|" + NATIONAL
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
 #: Forms of address, with the gender and script of the names after them.
@@ -93,7 +96,7 @@ def surrogate(secret: str, value: Column, attempt: Column) -> Column:
     # the last digit isn't doubled in the sum, so it alone can make the number valid
     last = (F.substring(digits, -1, 1).cast("int") + 10 - luhn_rest(digits)) % 10
     card = F.when(luhn_rest(F.regexp_replace(value, r"\D", "")) != 0, value).otherwise(F.concat(F.expr("''"), F.regexp_replace(card, r"\d$", ""), last.cast("string")))
-    country = after(r"^(\+\d{1,3}[ .-]?|)")
+    country = after(r"^(\+\d{1,3}[ .-]?|0|)")
     phone = F.concat(country, reshaped(secret, F.substring(value, F.length(country) + 1, F.length(value)), attempt))
     account = F.concat(F.substring(value, 1, 2), reshaped(secret, F.substring(value, 3, 99), attempt))
     named = F.lit(None).cast("string")

@@ -52,6 +52,17 @@ def test_names_keep_gender_and_references(spark, odd_documents):
     assert {t for t in out if t and "@" not in t} == {t for t in TEXTS if t and "@" not in t} and out.count(None) == 1
 
 
+def test_national_phone_numbers_and_their_look_alikes(spark):
+    # All numbers are made up.
+    phones = ["555-123-4567", "555.123.4567", "555 123 4567", "030 12345678", "030/12345678", "0171-1234567", "020 7946 0958", "01 23 45 67 89", "06-12345678"]
+    others = ["2024-01-15", "15.01.2024", "05/2024", "01-02-2024", "3.14159265", "978-3-16-148410-0", "1.555.123.4567", "555-123-45678", "0.123 456", "12 345 678", "08:15 2024", "a555-123-4567"]
+    documents = spark.createDataFrame([(i, f"Call {number}, or not.") for i, number in enumerate(phones + others)], "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(documents, "a key made up for this test").collect()}
+    shape = lambda text: "".join("9" if c.isdigit() else c for c in text)
+    assert [n for i, n in enumerate(phones) if n in out[i] or shape(out[i]) != shape(f"Call {n}, or not.")] == []
+    assert [n for i, n in enumerate(others, len(phones)) if out[i] != f"Call {n}, or not."] == []
+
+
 def test_more_surnames_than_three_syllables_give(spark):
     letters = "array('a', 'b', 'c', 'd', 'e', 'f', 'g', 'h', 'i', 'j')"
     # made-up surnames, one for each number
