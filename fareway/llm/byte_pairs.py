@@ -36,7 +36,7 @@ class ByteVocabulary:
     def __init__(self, content: bytes) -> None:
         stored = json.loads(content)
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
-        byte_of = _byte_alphabet()
+        byte_of = byte_alphabet()
         tokens = {t: i for t, i in stored["model"]["vocab"].items() if t not in self.special}
         self.ids = {bytes(map(byte_of.__getitem__, token)): i for token, i in tokens.items()}
         merges = [m if isinstance(m, list) else m.split(" ") for m in stored["model"]["merges"]]
@@ -44,7 +44,7 @@ class ByteVocabulary:
         self.token_bytes = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for.
 
     Visible Latin-1 characters stand for themselves; the other bytes, in order, for U+0100 onward.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.llm import (
+    best_fit,
     byte_pairs,
     curve_packing,
     host_rules,
@@ -15,6 +16,7 @@ from fareway.llm import (
     near_duplicates,
     pairwise_quality,
     piece_counts,
+    resampling,
     surrogates,
     url_filter,
     warc,
@@ -95,6 +97,19 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def best_fit_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in as few sequences of 4096 tokens as possible."""
+    pieces = best_fit.cut_documents(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), length=TOKEN_LIMIT)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return best_fit.pack_best_fit(digests, TOKEN_LIMIT)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn by how much their words resemble the benchmark's."""
+    drawn = resampling.draw_similar(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def host_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document, with its source as the host."""
     judged = host_rules.judge_documents(table(spark, folder, "documents"))
