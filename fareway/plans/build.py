@@ -3,7 +3,7 @@
 Staging models are views (inlined into their readers' plans); the zone dimension, both fact
 tables and the marts are stored as Parquet tables under one folder. The facts are stored before
 the marts read them, so four marts share one computation of staging and joins instead of each
-recomputing it. The data tests run last; an 'error' result fails the run when asked to.
+recomputing it. The data tests run last; an 'error' result fails the run.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from fareway.session import use_utc, work_path
 from fareway.sources.tables import materialize, read_table
 
 
-def build_trip_models(spark: SparkSession, root: str, out_root: str, fail_on_error: bool = False) -> DataFrame:
+def build_trip_models(spark: SparkSession, root: str, out_root: str, fail_on_error: bool = True) -> DataFrame:
     """Build every model of the trip warehouse under ``out_root`` and test the staged trips.
 
     Returns one row per node in build order: ``node``, ``kind`` ('view', 'table' or 'test'),

@@ -2,38 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.operators.quality import (
     Check,
-    check_accepted,
     check_not_null,
     check_references,
-    check_unique,
+    quality_report,
+    raise_on_error,
 )
 from fareway.operators.relational import bounded_broadcast, union_tagged
-from fareway.plans.staging import STAGE_GREEN_SQL, STAGE_YELLOW_SQL, stage_green, stage_yellow
+from fareway.plans.staging import STAGE_FHV_SQL, STAGE_GREEN_SQL, STAGE_YELLOW_SQL, stage_fhv, stage_green, stage_yellow
 from fareway.plans.sql import compose_sql
-from fareway.session import use_utc
+from fareway.session import use_utc, work_path
 from fareway.sources.tables import read_table
 
 # Payment type codes the staged models accept.
 ACCEPTED_PAYMENT_TYPES = (1, 2, 3, 4, 5, 6)
 
 
-def staging_checks(model: str, staged: DataFrame, zones: DataFrame, dropoff_severity: str = "warn") -> list[Check]:
-    """The five data tests of one staged trip model."""
-    return [
-        Check(model, "unique", "tripid", check_unique(staged, "tripid")),
-        Check(model, "not_null", "tripid", check_not_null(staged, "tripid")),
-        Check(model, "relationships", "pickup_locationid",
-              check_references(staged, "pickup_locationid", zones, "locationid")),
-        Check(model, "relationships", "dropoff_locationid",
-              check_references(staged, "dropoff_locationid", zones, "locationid"), dropoff_severity),
-        Check(model, "accepted_values", "payment_type",
-              check_accepted(staged, "payment_type", ACCEPTED_PAYMENT_TYPES)),
-    ]
+def fhv_checks(raw: DataFrame, staged: DataFrame, zones: DataFrame, severities: Mapping[str, str] | None = None) -> list[Check]:
+    """The data tests of the for-hire model: every trip has a base, and locations are known zones.
+
+    ``severities`` gives a test's severity by 'model.column'; the others only warn.
+    """
+    base, severity = "dispatching_base_num", severities or {}
+    checks = [("fhv_trips", "not_null", base, check_not_null(raw, base)), ("stage_fhv_trips", "not_null", base, check_not_null(staged, base))]
+    checks += [("stage_fhv_trips", "relationships", c, check_references(staged, c, zones, "locationid")) for c in ("pickup_locationid", "dropoff_locationid")]
+    return [Check(*check, severity.get(f"{check[0]}.{check[2]}", "warn")) for check in checks]
 
 
 def staging_test_results(model: str, staged: DataFrame, zones: DataFrame, dropoff_severity: str = "warn") -> DataFrame:
@@ -92,18 +91,38 @@ def staging_test_results(model: str, staged: DataFrame, zones: DataFrame, dropof
     )
 
 
-def staging_quality_report(spark: SparkSession, root: str) -> DataFrame:
+def _checked(report: DataFrame) -> DataFrame:
+    """The report, computed once and stored; raises if a test failed that is an error."""
+    path = work_path(report.sparkSession, "quality-report")
+    report.write.parquet(path)
+    return raise_on_error(report.sparkSession.read.parquet(path))
+
+
+def staging_quality_report(spark: SparkSession, root: str, fail_on_error: bool = True) -> DataFrame:
     """Failure count and status per data test of the staged green and yellow trips.
 
-    The green dropoff relationship test is an error; every other test only warns.
+    The green dropoff relationship test is an error, which raises ``QualityError`` unless
+    ``fail_on_error`` is off; every other test only warns.
     """
     use_utc(spark)
     zones = read_table(spark, root, "zones")
     green = stage_green(read_table(spark, root, "green_trips"))
     yellow = stage_yellow(read_table(spark, root, "yellow_trips"))
-    return staging_test_results("stage_green_trips", green, zones, dropoff_severity="error").unionByName(
+    report = staging_test_results("stage_green_trips", green, zones, dropoff_severity="error").unionByName(
         staging_test_results("stage_yellow_trips", yellow, zones)
     )
+    return _checked(report) if fail_on_error else report
+
+
+def fhv_quality_report(spark: SparkSession, root: str, severities: Mapping[str, str] | None = None) -> DataFrame:
+    """Failure count and status per data test of the for-hire model, run on its staged trips.
+
+    Raises ``QualityError`` if a test fails that ``severities`` makes an error (see ``fhv_checks``).
+    """
+    use_utc(spark)
+    raw = read_table(spark, root, "fhv_trips")
+    report = quality_report(fhv_checks(raw, stage_fhv(raw), read_table(spark, root, "zones"), severities))
+    return _checked(report) if severities else report
 
 
 def duplicate_trip_keys(yellow: DataFrame) -> DataFrame:
@@ -248,3 +267,20 @@ SELECT service_type, column_name, locationid, count(*) AS row_count FROM (
 ) WHERE locationid IS NOT NULL AND locationid NOT IN (SELECT locationid FROM zones)
 GROUP BY service_type, column_name, locationid
 """
+
+FHV_QUALITY_REPORT_SQL = f"""
+WITH staged AS ({STAGE_FHV_SQL}),
+results AS (
+  SELECT 'fhv_trips' AS model, 'not_null' AS test_name, 'dispatching_base_num' AS column_name,
+    count(*) FILTER (dispatching_base_num IS NULL) AS failures FROM fhv_trips
+  UNION ALL
+  SELECT 'stage_fhv_trips', 'not_null', 'dispatching_base_num', count(*) FILTER (dispatching_base_num IS NULL) FROM staged
+  UNION ALL
+  SELECT 'stage_fhv_trips', 'relationships', 'pickup_locationid', count(*) FROM staged
+  WHERE pickup_locationid IS NOT NULL AND pickup_locationid NOT IN (SELECT locationid FROM zones)
+  UNION ALL
+  SELECT 'stage_fhv_trips', 'relationships', 'dropoff_locationid', count(*) FROM staged
+  WHERE dropoff_locationid IS NOT NULL AND dropoff_locationid NOT IN (SELECT locationid FROM zones)
+)
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'warn' END AS status FROM results
+"""

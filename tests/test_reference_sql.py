@@ -9,7 +9,7 @@ import os
 import pytest
 
 from fareway.plans import analyses, api, facts, loads, logs, marts, messaging, quality_checks, staging
-from fareway.streaming import jobs
+from fareway.streaming import event_times, jobs
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -44,6 +44,9 @@ CASES = {
     "rows_per_file": (analyses.rows_per_file_report, analyses.ROWS_PER_FILE_SQL),
     "rows_per_year": (analyses.rows_per_service_year_report, analyses.ROWS_PER_SERVICE_YEAR_SQL),
     "staging_quality": (quality_checks.staging_quality_report, quality_checks.STAGING_QUALITY_REPORT_SQL),
+    "fhv_quality": (quality_checks.fhv_quality_report, quality_checks.FHV_QUALITY_REPORT_SQL),
+    "session_gaps": (event_times.green_trip_session_gaps, event_times.GREEN_TRIP_SESSION_GAPS_SQL),
+    "event_lateness": (event_times.event_lateness_report, event_times.EVENT_LATENESS_REPORT_SQL),
     "duplicate_keys": (quality_checks.duplicate_trip_keys_report, quality_checks.DUPLICATE_TRIP_KEYS_SQL),
     "invalid_payments": (quality_checks.invalid_payment_codes_report, quality_checks.INVALID_PAYMENT_CODES_SQL),
     "orphan_zones": (quality_checks.orphan_zone_references_report, quality_checks.ORPHAN_ZONE_REFERENCES_SQL),
