@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 #: Rows of one cell that are ranked together; a larger cell is cut into parts of about this size.
 CELL_PART = 4096
 MAX_PARTS = 1 << 24
+#: Distinct query vectors that are compared with a part together.
+QUERY_BLOCK = 8192
+#: Cosines from matrix products that lie this close may be equal when computed exactly.
+ROUNDING = 1e-9
 
 
 def parts_of(sizes):
@@ -150,18 +154,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, *, neighbours: int
             for start in range(0, len(asked), 256):
                 queries = asked["vector"].iloc[start : start + 256]
                 nearness = unit_rows(queries) @ units.T
-                best = np.argpartition(-nearness, min(neighbours + 4, len(ids) - 1), axis=1)[:, : neighbours + 4]
-                for query, near in zip(queries, best):
+                last = max(len(ids) - neighbours - 1, 0)
+                enough = np.partition(nearness, last, axis=1)[:, last] - ROUNDING
+                for query, row, least in zip(queries, nearness, enough):
+                    near = np.flatnonzero(row >= least)  # all that may tie with the last place
                     exact = np.asarray(query, dtype=np.float64)
                     scores = (originals[near] * exact).sum(1) / (lengths[near] * np.linalg.norm(exact))
                     found += [(query, float(scores[i]), int(ids[near[i]])) for i in np.lexsort((ids[near], -scores))[: neighbours + 1]]
         return pd.DataFrame(found, columns=["vector", "score", "id"])
 
-    held = entries.select(bucket_of("cell", F.col("ids")[0]).alias("bucket"), "vector", F.col("ids")[0].alias("id"))
     queries = rows.where("asks").select("id", "vector").distinct()
+    blocks = queries.select("vector").distinct().count() // QUERY_BLOCK + 1
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    held = entries.select(bucket_of("cell", F.col("ids")[0]).alias("bucket"), "vector", F.col("ids")[0].alias("id")).select("*", every_block)
     asked = queries.select("vector").distinct().select("vector", F.explode(buckets_to_visit("vector")).alias("bucket"))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int"))
     kind = rows.schema["vector"].dataType.simpleString()
-    ranked = held.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInPandas(rank_bucket, f"vector {kind}, score double, id long")
+    ranked = held.groupBy("bucket", "block").cogroup(asked.groupBy("bucket", "block")).applyInPandas(rank_bucket, f"vector {kind}, score double, id long")
     by_score = Window.partitionBy("vector").orderBy(F.desc("score"), "id")
     nearest = ranked.withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= neighbours + 1)
     # back from distinct vectors to their ids; a query's own id leaves, so one more than asked for is kept
