@@ -188,8 +188,10 @@ def recent_trip_facts(
     spark: SparkSession,
     root: str,
     days_back: int | None = None,
-    as_of: _dt.date = _dt.date(2020, 12, 31),
+    as_of: _dt.date | None = None,
 ) -> DataFrame:
+    """Trip facts picked up in the days before ``as_of`` (today if not given) or later."""
+    as_of = as_of or _dt.date.today()
     days = days_back_setting(spark, days_back)
     return recent_facts(trip_facts_table(spark, root, as_of - _dt.timedelta(days=days)), days, as_of)
 

@@ -147,7 +147,7 @@ def green_trips_job(spark: SparkSession, source: str, ws: Workspace, trigger: st
     return with_trigger(writer, trigger).start()
 
 
-def green_trips_stream(spark: SparkSession, ws: Workspace, lateness: str = "5 seconds") -> DataFrame:
+def green_trips_stream(spark: SparkSession, ws: Workspace, lateness: str = "15 seconds") -> DataFrame:
     """The typed green trips table as a stream with a ``lateness`` watermark on pickup time."""
     trips = spark.readStream.schema(_green_output_schema()).parquet(ws.table("green_trips"))
     return trips.withWatermark("pickup_timestamp", lateness)

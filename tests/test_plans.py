@@ -1,6 +1,7 @@
 """Physical plans: filters and column choices reach the Parquet scan, the zone lookups are
 broadcast, de-duplication thins repeats before its shuffle, aggregates run a partial phase."""
 
+import datetime as dt
 import os
 
 from fareway.operators.loading import rows_of_months
@@ -47,7 +48,7 @@ def test_time_ranges_of_marts_reach_the_scan(spark):
         assert f"GreaterThanOrEqual({pickup},2019-01-01" in growth and f"LessThan({pickup},2021-01-01" in growth
     slowest = plan_text(marts.nth_slowest_route_report(spark, _root(), 2019, 12))
     assert "GreaterThanOrEqual(pickup_datetime,2019-12-01" in slowest and "LessThan(pickup_datetime,2020-01-01" in slowest
-    assert "GreaterThanOrEqual(tpep_pickup_datetime,2020-12-01" in plan_text(marts.recent_trip_facts(spark, _root()))
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2020-12-01" in plan_text(marts.recent_trip_facts(spark, _root(), as_of=dt.date(2020, 12, 31)))
 
 
 def test_months_are_found_by_file_name_in_the_scan(spark):

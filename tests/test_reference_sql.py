@@ -4,7 +4,9 @@ Runs on the small sample folder and on the odd folder, whose tables hold NULLs,
 and repeated keys.
 """
 
+import datetime as dt
 import os
+from functools import partial
 
 import pytest
 
@@ -27,7 +29,7 @@ CASES = {
     "fare_percentiles": (marts.monthly_fare_percentiles_mart, marts.MONTHLY_FARE_PERCENTILES_SQL),
     "route_p90": (marts.fhv_route_duration_p90, marts.FHV_ROUTE_DURATION_P90_SQL),
     "nth_slowest_route": (marts.nth_slowest_route_report, marts.NTH_SLOWEST_ROUTE_SQL),
-    "recent_facts": (marts.recent_trip_facts, marts.RECENT_TRIP_FACTS_SQL),
+    "recent_facts": (partial(marts.recent_trip_facts, as_of=dt.date(2020, 12, 31)), marts.RECENT_TRIP_FACTS_SQL),
     "distance_histogram": (analyses.distance_histogram_report, analyses.DISTANCE_HISTOGRAM_SQL),
     "longest_distance_day": (analyses.longest_distance_day_report, analyses.LONGEST_DISTANCE_DAY_SQL),
     "high_revenue_zones": (analyses.high_revenue_zones_report, analyses.HIGH_REVENUE_ZONES_SQL),
