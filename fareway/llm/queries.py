@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +38,13 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
 def surrogate_key() -> str:
-    """The secret behind the surrogates of personal data, from the environment variable SURROGATE_KEY."""
-    return os.environ.get("SURROGATE_KEY", "unset")
+    """The secret behind the surrogates of personal data, from the environment variable SURROGATE_KEY.
+
+    Without it, one is drawn that lasts as long as the process, so later runs give other surrogates.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
