@@ -17,11 +17,9 @@ passed it; the sessions still open are read from the job's state, so a later run
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from fareway.operators.messages import ENVELOPE_COLUMNS
@@ -49,7 +47,6 @@ from fareway.streaming.transforms import (
     drop_redeliveries,
     route_events,
     time_label,
-    with_arrival,
 )
 
 COUNTER_EVENTS = ddl_schema(
@@ -69,6 +66,8 @@ SLIDING_COUNTS = ddl_schema("window_start timestamp, window_end timestamp, vendo
 RUNNING_COUNTS = ddl_schema("vendor_id int, count bigint")
 TRIGGERED_TOTALS = ddl_schema("vendor_id int, emit_seq bigint, rides bigint, total_amount double")
 VENDOR_TOTALS = ddl_schema("vendor_id int, rides bigint, total_amount double")
+RECENT_DOCUMENTS = ddl_schema("doc_id string, timestamp timestamp")
+REACHED_TIMES = ddl_schema("topic string, partition int, timestamp timestamp")
 GAP_SESSIONS = ddl_schema(
     "test_data int, session_start timestamp, session_end timestamp, events bigint"
 )
@@ -95,42 +94,40 @@ class Workspace:
 # ---------------------------------------------------------------- stage 1: clean streams
 
 def counter_events_job(spark: SparkSession, source: str, ws: Workspace, trigger: str | None = "available",
-                       max_files: int | None = None, delay: str = "1 hour") -> StreamingQuery:
+                       max_files: int | None = None) -> StreamingQuery:
     """Counter messages to (test_data, event_timestamp) rows, appended to ``counter_events``."""
     env = read_topic_files(spark, source, max_files_per_trigger=max_files)
-    events = decode_counter_events(drop_redeliveries(env, delay))
+    events = decode_counter_events(drop_redeliveries(env))
     return sink_table(events, ws.table("counter_events"), ws.checkpoint("counter_events"), trigger)
 
 
 def ride_events_job(spark: SparkSession, source: str, ws: Workspace, trigger: str | None = "available",
-                    max_files: int | None = None, delay: str = "1 hour") -> StreamingQuery:
+                    max_files: int | None = None) -> StreamingQuery:
     """Comma-delimited ride messages to typed rides, appended to ``ride_events``."""
     env = read_topic_files(spark, source, max_files_per_trigger=max_files)
-    rides = decode_ride_events(drop_redeliveries(env, delay))
+    rides = decode_ride_events(drop_redeliveries(env))
     return sink_table(rides, ws.table("ride_events"), ws.checkpoint("ride_events"), trigger)
 
 
 def route_events_job(spark: SparkSession, source: str, ws: Workspace, trigger: str | None = "available",
-                     max_files: int | None = None, delay: str = "1 hour") -> StreamingQuery:
+                     max_files: int | None = None) -> StreamingQuery:
     """Trip messages to (PU_DO, dropoff_time) route events, appended to ``route_events``."""
     env = read_topic_files(spark, source, max_files_per_trigger=max_files)
-    events = route_events(drop_redeliveries(env, delay))
+    events = route_events(drop_redeliveries(env))
     return sink_table(events, ws.table("route_events"), ws.checkpoint("route_events"), trigger)
 
 
 def green_trips_job(spark: SparkSession, source: str, ws: Workspace, trigger: str | None = "available",
-                    max_files: int | None = None, delay: str = "1 hour") -> StreamingQuery:
+                    max_files: int | None = None, lateness: str = "15 seconds") -> StreamingQuery:
     """Green trip messages to the typed ``green_trips`` table with a pickup event time; messages
     that do not decode go to ``green_trips_quarantine`` with their offsets.
 
     Both outputs of micro-batch n are written under ``batch_id=n`` folders with overwrite, so a
-    replayed batch rewrites its own files. Appending rows drops none, late or not; the pickup-time
-    watermark is declared where the table is read as a stream (``green_trips_stream``), because a
-    stream may define its event time only once and this one already watermarks the arrival time to
-    bound its de-duplication state.
+    replayed batch rewrites its own files. The stream's event time is the pickup, with a watermark that
+    trails it by ``lateness``; appending rows drops none, late or not.
     """
     env = read_topic_files(spark, source, max_files_per_trigger=max_files)
-    decoded = decode_green_trips(drop_redeliveries(env, delay))
+    decoded = decode_green_trips(drop_redeliveries(env))
     trips_path, quarantine_path = ws.table("green_trips"), ws.table("green_trips_quarantine")
     trip_cols = [f.name for f in _green_output_schema().fields]
 
@@ -142,17 +139,11 @@ def green_trips_job(spark: SparkSession, source: str, ws: Workspace, trigger: st
             "overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         batch.unpersist()
 
-    stream = decoded.withColumn("pickup_timestamp", F.col("lpep_pickup_datetime"))
+    stream = decoded.withColumn("pickup_timestamp", F.col("lpep_pickup_datetime")).withWatermark("pickup_timestamp", lateness)
     writer = stream.writeStream.option("checkpointLocation", ws.checkpoint("green_trips")).foreachBatch(write)
     return with_trigger(writer, trigger).start()
 
 
-def green_trips_stream(spark: SparkSession, ws: Workspace, lateness: str = "15 seconds") -> DataFrame:
-    """The typed green trips table as a stream with a ``lateness`` watermark on pickup time."""
-    trips = spark.readStream.schema(_green_output_schema()).parquet(ws.table("green_trips"))
-    return trips.withWatermark("pickup_timestamp", lateness)
-
-
 def _green_output_schema() -> StructType:
     return StructType(list(GREEN_STREAM_SCHEMA.fields) + list(ddl_schema("pickup_timestamp timestamp").fields))
 
@@ -334,80 +325,65 @@ def triggered_totals_job(spark: SparkSession, ws: Workspace, every: int = 100,
     return with_trigger(rides.writeStream.option("checkpointLocation", ws.checkpoint("triggered_totals")).foreachBatch(write), trigger).start()
 
 
-def first_copies(env: DataFrame, doc_id: Column, delay: str = "1 hour") -> DataFrame:
-    """Keep the first delivery of each document id, the earliest by (timestamp, partition,
-    offset) of its micro-batch; later copies are dropped while the id is remembered, which is for
-    ``delay`` after its first copy was read. Deliveries without an id are all kept (a re-read copy of one is
-    still dropped). State per id expires with the watermark, so it stays bounded."""
-    delay_ms = int(pd.Timedelta(delay).total_seconds() * 1000)
-    columns = list(ENVELOPE_COLUMNS)
-    no_id = doc_id.isNull()
-    keyed = env.withColumns(
-        {
-            "_id": doc_id,
-            "_topic": F.when(no_id, F.col("topic")),
-            "_partition": F.when(no_id, F.col("partition")),
-            "_offset": F.when(no_id, F.col("offset")),
-        }
-    )
-
-    def keep_first(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        # Keep only the earliest row seen so far, one Arrow batch at a time, so a document
-        # delivered many times never gathers all its copies in memory.
-        earliest = None
-        for frame in batches:
-            if len(frame) == 0:
-                continue
-            frame = frame.sort_values(["timestamp", "partition", "offset"], kind="mergesort").iloc[[0]]
-            if earliest is None or tuple(frame[["timestamp", "partition", "offset"]].iloc[0]) < tuple(
-                    earliest[["timestamp", "partition", "offset"]].iloc[0]):
-                earliest = frame
-        if earliest is None:
-            return
-        watermark = state.getCurrentWatermarkMs()
-        if state.exists and state.get[0] + delay_ms > watermark:
-            first_ms = state.get[0]
-        else:
-            first_ms = int(earliest["_arrived"].iloc[0].value // 1_000_000)
-            state.update((first_ms,))
-            yield earliest[columns]
-        state.setTimeoutTimestamp(max(first_ms + delay_ms, watermark + 1))
-
-    return (
-        with_arrival(keyed, delay)
-        .groupBy("_id", "_topic", "_partition", "_offset")
-        .applyInPandasWithState(keep_first, ENVELOPE_SCHEMA, "first_ms long", "append",
-                                GroupStateTimeout.EventTimeTimeout)
-    )
+def first_copies(env: DataFrame, known: DataFrame) -> DataFrame:
+    """The earliest row by (timestamp, partition, offset) of each document id that ``known`` (column
+    ``doc_id``) lacks, and every row without an id."""
+    rows = env.withColumn("doc_id", document_id())
+    row, order = F.struct(*ENVELOPE_COLUMNS), F.struct("timestamp", "partition", "offset")
+    first = rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min_by(row, order).alias("row"))
+    fresh = first.join(known.select("doc_id"), "doc_id", "left_anti").select("doc_id", "row.*")
+    return fresh.unionByName(rows.where(F.col("doc_id").isNull()).select("doc_id", *ENVELOPE_COLUMNS))
 
 
 def dedupe_documents_job(spark: SparkSession, source: str, ws: Workspace, delay: str = "1 hour",
                          trigger: str | None = "available", max_files: int | None = None) -> StreamingQuery:
-    """Change documents with redeliveries of the same meta.id removed."""
-    env = read_topic_files(spark, source, max_files_per_trigger=max_files)
-    kept = first_copies(env, document_id(), delay)
-    return sink_table(kept, ws.table("unique_documents"), ws.checkpoint("unique_documents"), trigger)
+    """Change documents with redeliveries of the same meta.id removed, in ``unique_documents``.
+
+    An id is remembered until every topic partition has passed its first copy by ``delay`` of broker time, so a
+    partition that lags behind still loses its copies. Each micro-batch stores the ids and the newest
+    time per partition for the next one, beside those it started from; a replayed one writes the same again.
+    """
+    env = drop_redeliveries(read_topic_files(spark, source, max_files_per_trigger=max_files))
+    recent, reached, out = (ws.table(name) for name in ("recent_documents", "reached_times", "unique_documents"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        now, before = batch_id % 2, (batch_id - 1) % 2
+        known = session.read.parquet(f"{recent}/{before}") if batch_id else session.createDataFrame([], RECENT_DOCUMENTS)
+        times = session.read.parquet(f"{reached}/{before}") if batch_id else session.createDataFrame([], REACHED_TIMES)
+        batch.persist()
+        kept = f"{out}/batch_id={batch_id}"
+        first_copies(batch, known).write.mode("overwrite").parquet(kept)
+        newest = times.unionByName(batch.select(*REACHED_TIMES.fieldNames())).groupBy("topic", "partition")
+        newest.agg(F.max("timestamp").alias("timestamp")).write.mode("overwrite").parquet(f"{reached}/{now}")
+        batch.unpersist()
+        passed = session.read.parquet(f"{reached}/{now}").agg(F.unix_micros(F.min("timestamp"))).first()[0]
+        added = session.read.parquet(kept).where(F.col("doc_id").isNotNull()).select(*RECENT_DOCUMENTS.fieldNames())
+        remembered = known.unionByName(added)
+        if passed is not None:
+            remembered = remembered.where(F.col("timestamp") + F.expr(f"INTERVAL {delay}") >= F.timestamp_micros(F.lit(passed)))
+        remembered.write.mode("overwrite").parquet(f"{recent}/{now}")
+
+    writer = env.writeStream.option("checkpointLocation", ws.checkpoint("unique_documents")).foreachBatch(write)
+    return with_trigger(writer, trigger).start()
 
 
 def land_documents_job(spark: SparkSession, source: str, ws: Workspace, trigger: str | None = "available",
-                       max_files: int | None = None, delay: str = "1 hour") -> StreamingQuery:
+                       max_files: int | None = None) -> StreamingQuery:
     """Valid change documents with a meta.id, stored one per (arrival day, id); the latest copy
     by (timestamp, partition, offset) replaces earlier ones."""
     env = read_topic_files(spark, source, max_files_per_trigger=max_files)
-    rows = document_rows(drop_redeliveries(env, delay))
+    rows = document_rows(drop_redeliveries(env))
     return sink_keyed_table(rows, ws.table("documents"), ws.checkpoint("documents"), ["arrival_date", "doc_id"], "arrival_date",
                             order=["timestamp", "partition", "offset"], mode="append", trigger=trigger)
 
 
 def json_batches_job(spark: SparkSession, source: str, ws: Workspace, trigger: str | None = "available",
-                     max_files: int | None = None, delay: str = "1 hour") -> StreamingQuery:
+                     max_files: int | None = None) -> StreamingQuery:
     """Valid change documents as JSON-array files per micro-batch and arrival day; invalid
     messages go to ``rejected_documents``."""
     env = read_topic_files(spark, source, max_files_per_trigger=max_files)
-    return sink_json_batches(drop_redeliveries(env, delay), ws.table("json_batches"), ws.checkpoint("json_batches"),
+    return sink_json_batches(drop_redeliveries(env), ws.table("json_batches"), ws.checkpoint("json_batches"),
                              trigger, rejected=ws.table("rejected_documents"))
 
 

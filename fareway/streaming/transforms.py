@@ -3,8 +3,12 @@ how the tests compare a stream's final result with the same transform run as a b
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fareway.functions.columns import TIME_TEXT, parse_timestamp
 from fareway.operators.messages import (
@@ -30,19 +34,34 @@ GREEN_STREAM_SCHEMA = ddl_schema(
 LINEAGE = ("topic", "partition", "offset", "timestamp")
 
 
-def with_arrival(env: DataFrame, delay: str) -> DataFrame:
-    """Add ``_arrived``, the time of the micro-batch that read a row, with a ``delay`` watermark.
+OFFSETS_PER_BLOCK = 1 << 16
 
-    State that expires by arrival stays bounded, and no row is ever late: a partition that lags
-    hours behind another in broker time loses nothing. A replayed micro-batch keeps its time.
-    """
-    return env.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", delay)
 
+def drop_redeliveries(env: DataFrame) -> DataFrame:
+    """Drop re-read copies (same topic, partition and offset), however late they are read.
 
-def drop_redeliveries(env: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop whole re-read copies (same topic, partition and offset) that are read within ``delay``
-    of the first one. A first delivery always stays, however old its broker time is."""
-    return with_arrival(env, delay).dropDuplicatesWithinWatermark(list(ENVELOPE_ID)).drop("_arrived")
+    A stream remembers the offsets that it has seen as one compressed bit map per block of 65,536 offsets.
+    Offsets mostly follow each other, so a block takes a few dozen bytes, and a busy partition spreads over
+    as many tasks as it has new blocks. Partitions may lag behind each other and skip offsets.
+    """
+    if not env.isStreaming:
+        return env.dropDuplicates(list(ENVELOPE_ID))
+    columns = env.columns
+
+    def first_deliveries(key, frames, state):
+        seen = np.zeros(OFFSETS_PER_BLOCK, dtype=bool)
+        if state.exists:
+            seen = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), dtype=np.uint8)).astype(bool)
+        for frame in frames:
+            place = frame["offset"].to_numpy() % OFFSETS_PER_BLOCK
+            fresh = ~seen[place] & ~frame["offset"].duplicated().to_numpy()
+            seen[place] = True
+            yield frame.loc[fresh, columns]
+        state.update((zlib.compress(np.packbits(seen).tobytes()),))
+
+    blocks = env.withColumn("_block", F.floor(F.col("offset") / OFFSETS_PER_BLOCK))
+    return blocks.groupBy("topic", "partition", "_block").applyInPandasWithState(
+        first_deliveries, env.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
 
 
 def integral(text: Column, dtype: str = "int") -> Column:

@@ -250,6 +250,36 @@ def test_partitions_that_lag_behind_lose_no_message(spark):
     assert spark.read.parquet(ws.table("green_trips")).count() + spark.read.parquet(ws.table("green_trips_quarantine")).count() == 24
 
 
+def test_a_copy_read_at_any_later_time_adds_nothing(spark):
+    # Made-up counter messages with skipped offsets, in several blocks; each run reads earlier ones again.
+    source, ws = work_path(spark, "late-copies"), jobs.Workspace(work_path(spark, "late-copies-out"))
+    offsets = [0, 2, 3, 65535, 65536, 70001, 500000]
+    rows = [(None, b'{"test_data": 1, "event_timestamp": 1714521600000}', "t", p, o, dt.datetime(2024, 5, 1), 0) for p in (0, 1) for o in offsets]
+    for last in (5, 9, 14):
+        read = rows[:last] + rows[:3] + [rows[0]]
+        spark.createDataFrame(read, ENV).coalesce(1).write.mode("append").parquet(source)
+        jobs._await(jobs.counter_events_job(spark, source, ws))
+        stored = spark.read.parquet(ws.table("counter_events")).select("partition", "offset").collect()
+        assert sorted(map(tuple, stored)) == [(r[3], r[4]) for r in rows[:last]]
+    state = spark.read.format("statestore").load(ws.checkpoint("counter_events"))
+    assert state.count() == 6  # one row per partition and block of offsets
+
+
+def test_document_ids_are_forgotten_by_broker_time(spark):
+    # Made-up change documents: partition 1 lags behind, and its copy of "a" still counts as a repeat.
+    source, ws = work_path(spark, "recent-ids"), jobs.Workspace(work_path(spark, "recent-ids-out"))
+    hour = lambda h: dt.datetime(2024, 5, 1) + dt.timedelta(hours=h)
+    runs = [[("a", 0, 0, 1.0), ("x", 1, 0, 0.0)], [("b", 0, 1, 9.0)], [("a", 1, 1, 1.5)], [("c", 1, 2, 9.0)], [("b", 1, 3, 9.5), ("a", 1, 4, 9.6)]]
+    for run in runs:
+        rows = [(None, f'{{"meta": {{"id": "{i}"}}}}'.encode(), "s", p, o, hour(h), 0) for i, p, o, h in run]
+        spark.createDataFrame(rows, ENV).coalesce(1).write.mode("append").parquet(source)
+        jobs._await(jobs.dedupe_documents_job(spark, source, ws))
+    kept = spark.read.parquet(ws.table("unique_documents")).collect()
+    assert sorted((r.doc_id, r.partition, r.offset) for r in kept) == [("a", 0, 0), ("a", 1, 4), ("b", 0, 1), ("c", 1, 2), ("x", 1, 0)]
+    remembered = spark.read.parquet(f"{ws.table('recent_documents')}/{(len(runs) - 1) % 2}")
+    assert sorted(r.doc_id for r in remembered.collect()) == ["a", "b", "c"]
+
+
 def test_first_copies_of_lagging_partitions_all_stay(spark):
     # Made-up change documents with ids of their own, from partitions that lag behind each other.
     source = work_path(spark, "lagging-documents")
