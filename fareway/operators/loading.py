@@ -1,13 +1,11 @@
-"""Incremental loading: conform a monthly trip file, fingerprint its rows and insert the unseen
-ones into a merged table partitioned by pickup month.
-
-The merge is an anti-join on (pickup_month, unique_row_id). The fingerprint hashes the pickup
-time, so a matching row can only sit in the batch's own pickup months: the target is first
-semi-joined to those months, which dynamic partition pruning turns into a partition filter, so
-only those months of the target are read instead of all of it.
-Month partitions keep file counts low for tables spanning years, while a monthly file still maps
-to essentially one partition. Rows are only ever appended; nothing is updated, and rows repeated
-inside one file are all kept.
+"""Incremental loading: conform monthly trip files, fingerprint their rows and insert the unseen
+ones into a merged table partitioned by pickup day.
+
+The merge is an anti-join on (pickup_day, unique_row_id). The fingerprint hashes the pickup
+time, so a matching row can only sit in the batch's own pickup days: the target is first
+semi-joined to those days, which dynamic partition pruning turns into a partition filter, so
+only those days of the target are read instead of all of it. Rows are only ever appended; nothing is
+updated, and rows repeated inside one file are all kept.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -83,14 +81,43 @@ FHV = ServiceSpec(
 
 SERVICES = {s.name: s for s in (YELLOW, GREEN, FHV)}
 
-PARTITION_COLUMN = "pickup_month"
+PARTITION_COLUMN = "pickup_day"
+
+COMMENTS = {
+    "unique_row_id": "MD5 of vendor or base, both times and both locations; rows with a known one aren't loaded again",
+    "filename": "Monthly file that the row came in",
+    "vendorid": "Provider of the trip record",
+    "dispatching_base_num": "Licence number of the base that dispatched the trip",
+    "pickup_datetime": "Start of the trip, local wall-clock time",
+    "dropoff_datetime": "End of the trip, local wall-clock time",
+    "passenger_count": "Passengers, as entered by the person driving",
+    "trip_distance": "Metered distance in miles",
+    "ratecodeid": "Rate in effect at the end of the trip",
+    "store_and_fwd_flag": "Y if the record was held in the vehicle before it was sent",
+    "pulocationid": "Zone in which the trip began",
+    "dolocationid": "Zone in which the trip ended",
+    "sr_flag": "1 for a shared ride, else NULL",
+    "payment_type": "How the passenger paid, as a code",
+    "trip_type": "1 for a street hail, 2 for a dispatched trip",
+    "fare_amount": "Metered fare in dollars",
+    "extra": "Rush-hour and overnight charges in dollars",
+    "mta_tax": "Transit tax in dollars",
+    "tip_amount": "Tips paid by card, in dollars",
+    "tolls_amount": "Tolls in dollars",
+    "ehail_fee": "Fee for electronic hailing in dollars",
+    "improvement_surcharge": "Surcharge at the start of the trip in dollars",
+    "total_amount": "All charges without cash tips, in dollars",
+    "congestion_surcharge": "Congestion surcharge in dollars",
+    PARTITION_COLUMN: "Day on which the trip began; the table is partitioned by it",
+}
 
 
 def merged_schema(spec: ServiceSpec) -> StructType:
-    """Schema of a service's merged table, with the pickup-month partition column last."""
+    """Schema of a service's merged table: every column with a comment, the partition column last."""
     ddl = ", ".join([f"`{c}` {t}" for c, t in spec.columns])
     body = ddl_schema(f"unique_row_id binary, filename string, {ddl}, {PARTITION_COLUMN} date")
-    return StructType([StructField(f.name, f.dataType, True) for f in body.fields])
+    comment = lambda name: COMMENTS[name.lower().removeprefix("tpep_").removeprefix("lpep_")]
+    return StructType([StructField(f.name, f.dataType, True, {"comment": comment(f.name)}) for f in body.fields])
 
 
 def _conform_value(raw: DataFrame, col: str, dtype: str) -> Column:
@@ -104,13 +131,13 @@ def _conform_value(raw: DataFrame, col: str, dtype: str) -> Column:
 
 def conform_month(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     """Raw monthly rows to the merged-table layout: fingerprint, file name, cast columns and the
-    pickup month. Codes become text; trip times keep their wall-clock value as UTC instants."""
+    pickup day. Codes become text; trip times keep their wall-clock value as UTC instants."""
     fp_parts = [time_text(c) if c in (spec.pickup, spec.dropoff) else F.col(c) for c in spec.fingerprint]
     return raw.select(
         row_fingerprint(fp_parts).alias("unique_row_id"),
         F.col("filename"),
         *[_conform_value(raw, c, t).alias(c) for c, t in spec.columns],
-        F.to_date(F.date_trunc("month", F.col(spec.pickup))).alias(PARTITION_COLUMN),
+        F.to_date(F.col(spec.pickup)).alias(PARTITION_COLUMN),
     )
 
 
@@ -139,13 +166,18 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def append_partitioned(df: DataFrame, path: str) -> None:
-    """Append rows to a month-partitioned table.
+def append_partitioned(df: DataFrame, path: str, schema: StructType, files: Sequence[str] = ()) -> list[int]:
+    """Append rows to a day-partitioned table; returns how many came from each of ``files``.
 
-    The rebalance hint lets adaptive execution gather each month into few files and split a
-    month that holds a large share of the rows over several tasks.
+    The rebalance hint lets adaptive execution gather each day into few files and split a
+    day that holds a large share of the rows over several tasks. Rows are counted as they are written.
     """
-    df.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    rows, written = df.to(schema).hint("rebalance", PARTITION_COLUMN), Observation()
+    counts = [F.count_if(F.col("filename") == name).alias(str(i)) for i, name in enumerate(files)]
+    if counts:
+        rows = rows.observe(written, *counts)
+    rows.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    return [written.get[str(i)] for i in range(len(files))]
 
 
 def merge_new_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -170,7 +202,7 @@ def load_month(spark: SparkSession, raw_month: DataFrame, spec: ServiceSpec, tar
     target = ensure_table(spark, target_path, schema, [PARTITION_COLUMN])
     batch = conform_month(raw_month, spec)
     new_rows = merge_new_rows(target, batch, [PARTITION_COLUMN, "unique_row_id"])
-    append_partitioned(new_rows.select(*schema.fieldNames()), target_path)
+    append_partitioned(new_rows, target_path, schema)
     return spark.read.schema(schema).parquet(target_path)
 
 
@@ -205,19 +237,23 @@ def rows_of_months(raw: DataFrame, months: Sequence[str]) -> DataFrame:
     return raw.where(F.col("filename").isin([row.filename for row in names]))
 
 
-def backfill(spark: SparkSession, raw: DataFrame, spec: ServiceSpec, months: Sequence[str], target_path: str) -> DataFrame:
-    """Load a range of monthly files in one pass, equal to loading each month in order.
+def insert_unseen(batch: DataFrame, spec: ServiceSpec, target_path: str, files: Sequence[str] = ()) -> list[int]:
+    """Insert conformed rows of several monthly files, equal to loading the files month by month.
 
-    A fingerprint's rows are kept only from the earliest file of the range holding it (all of
-    that file's repeats), then rows already in the target are dropped, and the rest is appended
-    once. The earliest month per fingerprint is a grouped aggregate (partial, so a hot
-    fingerprint stays cheap) joined back on the fingerprint.
+    A fingerprint's rows are kept only from the earliest file holding it (all of that file's
+    repeats), then rows already in the target are dropped, and the rest is appended once. The
+    earliest month per fingerprint is a grouped aggregate (partial, so a hot fingerprint stays cheap)
+    joined back on the fingerprint. Returns the rows inserted from each of ``files``.
     """
     schema = merged_schema(spec)
-    target = ensure_table(spark, target_path, schema, [PARTITION_COLUMN])
-    batch = conform_month(rows_of_months(raw, months), spec).withColumn("_file_month", file_month(F.col("filename")))
+    target = ensure_table(batch.sparkSession, target_path, schema, [PARTITION_COLUMN])
+    batch = batch.withColumn("_file_month", file_month(F.col("filename")))
     first = batch.groupBy("unique_row_id").agg(F.min("_file_month").alias("_file_month"))
     earliest = batch.join(first, ["unique_row_id", "_file_month"], "left_semi").drop("_file_month")
-    new_rows = merge_new_rows(target, earliest, [PARTITION_COLUMN, "unique_row_id"])
-    append_partitioned(new_rows.select(*schema.fieldNames()), target_path)
-    return spark.read.schema(schema).parquet(target_path)
+    return append_partitioned(merge_new_rows(target, earliest, [PARTITION_COLUMN, "unique_row_id"]), target_path, schema, files)
+
+
+def backfill(spark: SparkSession, raw: DataFrame, spec: ServiceSpec, months: Sequence[str], target_path: str) -> DataFrame:
+    """Load a range of monthly files in one pass, equal to loading each month in order."""
+    insert_unseen(conform_month(rows_of_months(raw, months), spec), spec, target_path)
+    return spark.read.schema(merged_schema(spec)).parquet(target_path)

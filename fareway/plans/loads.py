@@ -2,6 +2,7 @@
 
 * ``load_trip_month``: one monthly file into the service's merged table, unseen fingerprints only
 * ``backfill_trip_months``: a range of months for several services, equal to monthly loads in order
+* ``load_trip_folder``: a folder of monthly CSV files of all services, with a report per file
 * ``land_raw_month``: raw files into a raw zone partitioned by service, year and month
 * ``write_clustered_trips``: yellow trips partitioned by pickup day, sorted by vendor within a day
 * ``rewrite_trip_files``: one month as a fixed number of even Parquet files, with a file report
@@ -22,7 +23,9 @@ from fareway.operators.loading import (
     PARTITION_COLUMN,
     SERVICES,
     backfill,
+    conform_month,
     file_month,
+    insert_unseen,
     load_month,
     merged_schema,
     month_list,
@@ -30,6 +33,7 @@ from fareway.operators.loading import (
     run_month,
     with_source_file,
 )
+from fareway.schemas import ddl_schema
 from fareway.session import use_utc, work_path
 from fareway.sources.files import land_raw, read_day_range, write_clustered, write_parquet_files
 from fareway.sources.tables import read_csv, read_table
@@ -59,6 +63,32 @@ def load_csv_month(spark: SparkSession, path: str, target_path: str, schema: Str
     return load_month(spark, raw, SERVICES[service], target_path).select(*_merged_columns(service))
 
 
+LOAD_REPORT = ddl_schema("service string, filename string, rows_read bigint, rows_inserted bigint, rows_skipped bigint")
+
+
+def load_trip_folder(spark: SparkSession, folder: str, target_root: str) -> DataFrame:
+    """Load all monthly trip files in ``folder`` into the merged tables ``<target_root>/<service>``.
+
+    Files are header CSV, plain or gzip, named ``<service>_tripdata_YYYY-MM.csv``; those of a service share
+    their order of columns. Returns one row per file: rows read, inserted and skipped because an earlier month
+    or the table holds them. Loading the folder again inserts nothing. A gzip file can't be split, so each one is
+    unpacked once, into Parquet, and all further work spreads over the cluster.
+    """
+    use_utc(spark)
+    paths = [row.path for row in spark.read.format("binaryFile").load(folder).select("path").collect()]
+    unpacked, report = work_path(spark, "unpacked"), []
+    for service, spec in SERVICES.items():
+        files = {path.rsplit("/", 1)[1]: path for path in sorted(paths) if path.rsplit("/", 1)[1].startswith(f"{service}_")}
+        if not files:
+            continue
+        conform_month(with_source_file(read_csv(spark, list(files.values()))), spec).write.parquet(f"{unpacked}/{service}")
+        batch = spark.read.parquet(f"{unpacked}/{service}")
+        read = {row.filename: row["count"] for row in batch.groupBy("filename").count().collect()}
+        inserted = insert_unseen(batch, spec, f"{target_root}/{service}", list(files))
+        report += [(service, name, read.get(name, 0), new, read.get(name, 0) - new) for name, new in zip(files, inserted)]
+    return spark.createDataFrame(report, LOAD_REPORT)
+
+
 def backfill_trip_months(spark: SparkSession, root: str, target_root: str,
                          services: Sequence[str] = ("yellow", "green"),
                          first: str = "2019-01", last: str = "2020-12", run_date=None) -> dict[str, DataFrame]:

@@ -1,12 +1,13 @@
 """Loading and storage layouts: reruns add nothing, a backfill equals monthly loads in order,
 re-landing replaces only its own partitions, day filters prune partitions, rewrites are even."""
 
+import gzip
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from fareway.operators.loading import YELLOW, backfill, load_month
+from fareway.operators.loading import GREEN, YELLOW, backfill, load_month
 from fareway.plans import loads
 from fareway.session import work_path
 from fareway.sources.tables import read_table
@@ -36,8 +37,8 @@ def test_backfill_equals_monthly_loads_in_order(spark):
         load_month(spark, raw.where(F.col("filename") == f"yellow_tripdata_{m}.csv"), YELLOW, sequential)
     once = work_path(spark, "once")
     backfill(spark, raw, YELLOW, months, once)
-    a = rows_of_spark(spark.read.parquet(sequential).drop("pickup_month"))
-    b = rows_of_spark(spark.read.parquet(once).drop("pickup_month"))
+    a = rows_of_spark(spark.read.parquet(sequential).drop("pickup_day"))
+    b = rows_of_spark(spark.read.parquet(once).drop("pickup_day"))
     assert a == b and len(a) > 0
     again = backfill(spark, raw, YELLOW, months, once).count()
     assert again == len(b)
@@ -72,7 +73,7 @@ def test_rewrite_gives_even_files(spark):
     assert all(r.size_bytes > 0 for r in report)
 
 
-def test_merge_reads_only_the_batch_months_of_the_target(spark):
+def test_merge_reads_only_the_batch_days_of_the_target(spark):
     root = _root()
     target = work_path(spark, "pruned")
     raw = read_table(spark, root, "yellow_trips")
@@ -83,7 +84,7 @@ def test_merge_reads_only_the_batch_months_of_the_target(spark):
     month = conform_month(raw.where(F.col("filename") == "yellow_tripdata_2019-10.csv"), YELLOW)
     new_rows = merge_new_rows(stored, month, [PARTITION_COLUMN, "unique_row_id"])
     assert new_rows.count() == 0
-    assert "dynamicpruningexpression(pickup_month" in plan_text(new_rows)
+    assert "dynamicpruningexpression(pickup_day" in plan_text(new_rows)
 
 
 @pytest.mark.parametrize("service", ["yellow", "green", "fhv"])
@@ -108,3 +109,26 @@ def test_fhv_backfill_equals_monthly_loads(spark):
     for name in names:
         stored = loads.load_trip_month(spark, _root(), target, "fhv", name)
     assert rows_of_spark(loads.fhv_backfill_months(spark, _root(), months[0], months[-1])) == rows_of_spark(stored) != []
+
+
+def test_a_folder_of_files_loads_once_in_order_of_months(spark):
+    folder, target = work_path(spark, "folder").removeprefix("file:"), work_path(spark, "folder-merged")
+    os.makedirs(folder)
+    # Made-up for-hire and green trips: one is repeated within its file and again in the next month's.
+    base = "dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,SR_Flag,Affiliated_base_number"
+    trip = "B1,2019-01-31 23:50:00,2019-02-01 00:10:00,7,,1,B1"
+    green = ",".join(name for name, _ in GREEN.columns)
+    files = {"fhv_tripdata_2019-02.csv.gz": [base, trip, "B2,2019-02-03 10:00:00,,,,,"], "fhv_tripdata_2019-01.csv.gz": [base, trip, trip],
+             "fhv_tripdata_2019-03.csv.gz": [base],
+             "green_tripdata_2019-01.csv": [green, "2,2019-01-05 08:00:00,2019-01-05 08:09:00,N,1,7,8,1,1.5,7,0,0.5,0,0,,0.3,7.8,1,1,"]}
+    for name, lines in files.items():
+        with (gzip.open if name.endswith(".gz") else open)(f"{folder}/{name}", "wt") as file:
+            file.write("\n".join(lines) + "\n")
+    report = sorted(map(tuple, loads.load_trip_folder(spark, folder, target).collect()))
+    assert report == [("fhv", "fhv_tripdata_2019-01.csv.gz", 2, 2, 0), ("fhv", "fhv_tripdata_2019-02.csv.gz", 2, 1, 1),
+                      ("fhv", "fhv_tripdata_2019-03.csv.gz", 0, 0, 0), ("green", "green_tripdata_2019-01.csv", 1, 1, 0)]
+    stored = spark.read.parquet(f"{target}/fhv")
+    assert sorted((str(r.pickup_day), r.filename[-14:-7], r.SR_Flag) for r in stored.collect()) == [
+        ("2019-01-31", "2019-01", 1), ("2019-01-31", "2019-01", 1), ("2019-02-03", "2019-02", None)]
+    assert all(f.metadata.get("comment") for f in stored.schema.fields if f.name != "pickup_day")
+    assert {r.rows_inserted for r in loads.load_trip_folder(spark, folder, target).collect()} == {0}

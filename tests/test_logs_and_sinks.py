@@ -61,13 +61,13 @@ def test_typed_json_keeps_nulls_and_microseconds(spark):
 def test_ensure_table_creates_once_and_resets(spark):
     path = work_path(spark, "ensured")
     schema = merged_schema(YELLOW)
-    assert ensure_table(spark, path, schema, ["pickup_month"]).count() == 0
+    assert ensure_table(spark, path, schema, ["pickup_day"]).count() == 0
     row = spark.createDataFrame([], schema).unionByName(
         spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    ).withColumn("pickup_month", F.lit("2019-10-01").cast("date"))
-    row.write.mode("append").partitionBy("pickup_month").parquet(path)
-    assert ensure_table(spark, path, schema, ["pickup_month"]).count() == 1
-    assert ensure_table(spark, path, schema, ["pickup_month"], reset=True).count() == 0
+    ).withColumn("pickup_day", F.lit("2019-10-01").cast("date"))
+    row.write.mode("append").partitionBy("pickup_day").parquet(path)
+    assert ensure_table(spark, path, schema, ["pickup_day"]).count() == 1
+    assert ensure_table(spark, path, schema, ["pickup_day"], reset=True).count() == 0
 
 
 def test_memory_sink_exposes_a_stream_as_a_table(spark):
