@@ -2,10 +2,11 @@
 
 E-mail addresses, phone numbers, IPv4 addresses, card numbers, social security numbers, account
 numbers (IBAN), passwords and access tokens, and names after a form of address are found by pattern.
-Each distinct value gets one surrogate, derived from a secret key, wherever it occurs, so references
-stay connected; a check over the whole corpus makes sure that no two values share a surrogate and that
-none equals a value that occurs. Names keep their gender and script, numbers
-their grouping. Only DataFrame functions run here.
+Each distinct value gets one surrogate, derived from a secret key, wherever it occurs; a check over the whole
+corpus makes sure that no two values share a surrogate and that none equals a value that occurs. Names keep
+their gender and script, numbers their grouping. References stay connected: surnames and given names are
+replaced each on their own, so 'Mr Smith' and 'Mr. John Smith' keep one surname, later mentions of a
+name without a title follow it, and upper and lower case don't matter in addresses. Only DataFrame functions run here.
 """
 
 from __future__ import annotations
@@ -44,7 +45,9 @@ SYLLABLES = {
     "latin": ("bel", "dan", "fer", "gar", "hol", "kes", "lan", "mar", "nor", "pel", "ros", "sten", "tor", "val", "wen", "zim"),
     "cyrillic": ("бел", "вор", "гор", "дан", "жар", "зим", "кал", "лом", "мак", "нов", "пет", "род", "сам", "тим", "фом", "чер"),
 }
-FAMILY_ENDINGS = {("male", "latin"): "er", ("female", "latin"): "er", ("male", "cyrillic"): "ов", ("female", "cyrillic"): "ова"}
+FAMILY_ENDINGS = {"latin": "er", "cyrillic": "ов"}
+#: The ending that a woman's surname has and a man's lacks.
+FEMININE = "(?<=[вн])а$"
 NAME = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
 #: Any of them. The conditions in front keep the matcher from trying a pattern at every letter.
 ENTITY = "|".join((
@@ -53,9 +56,9 @@ ENTITY = "|".join((
 ))
 
 
-def _number(secret: str, value: Column, attempt: Column, place: Column, below: int) -> Column:
+def _number(secret: Column, value: Column, attempt: Column, place: Column, below: int) -> Column:
     """A keyed pseudo-random number for one place of a value."""
-    digest = F.sha2(F.concat_ws("\x1f", F.lit(secret), value, attempt.cast("string"), place.cast("string")), 256)
+    digest = F.sha2(F.concat_ws("\x1f", secret, value, attempt.cast("string"), place.cast("string")), 256)
     return F.conv(F.substring(digest, 1, 12), 16, 10).cast("long") % below
 
 
@@ -63,7 +66,7 @@ def _pick(options: tuple[str, ...] | str, number: Column) -> Column:
     return F.array(*map(F.lit, options))[number.cast("int")]
 
 
-def reshaped(secret: str, value: Column, attempt: Column, *, hexadecimal: Column | None = None) -> Column:
+def reshaped(secret: Column, value: Column, attempt: Column, *, hexadecimal: Column | None = None) -> Column:
     """The value with each digit and Latin letter replaced by another of its kind and case."""
     letters = lambda low, high, n: F.when(F.lit(False) if hexadecimal is None else hexadecimal, _pick(low, n % 6)).otherwise(_pick(high, n))
 
@@ -82,8 +85,8 @@ def luhn_rest(digits: Column) -> Column:
     return F.aggregate(weighted, F.lit(0), lambda total, x: total + x) % 10
 
 
-def surrogate(secret: str, value: Column, attempt: Column) -> Column:
-    """The ``attempt``-th surrogate of a detected value; a number that fails its check digit stays."""
+def surrogate(secret: Column, value: Column, attempt: Column) -> Column:
+    """The ``attempt``-th surrogate of a detected value other than a name; a number that fails its check digit stays."""
     after = lambda pattern: F.regexp_extract(value, pattern, 1)
     domain_end = after(r"(\.[A-Za-z]+)$")
     email = F.concat(reshaped(secret, F.regexp_replace(value, r"\.[A-Za-z]+$", ""), attempt), domain_end)
@@ -99,18 +102,40 @@ def surrogate(secret: str, value: Column, attempt: Column) -> Column:
     country = after(r"^(\+\d{1,3}[ .-]?|0|)")
     phone = F.concat(country, reshaped(secret, F.substring(value, F.length(country) + 1, F.length(value)), attempt))
     account = F.concat(F.substring(value, 1, 2), reshaped(secret, F.substring(value, 3, 99), attempt))
-    named = F.lit(None).cast("string")
-    for (gender, script), titles in TITLES.items():
-        title = after(rf"^((?:{'|'.join(titles)})\.? )\p{{Lu}}")
-        part = lambda i, script=script: _pick(SYLLABLES[script], _number(secret, value, attempt, i, 16))
-        given = _pick(GIVEN_NAMES[gender, script], _number(secret, value, attempt, F.lit(0), len(GIVEN_NAMES[gender, script])))
-        # every attempt has a syllable more, so there are names enough for any number of people
-        syllables = F.transform(F.sequence(F.lit(1), attempt + 3), lambda i: part(i))
-        family = F.concat(F.initcap(F.array_join(syllables, "")), F.lit(FAMILY_ENDINGS[gender, script]))
-        two = F.size(F.split(value, " ")) > 2
-        named = F.when(title != "", F.concat(title, F.when(two, F.concat(given, F.lit(" "), family)).otherwise(family))).otherwise(named)
     kinds = [(f"^(?:{EMAIL})$", email), (f"^(?:{SECRET})$", credential), (f"^(?:{CARD})$", card), (f"^(?:{ADDRESS})$", address), (f"^(?:{PHONE})$", phone), (f"^(?:{SOCIAL})$", reshaped(secret, value, attempt)), (f"^(?:{ACCOUNT})$", account)]
-    return reduce(lambda rest, kind: F.when(value.rlike(kind[0]), kind[1]).otherwise(rest), reversed(kinds), named)
+    return reduce(lambda rest, kind: F.when(value.rlike(kind[0]), kind[1]).otherwise(rest), reversed(kinds), F.lit(None).cast("string"))
+
+
+def name_surrogate(secret: Column, kind: Column, name: Column, attempt: Column) -> Column:
+    """The ``attempt``-th surrogate of a surname or given name of a kind, such as 'family latin'.
+
+    Every attempt has a syllable or a given name more, so there are enough for any number of people.
+    """
+    drawn = F.lit(None).cast("string")
+    number = lambda place, options: _number(secret, F.concat_ws(" ", kind, name), attempt, place, len(options))
+    for script, syllables in SYLLABLES.items():
+        family = F.array_join(F.transform(F.sequence(F.lit(1), attempt + 3), lambda i: _pick(syllables, number(i, syllables))), "")
+        drawn = F.when(kind == f"family {script}", F.concat(F.initcap(family), F.lit(FAMILY_ENDINGS[script]))).otherwise(drawn)
+    for (gender, script), names in GIVEN_NAMES.items():
+        given = F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: _pick(names, number(i, names))), "-")
+        drawn = F.when(kind == f"given {gender} {script}", given).otherwise(drawn)
+    return drawn
+
+
+def identities(value: Column) -> Column:
+    """What a detected value refers to: an array of (kind, identity, written), each part with a surrogate of its own.
+
+    A name gives its surname and, if there, the given name; ``written`` is the part as it stands in the value.
+    """
+    part = lambda kind, identity, written: F.struct(F.lit(kind).alias("kind"), identity.alias("identity"), written.alias("written"))
+    parts = F.array(part("other", F.when(value.rlike(f"^(?:{EMAIL})$"), F.lower(value)).otherwise(value), value))
+    for (gender, script), titles in TITLES.items():
+        pattern = rf"^(?:{'|'.join(titles)})\.? (?:(\p{{Lu}}\p{{L}}+) )?(\p{{Lu}}\p{{L}}+)$"
+        given, family = F.regexp_extract(value, pattern, 1), F.regexp_extract(value, pattern, 2)
+        stem = F.regexp_replace(family, FEMININE, "") if (gender, script) == ("female", "cyrillic") else family
+        both = F.array(part(f"family {script}", F.initcap(stem), family), part(f"given {gender} {script}", F.initcap(given), given))
+        parts = F.when(family != "", F.filter(both, lambda p: p["written"] != "")).otherwise(parts)
+    return parts
 
 
 def detected(text: Column) -> Column:
@@ -121,40 +146,72 @@ def detected(text: Column) -> Column:
 
 
 def assign_surrogates(values: DataFrame, secret: str) -> DataFrame:
-    """(value, surrogate) for distinct values (column ``value``), one to one.
+    """(value, surrogate, parts) for distinct detected values (column ``value``).
 
-    A surrogate that another value has, or that is itself a value, is drawn again. The rounds end
-    when none is left; a round only handles the values that collided before.
+    Values that refer to different things get different surrogates. ``parts`` holds the surrogate of each name
+    in the value, as (kind, written, replacement). A surrogate that another identity has, or that is itself one, is
+    drawn again. The rounds end when none is left; a round only handles those that collided before.
     """
     spark = values.sparkSession
     path = work_path(spark, "surrogates")
+    # read as a value of the plan, so that the key itself doesn't show in plans and event logs
+    hidden = spark.createDataFrame([(secret,)], "secret string")
+    name = ["kind", "identity"]
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    open_values = values = stored(values.select("value").distinct(), "values")
+    parts = stored(values.select("value").distinct().select("value", F.posexplode(identities(F.col("value"))).alias("place", "part"))
+                   .select("value", "place", "part.*"), "parts")
+    open_names = known = stored(parts.select(name).distinct(), "identities")
     taken, attempt = None, 0
     while True:
-        drawn = stored(open_values.select("value", surrogate(secret, F.col("value"), F.lit(attempt)).alias("surrogate")), f"drawn-{attempt}")
-        stays = drawn.where("surrogate = value")  # not an entity after all
-        fresh = drawn.where("surrogate != value").join(values.select(F.col("value").alias("surrogate")), "surrogate", "left_anti")
+        draw = F.when(F.col("kind") == "other", surrogate(F.col("secret"), F.col("identity"), F.lit(attempt))).otherwise(
+            name_surrogate(F.col("secret"), F.col("kind"), F.col("identity"), F.lit(attempt)))
+        drawn = stored(open_names.withColumn("secret", hidden.scalar()).select(*name, draw.alias("surrogate")), f"drawn-{attempt}")
+        stays = drawn.where("surrogate = identity and kind = 'other'")  # not an entity after all
+        fresh = drawn.exceptAll(stays).join(known.select("kind", F.col("identity").alias("surrogate")), ["kind", "surrogate"], "left_anti")
         if taken is not None:
-            fresh = fresh.join(taken.select("surrogate"), "surrogate", "left_anti")
-        won = stored(fresh.groupBy("surrogate").agg(F.min("value").alias("value")).select("value", "surrogate").union(stays), f"won-{attempt}")
+            fresh = fresh.join(taken.select("kind", "surrogate"), ["kind", "surrogate"], "left_anti")
+        won = stored(fresh.groupBy("kind", "surrogate").agg(F.min("identity").alias("identity")).select(*name, "surrogate").union(stays), f"won-{attempt}")
         taken = won if taken is None else taken.union(won)
-        open_values = drawn.select("value").join(won, "value", "left_anti")
+        open_names = drawn.select(name).join(won, name, "left_anti")
         attempt += 1
-        if open_values.isEmpty():
-            return taken
+        if open_names.isEmpty():
+            break
+    # capitals of an address stay where they are, and a woman's surname keeps its ending
+    cased = F.array_join(F.zip_with(F.split("surrogate", ""), F.split("written", ""), lambda new, old: F.when(old.rlike("[A-Z]"), F.upper(new)).otherwise(new)), "")
+    feminine = (F.col("kind") == "family cyrillic") & (F.length("written") > F.length("identity"))
+    shown = F.when((F.col("kind") == "other") & (F.col("written") != F.col("identity")), cased).when(
+        feminine, F.concat("surrogate", F.lit("а"))).otherwise(F.col("surrogate"))
+    whole = parts.join(taken, name).groupBy("value").agg(F.sort_array(F.collect_list(F.struct("place", "kind", "written", shown.alias("replacement")))).alias("parts"))
+    names = F.array_join(F.reverse(F.transform("parts", lambda p: p["replacement"])), " ")
+    title = F.when(F.col("parts")[0]["kind"] == "other", "").otherwise(F.regexp_extract("value", r"^(\S+ )", 1))
+    return whole.select("value", F.concat(title, names).alias("surrogate"), F.filter("parts", lambda p: p["kind"] != "other").alias("parts"))
+
+
+def with_mentions_replaced(text: Column, people: Column) -> Column:
+    """``text`` with the names of ``people`` (arrays of name parts, surname first) replaced where they stand without a title."""
+    word = lambda name: F.concat(F.lit(r"(?<!\p{L})"), name, F.lit(r"(?!\p{L})"))
+
+    def replaced(text: Column, person: Column) -> Column:
+        family, given = person[0], F.get(person, F.lit(1))
+        before = F.concat(word(given["written"]), F.lit("(?= "), word(family["written"]), F.lit(")"))
+        text = F.when(given.isNull(), text).otherwise(F.regexp_replace(text, before, given["replacement"]))
+        return F.regexp_replace(text, word(family["written"]), family["replacement"])
+
+    longest_first = F.reverse(F.array_sort(people, lambda a, b: F.size(a) - F.size(b)))
+    return F.aggregate(longest_first, text, replaced)
 
 
 def replace_personal_data(documents: DataFrame, secret: str, *, text: str = "text") -> DataFrame:
     """``documents`` with every detected value in ``text`` replaced by its surrogate.
 
     All columns and rows are kept, repeated rows and null texts too, and a text without a detected
-    value is unchanged. Anyone with ``secret`` can repeat the mapping, so keep it safe. Only the
-    documents that hold a value are joined with the surrogates.
+    value is unchanged. Where a text names a person with a title, it is searched for the same name without one.
+    Anyone with ``secret`` can repeat the mapping, so keep it safe. Only the documents that hold a value are
+    joined with the surrogates.
     """
     spark = documents.sparkSession
     path = work_path(spark, "personal-data")
@@ -167,9 +224,13 @@ def replace_personal_data(documents: DataFrame, secret: str, *, text: str = "tex
     lists = spark.read.parquet(f"{path}/found")
     places = lists.select("found", F.posexplode("found").alias("place", "value"))
     mapping = assign_surrogates(places.select("value"), secret)
-    replaced = places.join(mapping, "value").groupBy("found").agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
-    replaced.select(F.col("found").alias(name), F.transform("new", lambda x: x["surrogate"]).alias(f"{name}new")).write.parquet(f"{path}/replaced")
-    between = F.split(F.col(text), ENTITY, -1)
-    pieces = F.zip_with(F.slice(between, 2, F.size(name)), f"{name}new", lambda rest, new: F.concat(new, rest))
-    rebuilt = marked.where(some).join(spark.read.parquet(f"{path}/replaced"), name).withColumn(text, F.concat(between[0], F.array_join(pieces, "")))
+    replaced = places.join(mapping, "value").groupBy("found").agg(F.sort_array(F.collect_list(F.struct("place", "surrogate", "parts"))).alias("new"))
+    people = F.array_distinct(F.filter(F.transform("new", lambda x: x["parts"]), lambda parts: F.size(parts) > 0))
+    replaced.select(F.col("found").alias(name), F.transform("new", lambda x: x["surrogate"]).alias(f"{name}new"), people.alias(f"{name}people")).write.parquet(f"{path}/replaced")
+    between, named = F.split(F.col(text), ENTITY, -1), F.col(f"{name}people")
+    between = F.when(F.size(named) == 0, between).otherwise(F.transform(between, lambda rest: with_mentions_replaced(rest, named)))
+    held = f"{name}between"
+    pieces = F.zip_with(F.slice(held, 2, F.size(name)), f"{name}new", lambda rest, new: F.concat(new, rest))
+    joined = marked.where(some).join(spark.read.parquet(f"{path}/replaced"), name).withColumn(held, between)
+    rebuilt = joined.withColumn(text, F.concat(F.col(held)[0], F.array_join(pieces, "")))
     return marked.where(~some).select(documents.columns).unionByName(rebuilt.select(documents.columns))

@@ -52,6 +52,25 @@ def test_names_keep_gender_and_references(spark, odd_documents):
     assert {t for t in out if t and "@" not in t} == {t for t in TEXTS if t and "@" not in t} and out.count(None) == 1
 
 
+def test_forms_of_a_name_or_address_refer_to_one_person(spark):
+    # Made-up people and addresses.
+    texts = ["Mr Smith met Mrs. Smith. Later Smith left; John Smith too, not Smithson.", "Mr. John Smith wrote, and John Smith signed. Smith's pen broke.",
+             "Ann.Lee@Example.com or ann.lee@example.com", "господин Иванов и госпожа Иванова; Иванова ушла", "Smith and John stay in a text without a title", "Mr James Smith"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    replaced = surrogates.replace_personal_data(documents, "a key made up for this test")
+    out = [r["text"] for r in replaced.orderBy("doc_id").collect()]
+    family, given = out[1].split()[2], out[1].split()[1]
+    assert out[0] == f"Mr {family} met Mrs. {family}. Later {family} left; John {family} too, not Smithson."
+    assert out[1] == f"Mr. {given} {family} wrote, and {given} {family} signed. {family}'s pen broke."
+    assert "Smith" not in family and given != "John" and out[4] == texts[4]
+    assert out[5].split()[2] == family and out[5].split()[1] not in (given, "James")
+    one, other = out[2].split(" or ")
+    assert one != other == one.lower() and [c.isupper() for c in one] == [c.isupper() for c in "Ann.Lee@Example.com"]
+    man = out[3].split()[1]
+    assert man != "Иванов" and out[3] == f"господин {man} и госпожа {man}а; {man}а ушла"
+    assert "a key made up" not in replaced._jdf.queryExecution().toString()
+
+
 def test_national_phone_numbers_and_their_look_alikes(spark):
     # All numbers are made up.
     phones = ["555-123-4567", "555.123.4567", "555 123 4567", "030 12345678", "030/12345678", "0171-1234567", "020 7946 0958", "01 23 45 67 89", "06-12345678"]
