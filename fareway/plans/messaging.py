@@ -95,6 +95,13 @@ def document_validity(env: DataFrame) -> DataFrame:
     return distinct_deliveries(env).select(*ENVELOPE_ID, is_valid_json(value_text()).alias("is_valid"))
 
 
+def reject_malformed(env: DataFrame, rejected_path: str) -> DataFrame:
+    """``document_validity``, after storing each invalid message with its offsets under ``rejected_path``."""
+    invalid = distinct_deliveries(env).where(~F.coalesce(is_valid_json(value_text()), F.lit(False)))
+    invalid.select(*ENVELOPE_ID, "timestamp", "value").write.mode("append").parquet(rejected_path)
+    return document_validity(env)
+
+
 def encode_avro_rides(yellow: DataFrame, key_id: int = 1, value_id: int = 2) -> DataFrame:
     """Yellow trips as header-framed Avro ride messages; rows with a NULL field are skipped."""
     rides = yellow.select(
@@ -152,7 +159,7 @@ def extract_document_ids_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_malformed_documents_report(spark: SparkSession, root: str) -> DataFrame:
-    return document_validity(read_table(spark, root, "change_documents"))
+    return reject_malformed(read_table(spark, root, "change_documents"), work_path(spark, "rejected-documents"))
 
 
 def encode_avro_rides_report(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareway.operators.messages import decode_delimited, extract_json_id, split_malformed
 from fareway.plans import messaging
+from fareway.session import work_path
 from fareway.sources.tables import read_table
 from fareway.streaming.transforms import decode_green_trips
 from tests.conftest import data_dir
@@ -133,3 +134,12 @@ def test_published_messages_never_share_an_offset(spark):
     publish(messages, path, "t", partitions=2)
     stored = publish(messages, path, "t", partitions=2)
     assert stored.count() == 20 == stored.select("topic", "partition", "offset").distinct().count()
+
+
+def test_malformed_documents_go_to_the_rejected_output(spark):
+    # Made-up messages, one of them read twice.
+    rows = [(None, value, "s", 0, offset, dt.datetime(2024, 5, 1), 0) for offset, value in ((0, b"{}"), (1, b"{cut"), (1, b"{cut"), (2, None))]
+    env = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    path = work_path(spark, "rejected")
+    assert {r.offset: r.is_valid for r in messaging.reject_malformed(env, path).collect()} == {0: True, 1: False, 2: False}
+    assert sorted((r.offset, r.value and bytes(r.value)) for r in spark.read.parquet(path).collect()) == [(1, b"{cut"), (2, None)]
