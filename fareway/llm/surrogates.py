@@ -155,7 +155,7 @@ def assign_surrogates(values: DataFrame, secret: str) -> DataFrame:
     spark = values.sparkSession
     path = work_path(spark, "surrogates")
     # read as a value of the plan, so that the key itself doesn't show in plans and event logs
-    hidden = spark.createDataFrame([(secret,)], "secret string")
+    hidden = spark.sql("SELECT secret FROM VALUES (:secret) AS keys (secret)", {"secret": secret})
     name = ["kind", "identity"]
 
     def stored(table: DataFrame, name: str) -> DataFrame:
