@@ -2,7 +2,7 @@
 
 A Bradley-Terry model gives each document a score, linear in its text features, such that a
 document labelled good beats one labelled bad with probability sigmoid(difference of scores). The
-weights minimise the logistic loss on the feature differences of such pairs. The threshold is the
+weights minimise the logistic loss on the feature differences of all such pairs. The threshold is the
 quantile of the labelled documents' scores at which the share of bad labels lies.
 """
 
@@ -16,8 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareway.llm.word_hashes import mix, word_hashes
+from fareway.session import work_path
 
 FEATURES = ("upper-case letters", "symbols", "digits", "word repeats the last one", "repeated three-word runs", "repeated words", "word length", "log words")
+#: Names of the features as columns.
+COLUMNS = tuple(f"x{i}" for i in range(len(FEATURES)))
+#: Documents whose scores agree to this part of 1 are taken together while fitting.
+SCORE_STEPS = 32
 _UPPER = np.isin(np.arange(256), np.arange(65, 91))
 _SYMBOL = np.isin(np.arange(256), list(b"!#$%&*<>|{}^~="))
 _DIGIT = np.isin(np.arange(256), np.arange(48, 58))
@@ -53,45 +58,71 @@ class PairwiseModel:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights - self.threshold, -30, 30)))
 
 
-def fit_pairs(features: np.ndarray, good: np.ndarray, *, pairs: int = 100_000, ridge: float = 1e-3, seed: int = 7) -> PairwiseModel:
-    """Fit the model to random (good, bad) pairs of labelled documents by Newton's method.
+def _sum_by_score(rows: DataFrame, score: Column) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Count, feature sums and sums of feature products of the good and the bad rows, by steps of their score."""
+    x, (one, other) = [F.col(name) for name in COLUMNS], np.triu_indices(len(COLUMNS))
+    sums = [F.count("*").cast("double"), *map(F.sum, x), *(F.sum(x[i] * x[j]) for i, j in zip(one, other))]
+    found = rows.groupBy("good", F.floor(score * SCORE_STEPS)).agg(F.array(*sums).alias("sums")).collect()
+    kinds = []
+    for good in (True, False):
+        table = np.array([r["sums"] for r in found if r["good"] == good]).reshape(-1, len(sums))
+        products = np.zeros((len(table), len(x), len(x)))
+        products[:, one, other] = products[:, other, one] = table[:, len(x) + 1 :]
+        kinds.append([table[:, 0], table[:, 1 : len(x) + 1], products])
+    return kinds[0], kinds[1]
 
+
+def _linear(weights: np.ndarray) -> Column:
+    return sum((F.col(name) * float(w) for name, w in zip(COLUMNS, weights)), F.lit(0.0))
+
+
+def fit_pairs(rows: DataFrame, *, ridge: float = 1e-3) -> PairwiseModel:
+    """Fit the model to all (good, bad) pairs of ``rows`` (good, and COLUMNS) by Newton's method.
+
+    The chance that one document beats another depends on their scores alone. So each step sums up the
+    documents of nearly equal scores in Spark, and the pairs of those sums stand for all pairs of documents.
     With labels of one kind only there is nothing to prefer, and every document scores 0.5.
     """
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    weights = np.zeros(len(FEATURES))
-    if not len(better) or not len(worse):
-        return PairwiseModel(weights, 0.0)
-    random = np.random.default_rng(seed)
-    difference = features[random.choice(better, pairs)] - features[random.choice(worse, pairs)]
+    weights = np.zeros(len(COLUMNS))
     for _ in range(25):
-        loses = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        gradient = difference.T @ loses / pairs - ridge * weights
-        curvature = (difference * (loses * (1 - loses))[:, None]).T @ difference / pairs + ridge * np.eye(len(weights))
-        weights = weights + np.linalg.solve(curvature, gradient)
-    scores, share = features @ weights, len(worse) / len(good)
+        (n, x, xx), (m, y, yy) = _sum_by_score(rows, _linear(weights))
+        if not len(n) or not len(m):
+            return PairwiseModel(np.zeros(len(COLUMNS)), 0.0)
+        pairs = n.sum() * m.sum()
+        loses = 1 / (1 + np.exp(np.clip((x @ weights / n)[:, None] - y @ weights / m, -30, 30)))
+        spread = loses * (1 - loses)
+        gradient = ((loses @ m) @ x - (n @ loses) @ y) / pairs - ridge * weights
+        across = x.T @ spread @ y
+        curvature = (np.tensordot(spread @ m, xx, 1) + np.tensordot(n @ spread, yy, 1) - across - across.T) / pairs
+        change = np.linalg.solve(curvature + ridge * np.eye(len(weights)), gradient)
+        weights = weights + change
+        if np.abs(change).max() < 1e-5:
+            break
+    weights = weights.round(6)  # the order in which Spark adds the sums up doesn't show
+    counts = rows.groupBy(F.round(_linear(weights), 3).alias("score")).count().orderBy("score").collect()
+    scores, up_to = np.array([r["score"] for r in counts]), np.cumsum([r["count"] for r in counts])
     # the middle of the gap around that quantile, so that documents on either side keep a distance
-    around = np.quantile(scores, np.clip([share - 0.01, share + 0.01], 0, 1))
-    return PairwiseModel(weights, float(around.mean()))
+    around = np.clip(m.sum() / up_to[-1] + np.array([-0.01, 0.01]), 0, 1) * (up_to[-1] - 1)
+    return PairwiseModel(weights, float(scores[np.searchsorted(up_to, around, side="right")].mean()))
 
 
-def fit_quality_model(documents: DataFrame, labels: DataFrame, *, max_labelled: int = 20_000, usable: Column | None = None) -> PairwiseModel:
-    """Learn from ``labels`` (doc_id, quality 0 or 1) and the texts of those documents.
+def fit_quality_model(documents: DataFrame, labels: DataFrame, *, usable: Column | None = None) -> PairwiseModel:
+    """Learn from all ``labels`` (doc_id, quality 0 or 1) and the texts of those documents.
 
-    At most ``max_labelled`` labels are used, drawn by a hash of the id, so the features of that many
-    documents reach the driver. ``usable`` limits the labels further, for held-out tests.
+    ``usable`` limits the labels, for held-out tests. The features are stored in the checkpoint folder.
     """
+    spark = documents.sparkSession
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & (F.lit(True) if usable is None else usable))
-    drawn = known.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(max_labelled)
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series(list(text_features(texts)))
 
-    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # at most max_labelled rows
-    rows = texts.select("quality", features("text").alias("features")).collect()
-    table = np.array([r["features"] for r in rows]).reshape(-1, len(FEATURES))
-    return fit_pairs(table, np.array([r["quality"] == 1 for r in rows], dtype=bool))
+    # features meet the labels, not texts, which would be much to shuffle
+    described = documents.select("doc_id", features("text").alias("features")).join(known.select("doc_id", "quality"), "doc_id")
+    path = work_path(spark, "labelled-features")
+    described.select((F.col("quality") == 1).alias("good"), *(F.col("features")[i].alias(name) for i, name in enumerate(COLUMNS))).write.parquet(path)
+    return fit_pairs(spark.read.parquet(path))
 
 
 def quality_score(text: Column, model: PairwiseModel) -> Column:
