@@ -6,6 +6,7 @@ A region is a run of documents that share a prefix; it is cut at a deeper value
 until one task can hold it. Within a region, full shingle sets are compared, but only those of different
 groups: a document that joins a group needs no further links to it. So a region yields fewer links than
 it has documents, however many of them are alike. Documents with equal sets are one entry of the forest.
+What such cuts keep apart is compared at the end, in blocks, where groups are still separate by then.
 """
 
 from __future__ import annotations
@@ -74,30 +75,51 @@ def document_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     return documents.mapInPandas(describe, "id long, n_shingles long, set_key binary, labels binary")
 
 
-def regions(entries: DataFrame) -> DataFrame:
+def regions(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """tree, region and id: the regions with several of the ``entries`` (id, n_shingles, labels).
 
     An entry is in one region of each tree at most. A region that is too large even among equal labels is
-    dealt out by chance, differently in each tree.
+    dealt out by chance, differently in each tree. The second table holds the regions that were cut or dealt
+    out, as they were before (region, id, n_shingles), if there are any; ``blocks`` covers all their pairs.
     """
     prefix = lambda depth: f"xxhash64(tree, substring(labels, tree * {2 * DEPTH} + 1, {2 * depth}))"
     trees = F.expr(f"transform(sequence(0, {TREES - 1}), tree -> struct(tree, {prefix(LEAST_DEPTH)} as region))")
     placed = entries.select("id", "n_shingles", F.explode(trees).alias("place")).select("id", "n_shingles", "place.*")
-    found = None
+    found = crowded = None
     for depth in range(LEAST_DEPTH, DEPTH + 2):
         sizes = placed.groupBy("region").agg(F.count("*").alias("held"), F.sum("n_shingles").alias("load")).where("held > 1").select("region", "load").checkpoint()
         light = placed.join(sizes.where(F.col("load") <= REGION_SHINGLES), "region").select("tree", "region", "id")
         found = light if found is None else found.union(light)
         heavy = sizes.where(F.col("load") > REGION_SHINGLES)
         if heavy.isEmpty():
-            return found
+            return found, crowded
         placed = placed.join(heavy, "region")
+        if crowded is None:
+            crowded = placed.select("region", "id", "n_shingles")
         if depth < DEPTH:
             deeper = placed.drop("region", "load").join(entries.select("id", "labels"), "id").withColumn("region", F.expr(prefix(depth + 1)))
             placed = deeper.drop("labels").checkpoint()
         elif depth == DEPTH:
             placed = placed.withColumn("region", F.expr(f"xxhash64(region, pmod(xxhash64(id, tree), load div {REGION_SHINGLES // 2} + 1))")).drop("load").checkpoint()
-    return found.union(placed.select("tree", "region", "id"))
+    return found.union(placed.select("tree", "region", "id")), crowded
+
+
+def blocks(crowded: DataFrame) -> DataFrame:
+    """Regions that one task can hold, in which all documents of different components of a larger one meet.
+
+    ``crowded`` holds region, id, n_shingles and component. Each region's largest component and the rest are cut
+    into blocks, and each block of the rest meets every other block. So the work grows with the rest, and a
+    region of one component needs none.
+    """
+    loads = crowded.groupBy("region", "component").agg(F.sum("n_shingles").alias("load"))
+    largest = loads.groupBy("region").agg(F.max(F.struct("load", "component")).alias("largest"), F.sum("load").alias("load"), F.count("*").alias("held")).where("held > 1")
+    parts = lambda load: F.ceil(load / (REGION_SHINGLES // 2))
+    cut = largest.select("region", F.col("largest.component").alias("main"), parts(F.col("largest.load")).alias("main_parts"), parts(F.col("load") - F.col("largest.load")).alias("rest_parts"))
+    block = F.expr("if(component = main, rest_parts + pmod(xxhash64(id), main_parts), pmod(xxhash64(id), rest_parts))")
+    placed = crowded.join(F.broadcast(cut), "region").withColumn("block", block)  # few rows: each stands for over REGION_SHINGLES shingles
+    others = F.expr("filter(sequence(0, rest_parts + main_parts - 1), other -> other != block and least(other, block) < rest_parts)")
+    met = placed.withColumn("other", F.explode(others))
+    return met.select(F.expr("xxhash64(region, least(block, other), greatest(block, other))").alias("region"), "id", "component")
 
 
 def joining_links(sets: list[np.ndarray], groups: np.ndarray, similarity_percent: int) -> Iterator[tuple[int, int]]:
@@ -181,20 +203,31 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 5, simil
     known = described.where(F.col("set_key").isNotNull() & F.col("id").isNotNull())
     # one entry per distinct set, named by its smallest id
     entries = stored(known.groupBy("set_key").agg(F.min_by(F.struct("id", "n_shingles", "labels"), "id").alias("first"), F.count("*").alias("copies")).select("set_key", "copies", "first.*"), "entries")
-    placed = stored(regions(entries), "regions")
+    found, crowded = regions(entries)
+    placed = stored(found, "regions")
     # only texts with neighbours are needed again, and their sets are stored once
-    involved = stored(placed.select("id").distinct(), "involved")
+    neighbours = placed.select("id") if crowded is None else placed.select("id").union(crowded.select("id"))
+    involved = stored(neighbours.distinct(), "involved")
     sets = stored(rows.join(involved, "id", "left_semi").select("id", shingles_of("text").alias("shingles")), "shingles")
     links = groups = None
+
+    def with_components(members: DataFrame) -> DataFrame:
+        if groups is None:
+            return members.withColumn("component", F.col("id"))
+        return members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+
     for trees in STEPS:
-        members = placed.where(F.col("tree").between(trees[0], trees[-1])).select("region", "id").withColumn("component", F.col("id"))
+        members = with_components(placed.where(F.col("tree").between(trees[0], trees[-1])).select("region", "id"))
         if groups is not None:
-            members = members.drop("component").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
             several = members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
             members = members.join(several, "region", "left_semi")
         fresh = stored(region_links(members.join(sets, "id"), similarity_percent), f"links-{trees[0]}")
         links = fresh if links is None else links.union(fresh)
         groups = component_labels(links)
+    if crowded is not None:
+        apart = stored(blocks(with_components(crowded)), "blocks")
+        links = links.union(stored(region_links(apart.join(sets, "id"), similarity_percent), "links-crowded"))
+        groups = component_labels(links)
     grouped = entries.join(groups.withColumnRenamed("node", "id"), "id", "left").where("copies > 1 or component is not null")
     grouped = stored(grouped.select("set_key", F.coalesce("component", "id").alias("component")), "grouped")
     joined = described.select("id", "n_shingles", "set_key").join(grouped, "set_key", "left")
