@@ -152,14 +152,22 @@ def json_string_at(text: Column, path: str) -> Column:
     return F.when(kind == "STRING", F.try_variant_get(v, inner, "string"))
 
 
+def _with_json_fields(env: DataFrame, schema: StructType) -> DataFrame:
+    """``env`` with ``_fields``, the fields of each JSON value as text.
+
+    As a column of its own it is parsed once a message. Fields taken straight from ``from_json`` would each parse
+    the whole message again, since Spark narrows the schema to the one field.
+    """
+    return env.withColumn("_fields", F.from_json(value_text(), text_schema(schema)))
+
+
 def decode_json_text(env: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Parse JSON object values whose fields all arrive as text into typed columns.
 
     Adds ``_decoded`` (the value is a JSON object) and ``_bad_fields`` (how many non-empty fields
     did not convert), so callers can route undecodable messages to a quarantine.
     """
-    text = value_text()
-    raw = F.from_json(text, text_schema(schema))
+    text, raw = value_text(), F.col("_fields")
     converted = [_text_to(raw[f.name], f.dataType).alias(f.name) for f in schema.fields]
     bad = sum(
         (
@@ -172,7 +180,7 @@ def decode_json_text(env: DataFrame, schema: StructType, keep: Sequence[str] = (
         ),
         F.lit(0),
     )
-    return env.select(
+    return _with_json_fields(env, schema).select(
         *[F.col(k) for k in keep],
         *converted,
         is_json_object(text).alias("_decoded"),
@@ -187,15 +195,13 @@ def decode_json_values(env: DataFrame, schema: StructType, wrapped: Sequence[str
     Every field is read as raw JSON text first, because a typed reader would turn a quoted or
     fractional number into NULL.
     """
-    text = value_text()
-    raw = F.from_json(text, text_schema(schema))
-    cols = []
+    raw, cols = F.col("_fields"), []
     for f in schema.fields:
         field = raw[f.name]
         if f.name in wrapped:
             field = F.get(F.from_json(field, "array<string>"), 0)
         cols.append(_text_to(field, f.dataType).alias(f.name))
-    return env.select(*cols)
+    return _with_json_fields(env, schema).select(*cols)
 
 
 def extract_json_id(env: DataFrame, path: str = "$.meta.id", keep: Sequence[str] = ENVELOPE_ID) -> DataFrame:

@@ -11,7 +11,7 @@ from fareway.session import work_path
 from fareway.sources.tables import read_table
 from fareway.streaming.transforms import decode_green_trips
 from tests.conftest import data_dir
-from tests.oracle import rows_of_spark
+from tests.oracle import plan_text, rows_of_spark
 
 ENV = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
 
@@ -143,3 +143,8 @@ def test_malformed_documents_go_to_the_rejected_output(spark):
     path = work_path(spark, "rejected")
     assert {r.offset: r.is_valid for r in messaging.reject_malformed(env, path).collect()} == {0: True, 1: False, 2: False}
     assert sorted((r.offset, r.value and bytes(r.value)) for r in spark.read.parquet(path).collect()) == [(1, b"{cut"), (2, None)]
+
+
+def test_json_messages_are_parsed_once(spark):
+    plan = plan_text(messaging.decode_yellow_json_messages(_env(spark, ["{}"])).select("VendorID", "payment_type", "extra"))
+    assert plan.split("Physical Plan")[-1].count("from_json(StructField(") == 1
