@@ -21,6 +21,7 @@ from pyspark.sql.types import StructField, StructType
 
 from fareway.functions.columns import money, row_fingerprint, time_text
 from fareway.schemas import ddl_schema
+from fareway.session import work_path
 
 
 @dataclass(frozen=True)
@@ -241,16 +242,23 @@ def insert_unseen(batch: DataFrame, spec: ServiceSpec, target_path: str, files:
     """Insert conformed rows of several monthly files, equal to loading the files month by month.
 
     A fingerprint's rows are kept only from the earliest file holding it (all of that file's
-    repeats), then rows already in the target are dropped, and the rest is appended once. The
-    earliest month per fingerprint is a grouped aggregate (partial, so a hot fingerprint stays cheap)
-    joined back on the fingerprint. Returns the rows inserted from each of ``files``.
+    repeats), then rows already in the target are dropped, and the rest is appended once. Only
+    fingerprints are shuffled to find those in files of several months. These are usually few and are stored,
+    so that the planner knows their number and can leave the rows where they are until they are written.
+    Returns the rows inserted from each of ``files``.
     """
-    schema = merged_schema(spec)
-    target = ensure_table(batch.sparkSession, target_path, schema, [PARTITION_COLUMN])
-    batch = batch.withColumn("_file_month", file_month(F.col("filename")))
-    first = batch.groupBy("unique_row_id").agg(F.min("_file_month").alias("_file_month"))
-    earliest = batch.join(first, ["unique_row_id", "_file_month"], "left_semi").drop("_file_month")
-    return append_partitioned(merge_new_rows(target, earliest, [PARTITION_COLUMN, "unique_row_id"]), target_path, schema, files)
+    spark, schema = batch.sparkSession, merged_schema(spec)
+    target = ensure_table(spark, target_path, schema, [PARTITION_COLUMN])
+    month = F.coalesce(F.regexp_replace(file_month(F.col("filename")), "-", "").try_cast("int"), F.lit(0))
+    months = batch.groupBy("unique_row_id").agg(F.min(month).alias("_first"), F.max(month).alias("_last"))
+    path = work_path(spark, "repeated-fingerprints")
+    months.where("_first < _last").select("unique_row_id", "_first").write.parquet(path)
+    repeated = spark.read.parquet(path)
+    later = (batch["unique_row_id"] == repeated["unique_row_id"]) & (month > repeated["_first"])
+    rows = batch.join(repeated, later, "left_anti")
+    if not target.isEmpty():
+        rows = merge_new_rows(target, rows, [PARTITION_COLUMN, "unique_row_id"])
+    return append_partitioned(rows, target_path, schema, files)
 
 
 def backfill(spark: SparkSession, raw: DataFrame, spec: ServiceSpec, months: Sequence[str], target_path: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fareway.operators import loading
 from fareway.operators.loading import GREEN, YELLOW, backfill, load_month
 from fareway.plans import loads
 from fareway.session import work_path
@@ -102,6 +103,13 @@ def test_a_gzip_csv_file_loads_like_the_table(spark, service):
     assert loads.load_csv_month(spark, folder, target, month.schema, service).count() == count
 
 
+def test_backfill_leaves_rows_in_place_until_written(spark, monkeypatch):
+    append, plans = loading.append_partitioned, []
+    monkeypatch.setattr(loading, "append_partitioned", lambda rows, *rest: plans.append(plan_text(rows)) or append(rows, *rest))
+    backfill(spark, read_table(spark, _root(), "yellow_trips"), YELLOW, ["2019-09", "2019-10"], work_path(spark, "in-place"))
+    assert plans and "hashpartitioning(unique_row_id" not in plans[0]
+
+
 def test_fhv_backfill_equals_monthly_loads(spark):
     names = [r.filename for r in read_table(spark, _root(), "fhv_trips").select("filename").distinct().orderBy("filename").limit(2).collect()]
     months = [name.rsplit("_", 1)[1][:7] for name in names]
