@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -67,7 +68,7 @@ def _fast_encoder(content: bytes) -> TextEncoder:
     """Encoder over the compiled BPE of tiktoken, given the same vocabulary as ranks."""
     vocabulary = ByteVocabulary(content)
     encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ids, special_tokens={})
-    return TextEncoder(lambda piece: array("I", encoding.encode_ordinary(piece)).tobytes(), vocabulary.special)
+    return TextEncoder(lambda piece: array("I", encoding.encode_ordinary(piece)).tobytes(), vocabulary.special, remembered=100_000)
 
 
 def pack_documents(documents: DataFrame, vocabulary_path: str, *, length: int = 2048, end_id: int = 1,
@@ -87,25 +88,26 @@ def pack_documents(documents: DataFrame, vocabulary_path: str, *, length: int =
     def curve_key(texts: pd.Series) -> pd.Series:
         return pd.Series(hilbert_keys(text_points(texts)))
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = loaded_once(_fast_encoder, content.value)
         end = end_id.to_bytes(4, "little")
         sequence, filled = TaskContext.get().partitionId() << 33, 0
-        for batch in batches:
+        for part in (batch.slice(first, 500) for batch in batches for first in range(0, batch.num_rows, 500)):  # few texts at once are held twice
             pieces = []
-            for doc_id, body in zip(batch["id"], batch["text"]):
-                ids = encoder.encode(body) + end
+            for row, body in enumerate(part.column(1)):
+                ids = encoder.encode(body.as_py()) + end
                 total, start = len(ids) // 4, 0
                 while start < total:
                     taken = min(total - start, length - filled)
-                    pieces.append((doc_id, start, taken, ids[4 * start : 4 * (start + taken)], total, sequence, filled))
+                    pieces.append((row, start, taken, ids[4 * start : 4 * (start + taken)], total, sequence, filled))
                     start, filled = start + taken, filled + taken
                     if filled == length:
                         sequence, filled = sequence + 1, 0
-            yield pd.DataFrame(pieces, columns=names)
+            places, *columns = map(pa.array, zip(*pieces))
+            yield pa.RecordBatch.from_arrays([part.column(0).take(places), *columns], names)
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     names = [id_column, *(column.split()[0] for column in PIECES.split(", "))]
     # the id splits the many copies of one text, which share a key, over partitions
     ordered = rows.withColumn("key", curve_key("text")).repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-    return ordered.select("id", "text").mapInPandas(pack, f"`{id_column}` {rows.schema['id'].dataType.simpleString()}, {PIECES}")
+    return ordered.select("id", "text").mapInArrow(pack, f"`{id_column}` {rows.schema['id'].dataType.simpleString()}, {PIECES}")
