@@ -124,15 +124,25 @@ def test_many_edited_copies_join_their_original(spark):
     assert [r["doc_id"] for r in groups.where("component_id != 0").collect()] == []
 
 
-def test_every_pair_is_found_in_a_crowd(spark, monkeypatch):
+@pytest.fixture
+def crowd(spark, monkeypatch):
     # Made-up texts: two of a pair are 0.81 alike, all others 0.79, so that many share a region.
     monkeypatch.setattr(near_duplicates, "REGION_SHINGLES", 4000)
     common = " ".join(f"w{i}" for i in range(400))
     texts = [(i, " ".join([common, *(f"p{i // 2}x{k}" for k in range(4)), *(f"o{i}x{k}" for k in range(48))])) for i in range(200)]
-    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string").repartition(8), shingle_words=1)
+    return spark.createDataFrame(texts, "doc_id long, text string").repartition(8)
+
+
+def test_every_pair_is_found_in_a_crowd(crowd):
+    groups = near_duplicates.near_duplicate_groups(crowd, shingle_words=1)
     assert [r["doc_id"] for r in groups.collect() if r["component_id"] != r["doc_id"] // 2 * 2] == []
 
 
+def test_pipeline_keeps_one_of_each_pair_in_a_crowd(spark, crowd):
+    kept = corpus_pipeline.keep_one_of_each_group(spark, crowd, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 200, 2))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("select 900L, 901L"))
     labels = {r["node"]: r["component"] for r in component_labels(links).collect()}
