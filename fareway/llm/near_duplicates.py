@@ -7,6 +7,8 @@ until one task can hold it. Within a region, full shingle sets are compared, but
 groups: a document that joins a group needs no further links to it. So a region yields fewer links than
 it has documents, however many of them are alike. Documents with equal sets are one entry of the forest.
 What such cuts keep apart is compared at the end, in blocks, where groups are still separate by then.
+The forest finds nearly all links. The few similar documents that share no region are found by their rarest
+shingles, which every similar pair has in common, so that no link is left to chance.
 """
 
 from __future__ import annotations
@@ -21,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareway.llm.components import component_labels
+from fareway.llm.rare_shingles import BUCKETS, buckets, packed_counts, possible_pairs, rarest_shingles, shared_shingles, total_counts
 from fareway.llm.word_hashes import mix, shingle_set, word_hashes
 from fareway.session import work_path
 
 #: Trees of the forest, and MinHash values of 16 bits kept per tree.
 TREES, DEPTH = 24, 8
-#: Values that neighbours share at least. At a similarity of 0.8, all but one in 1,000 pairs share as many in some tree.
+#: Values that neighbours share at least. At a similarity of 0.8, all but one in 1,000 pairs share as many in some tree;
+#: ``unmet_pairs`` has the rest.
 LEAST_DEPTH = 6
 #: The trees are searched in two steps. The second only looks at regions that still hold several groups.
 STEPS = (range(8), range(8, TREES))
@@ -57,22 +61,29 @@ def signature(shingles: np.ndarray) -> bytes:
 def document_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     """id, n_shingles, set_key (equal for equal sets) and labels of each document.
 
-    Documents without words have no set key.
+    Documents without words have no set key. The column counts has, in a few rows, the ``packed_counts`` of many documents.
     """
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            rows, counts = [], np.zeros(BUCKETS, dtype=np.int32)
             for doc_id, words in zip(batch["id"], word_hashes(batch["text"])):
                 shingles = shingle_set(words, shingle_words)
+                np.add.at(counts, buckets(shingles), 1)
                 if len(shingles):
                     key = shingles.sum().tobytes() + mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum().tobytes()
                     rows.append((doc_id, len(shingles), key, signature(shingles)))
                 else:
                     rows.append((doc_id, 0, None, None))
-            yield pd.DataFrame(rows, columns=["id", "n_shingles", "set_key", "labels"])
+            described = pd.DataFrame(rows, columns=["id", "n_shingles", "set_key", "labels"])
+            yield described.assign(counts=[packed_counts(counts), *[None] * (len(rows) - 1)][: len(rows)])
 
-    return documents.mapInPandas(describe, "id long, n_shingles long, set_key binary, labels binary")
+    return documents.mapInPandas(describe, "id long, n_shingles long, set_key binary, labels binary, counts binary")
+
+
+def region_key(depth: int) -> str:
+    """SQL for the region of a document's ``labels`` in a ``tree``, by its first ``depth`` values there."""
+    return f"xxhash64(tree, substring(labels, tree * {2 * DEPTH} + 1, {2 * depth}))"
 
 
 def regions(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -82,8 +93,7 @@ def regions(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     dealt out by chance, differently in each tree. The second table holds the regions that were cut or dealt
     out, as they were before (region, id, n_shingles), if there are any; ``blocks`` covers all their pairs.
     """
-    prefix = lambda depth: f"xxhash64(tree, substring(labels, tree * {2 * DEPTH} + 1, {2 * depth}))"
-    trees = F.expr(f"transform(sequence(0, {TREES - 1}), tree -> struct(tree, {prefix(LEAST_DEPTH)} as region))")
+    trees = F.expr(f"transform(sequence(0, {TREES - 1}), tree -> struct(tree, {region_key(LEAST_DEPTH)} as region))")
     placed = entries.select("id", "n_shingles", F.explode(trees).alias("place")).select("id", "n_shingles", "place.*")
     found = crowded = None
     for depth in range(LEAST_DEPTH, DEPTH + 2):
@@ -97,7 +107,7 @@ def regions(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         if crowded is None:
             crowded = placed.select("region", "id", "n_shingles")
         if depth < DEPTH:
-            deeper = placed.drop("region", "load").join(entries.select("id", "labels"), "id").withColumn("region", F.expr(prefix(depth + 1)))
+            deeper = placed.drop("region", "load").join(entries.select("id", "labels"), "id").withColumn("region", F.expr(region_key(depth + 1)))
             placed = deeper.drop("labels").checkpoint()
         elif depth == DEPTH:
             placed = placed.withColumn("region", F.expr(f"xxhash64(region, pmod(xxhash64(id, tree), load div {REGION_SHINGLES // 2} + 1))")).drop("load").checkpoint()
@@ -122,6 +132,13 @@ def blocks(crowded: DataFrame) -> DataFrame:
     return met.select(F.expr("xxhash64(region, least(block, other), greatest(block, other))").alias("region"), "id", "component")
 
 
+def unmet_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Those ``pairs`` (a, b) of ``entries`` that share no region in any tree, so that no region compares them."""
+    places = entries.select("id", F.expr(f"transform(sequence(0, {TREES - 1}), tree -> {region_key(LEAST_DEPTH)})").alias("places"))
+    one, other = (places.select(F.col("id").alias(name), F.col("places").alias(f"places_{name}")) for name in "ab")
+    return pairs.join(one, "a").join(other, "b").where(~F.arrays_overlap("places_a", "places_b")).select("a", "b").distinct()
+
+
 def joining_links(sets: list[np.ndarray], groups: np.ndarray, similarity_percent: int) -> Iterator[tuple[int, int]]:
     """Pairs of similar sets, by place, that join all ``groups`` which any such pair joins.
 
@@ -228,6 +245,16 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 5, simil
         apart = stored(blocks(with_components(crowded)), "blocks")
         links = links.union(stored(region_links(apart.join(sets, "id"), similarity_percent), "links-crowded"))
         groups = component_labels(links)
+    copies = stored(known.select("id").join(entries.select("id"), "id", "left_anti"), "copies")
+    distinct_texts = rows.where("id is not null").join(copies, "id", "left_anti")
+    groups = stored(groups, "groups")  # so that the planner knows the table's size
+    shared = stored(shared_shingles(with_components(rarest_shingles(distinct_texts, total_counts(described), shingle_words, similarity_percent))), "shared")
+    unmet = stored(unmet_pairs(possible_pairs(shared, similarity_percent), entries), "unmet")
+    if not unmet.isEmpty():
+        members = with_components(unmet.select(F.xxhash64("a", "b").alias("region"), F.explode(F.array("a", "b")).alias("id")))
+        unmet_sets = rows.join(stored(members.select("id").distinct(), "unmet-ids"), "id", "left_semi").select("id", shingles_of("text").alias("shingles"))
+        links = links.union(stored(region_links(members.join(unmet_sets, "id"), similarity_percent), "links-unmet"))
+        groups = component_labels(links)
     grouped = entries.join(groups.withColumnRenamed("node", "id"), "id", "left").where("copies > 1 or component is not null")
     grouped = stored(grouped.select("set_key", F.coalesce("component", "id").alias("component")), "grouped")
     joined = described.select("id", "n_shingles", "set_key").join(grouped, "set_key", "left")

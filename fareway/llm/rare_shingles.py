@@ -1,0 +1,103 @@
+"""Every pair of sets that can reach a similarity, by the rarest shingles that they share.
+
+All shingles are put in one order, rare ones first. Two sets that are alike enough then have shingles in common
+among the first few of each, which is certain for any order: that rare ones lead only keeps the pairs few.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fareway.llm.word_hashes import shingle_set, word_hashes
+
+#: Shingles are counted by the first bits of their hashes.
+COUNTED_BITS = 20
+BUCKETS = 1 << COUNTED_BITS
+#: Slices in which counts are summed up, each in one task at most.
+SLICES = 128
+#: Of the shingles that similar sets share at least, one in so many must be among the rarest of both, besides the first.
+SHARED_PART = 40
+#: Texts that a task works on at a time.
+TEXTS = 500
+
+
+def buckets(shingles: np.ndarray) -> np.ndarray:
+    """The bucket in which each shingle is counted."""
+    return (shingles >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Counts of all buckets as 16-bit numbers; more than those hold count as the largest."""
+    return np.minimum(counts, 0xFFFF).astype(np.uint16).tobytes()
+
+
+def total_counts(parts: DataFrame) -> np.ndarray:
+    """The sum of all ``packed_counts`` in the column counts."""
+    size = 2 * BUCKETS // SLICES
+    slices = F.expr(f"transform(sequence(0, {SLICES - 1}), place -> struct(place, substring(counts, place * {size} + 1, {size}) as part))")
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(size // 2, dtype=np.int64)
+        for part in rows["part"]:
+            total += np.frombuffer(part, dtype=np.uint16)
+        return pd.DataFrame({"place": rows["place"].iloc[:1], "total": [total.tobytes()]})
+
+    totals = np.zeros((SLICES, size // 2), dtype=np.int64)
+    for row in parts.where("counts is not null").select(F.inline(slices)).groupBy("place").applyInPandas(add, "place int, total binary").collect():
+        totals[row["place"]] = np.frombuffer(row["total"], dtype=np.int64)
+    return totals.ravel()
+
+
+def rarest_shingles(documents: DataFrame, bucket_totals: np.ndarray, shingle_words: int, similarity_percent: int) -> DataFrame:
+    """id, n_shingles and the rarest shingles of each of the ``documents`` (id, text) that has words.
+
+    A set of n shingles shares at least s = n * similarity_percent / 100 with any similar one. So 1 + s / SHARED_PART
+    shared ones are among its first n - s + 1 + s / SHARED_PART.
+    """
+    counts = documents.sparkSession.sparkContext.broadcast(bucket_totals)
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(start, TEXTS) for whole in batches for start in range(0, whole.num_rows, TEXTS)):
+            ids, sizes, rarest = [], [], []
+            for doc_id, words in zip(batch.column("id").to_pylist(), word_hashes(batch.column("text").to_pylist())):
+                shingles = shingle_set(words, shingle_words)
+                if len(shingles):
+                    shared = -(-len(shingles) * similarity_percent // 100)
+                    first = len(shingles) - shared + 1 + shared // SHARED_PART
+                    ids.append(doc_id)
+                    sizes.append(len(shingles))
+                    rarest.append(shingles[np.lexsort((shingles, counts.value[buckets(shingles)]))[:first]].view(np.int64))
+            ends = np.cumsum([0, *map(len, rarest)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *rarest])))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), lists], ["id", "n_shingles", "rarest"])
+
+    return documents.mapInArrow(describe, "id long, n_shingles long, rarest array<long>")
+
+
+def shared_shingles(described: DataFrame) -> DataFrame:
+    """shingle, id, n_shingles and component, for the rarest shingles that several components share."""
+    same = Window.partitionBy("shingle")
+    rows = described.select(F.explode("rarest").alias("shingle"), "id", "n_shingles", "component")
+    return rows.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)}).where("low < high").drop("low", "high")
+
+
+def possible_pairs(shared: DataFrame, similarity_percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that can be similar by what they have in common in ``shared``.
+
+    Of each shingle's documents, those outside its largest component are paired with all others.
+    """
+    sizes = shared.groupBy("shingle", "component").count()
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    marked = shared.join(largest, "shingle")
+    one, other = marked.where("component != main").alias("one"), marked.alias("other")
+    smaller, larger = F.least("one.n_shingles", "other.n_shingles"), F.greatest("one.n_shingles", "other.n_shingles")
+    once = F.expr("one.component != other.component and (other.component = other.main or one.id < other.id)")
+    met = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & once & (100 * smaller >= similarity_percent * larger))
+    pairs = met.groupBy(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).agg(F.count("*").alias("shared"), F.min(smaller).alias("n"))
+    return pairs.where(f"shared > (n * {similarity_percent} + 99) div 100 div {SHARED_PART}").select("a", "b")

@@ -143,6 +143,15 @@ def test_pipeline_keeps_one_of_each_pair_in_a_crowd(spark, crowd):
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 200, 2))
 
 
+def test_similar_texts_that_share_no_region_are_linked(spark):
+    # Made-up texts: two of a pair are 0.8 alike. Those of pairs 154, 1584 and 3065 have too few MinHash values in common.
+    pairs = [0, 1, 154, 1584, 3065]
+    texts = [(2 * i + j, " ".join([*(f"p{i}x{k}" for k in range(8)), f"o{2 * i + j}"])) for i in pairs for j in range(2)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(documents, shingle_words=1)
+    assert {r["doc_id"]: r["component_id"] for r in groups.collect()} == {2 * i + j: 2 * i for i in pairs for j in range(2)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("select 900L, 901L"))
     labels = {r["node"]: r["component"] for r in component_labels(links).collect()}
