@@ -7,8 +7,7 @@ until one task can hold it. Within a region, full shingle sets are compared, but
 groups: a document that joins a group needs no further links to it. So a region yields fewer links than
 it has documents, however many of them are alike. Documents with equal sets are one entry of the forest.
 What such cuts keep apart is compared at the end, in blocks, where groups are still separate by then.
-The forest finds nearly all links. The few similar documents that share no region are found by their rarest
-shingles, which every similar pair has in common, so that no link is left to chance.
+The forest has so many trees that similar documents share a region in one of them in all but one in 10^9 cases.
 """
 
 from __future__ import annotations
@@ -23,80 +22,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareway.llm.components import component_labels
-from fareway.llm.rare_shingles import BUCKETS, buckets, packed_counts, possible_pairs, rarest_shingles, shared_shingles, total_counts
 from fareway.llm.word_hashes import mix, shingle_set, word_hashes
 from fareway.session import work_path
 
-#: Trees of the forest, and MinHash values of 16 bits kept per tree.
-TREES, DEPTH = 24, 8
-#: Values that neighbours share at least. At a similarity of 0.8, all but one in 1,000 pairs share as many in some tree;
-#: ``unmet_pairs`` has the rest.
-LEAST_DEPTH = 6
-#: The trees are searched in two steps. The second only looks at regions that still hold several groups.
-STEPS = (range(8), range(8, TREES))
+#: MinHash values of 8 bits of each document, which are dealt into the trees.
+VALUES = 432
+#: Share of the pairs of just the similarity asked for that may have no region in common.
+UNMET = 1e-9
+#: How many values more than at first the documents of a region that was cut share.
+DEEPER = 2
+#: Trees searched in the first of two steps. The second only looks at regions that still hold several groups.
+FIRST_TREES = 8
 #: Shingles of all sets of a region, beyond which it is cut.
 REGION_SHINGLES = 1 << 20
 
 _random = np.random.default_rng(2024)
-_FACTORS = _random.integers(1, 1 << 31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _random.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32)
+_FACTORS = _random.integers(1, 1 << 31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _random.integers(0, 1 << 32, VALUES, dtype=np.uint32)
+
+
+def least_depth(similarity_percent: int) -> int:
+    """How many values neighbours share at least: as many as leave enough trees for all but ``UNMET`` of the similar pairs."""
+    met = lambda depth: (similarity_percent / 100) ** depth
+    return max((depth for depth in range(1, 17) if (1 - met(depth)) ** (VALUES // depth) <= UNMET), default=1)
 
 
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """Smallest value of each of TREES * DEPTH hash functions over a set of shingle hashes."""
+    """Smallest value of each of VALUES hash functions over a set of shingle hashes."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     lowest = np.full(len(_FACTORS), 0xFFFFFFFF, dtype=np.uint32)
-    for start in range(0, len(short), 4096):
-        part = short[start : start + 4096, None] * _FACTORS + _SHIFTS
+    for start in range(0, len(short), 512):
+        part = short[start : start + 512, None] * _FACTORS + _SHIFTS
         np.minimum(lowest, part.min(axis=0), out=lowest)
     return lowest
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """Big-endian tree labels, one after another."""
-    spread = mix(min_hashes(shingles).astype(np.uint64) + np.arange(1, TREES * DEPTH + 1, dtype=np.uint64))
-    return (spread & np.uint64(0xFFFF)).astype(">u2").tobytes()
+    """The values of all trees, one after another; the first ones follow once more, for regions that are cut in the last tree."""
+    spread = mix(min_hashes(shingles).astype(np.uint64) + np.arange(1, VALUES + 1, dtype=np.uint64)).astype(np.uint8)
+    return spread.tobytes() + spread[:DEEPER].tobytes()
 
 
 def document_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     """id, n_shingles, set_key (equal for equal sets) and labels of each document.
 
-    Documents without words have no set key. The column counts has, in a few rows, the ``packed_counts`` of many documents.
+    Documents without words have no set key.
     """
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, counts = [], np.zeros(BUCKETS, dtype=np.int32)
+            rows = []
             for doc_id, words in zip(batch["id"], word_hashes(batch["text"])):
                 shingles = shingle_set(words, shingle_words)
-                np.add.at(counts, buckets(shingles), 1)
                 if len(shingles):
                     key = shingles.sum().tobytes() + mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum().tobytes()
                     rows.append((doc_id, len(shingles), key, signature(shingles)))
                 else:
                     rows.append((doc_id, 0, None, None))
-            described = pd.DataFrame(rows, columns=["id", "n_shingles", "set_key", "labels"])
-            yield described.assign(counts=[packed_counts(counts), *[None] * (len(rows) - 1)][: len(rows)])
-
-    return documents.mapInPandas(describe, "id long, n_shingles long, set_key binary, labels binary, counts binary")
+            yield pd.DataFrame(rows, columns=["id", "n_shingles", "set_key", "labels"])
 
+    return documents.mapInPandas(describe, "id long, n_shingles long, set_key binary, labels binary")
 
-def region_key(depth: int) -> str:
-    """SQL for the region of a document's ``labels`` in a ``tree``, by its first ``depth`` values there."""
-    return f"xxhash64(tree, substring(labels, tree * {2 * DEPTH} + 1, {2 * depth}))"
 
+def regions(entries: DataFrame, least: int) -> tuple[DataFrame, DataFrame | None]:
+    """tree, region and id: the regions with several of the ``entries`` (id, n_shingles, labels), which share ``least`` values.
 
-def regions(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """tree, region and id: the regions with several of the ``entries`` (id, n_shingles, labels).
-
-    An entry is in one region of each tree at most. A region that is too large even among equal labels is
-    dealt out by chance, differently in each tree. The second table holds the regions that were cut or dealt
-    out, as they were before (region, id, n_shingles), if there are any; ``blocks`` covers all their pairs.
+    An entry is in one region of each tree at most. A region that is too large is cut by the values that follow,
+    and one that is too large even then is dealt out by chance. The second table holds the regions that were cut or
+    dealt out, as they were before (region, id, n_shingles), if there are any; ``blocks`` covers all their pairs.
     """
-    trees = F.expr(f"transform(sequence(0, {TREES - 1}), tree -> struct(tree, {region_key(LEAST_DEPTH)} as region))")
+    prefix = lambda depth: f"xxhash64(tree, substring(labels, tree * {least} + 1, {depth}))"
+    trees = F.expr(f"transform(sequence(0, {VALUES // least - 1}), tree -> struct(tree, {prefix(least)} as region))")
     placed = entries.select("id", "n_shingles", F.explode(trees).alias("place")).select("id", "n_shingles", "place.*")
     found = crowded = None
-    for depth in range(LEAST_DEPTH, DEPTH + 2):
+    for depth in range(least, least + DEEPER + 2):
         sizes = placed.groupBy("region").agg(F.count("*").alias("held"), F.sum("n_shingles").alias("load")).where("held > 1").select("region", "load").checkpoint()
         light = placed.join(sizes.where(F.col("load") <= REGION_SHINGLES), "region").select("tree", "region", "id")
         found = light if found is None else found.union(light)
@@ -106,14 +105,20 @@ def regions(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         placed = placed.join(heavy, "region")
         if crowded is None:
             crowded = placed.select("region", "id", "n_shingles")
-        if depth < DEPTH:
-            deeper = placed.drop("region", "load").join(entries.select("id", "labels"), "id").withColumn("region", F.expr(region_key(depth + 1)))
+        if depth < least + DEEPER:
+            deeper = placed.drop("region", "load").join(entries.select("id", "labels"), "id").withColumn("region", F.expr(prefix(depth + 1)))
             placed = deeper.drop("labels").checkpoint()
-        elif depth == DEPTH:
+        elif depth == least + DEEPER:
             placed = placed.withColumn("region", F.expr(f"xxhash64(region, pmod(xxhash64(id, tree), load div {REGION_SHINGLES // 2} + 1))")).drop("load").checkpoint()
     return found.union(placed.select("tree", "region", "id")), crowded
 
 
+def different_regions(placed: DataFrame) -> DataFrame:
+    """``placed`` (tree, region, id) with one region, that of the lowest tree, of those that hold the same documents."""
+    held = placed.groupBy("region").agg(F.min("tree").alias("tree"), F.count("*").alias("held"), F.bit_xor(F.xxhash64("id")).alias("one"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("other"))
+    return placed.join(held.groupBy("held", "one", "other").agg(F.min_by("region", "tree").alias("region")), "region", "left_semi")
+
+
 def blocks(crowded: DataFrame) -> DataFrame:
     """Regions that one task can hold, in which all documents of different components of a larger one meet.
 
@@ -132,13 +137,6 @@ def blocks(crowded: DataFrame) -> DataFrame:
     return met.select(F.expr("xxhash64(region, least(block, other), greatest(block, other))").alias("region"), "id", "component")
 
 
-def unmet_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Those ``pairs`` (a, b) of ``entries`` that share no region in any tree, so that no region compares them."""
-    places = entries.select("id", F.expr(f"transform(sequence(0, {TREES - 1}), tree -> {region_key(LEAST_DEPTH)})").alias("places"))
-    one, other = (places.select(F.col("id").alias(name), F.col("places").alias(f"places_{name}")) for name in "ab")
-    return pairs.join(one, "a").join(other, "b").where(~F.arrays_overlap("places_a", "places_b")).select("a", "b").distinct()
-
-
 def joining_links(sets: list[np.ndarray], groups: np.ndarray, similarity_percent: int) -> Iterator[tuple[int, int]]:
     """Pairs of similar sets, by place, that join all ``groups`` which any such pair joins.
 
@@ -220,8 +218,8 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 5, simil
     known = described.where(F.col("set_key").isNotNull() & F.col("id").isNotNull())
     # one entry per distinct set, named by its smallest id
     entries = stored(known.groupBy("set_key").agg(F.min_by(F.struct("id", "n_shingles", "labels"), "id").alias("first"), F.count("*").alias("copies")).select("set_key", "copies", "first.*"), "entries")
-    found, crowded = regions(entries)
-    placed = stored(found, "regions")
+    found, crowded = regions(entries, least_depth(similarity_percent))
+    placed = stored(different_regions(stored(found, "regions")), "different-regions")
     # only texts with neighbours are needed again, and their sets are stored once
     neighbours = placed.select("id") if crowded is None else placed.select("id").union(crowded.select("id"))
     involved = stored(neighbours.distinct(), "involved")
@@ -233,28 +231,18 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 5, simil
             return members.withColumn("component", F.col("id"))
         return members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    for trees in STEPS:
-        members = with_components(placed.where(F.col("tree").between(trees[0], trees[-1])).select("region", "id"))
+    for step, searched in enumerate([F.col("tree") < FIRST_TREES, F.col("tree") >= FIRST_TREES]):
+        members = with_components(placed.where(searched).select("region", "id"))
         if groups is not None:
             several = members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
             members = members.join(several, "region", "left_semi")
-        fresh = stored(region_links(members.join(sets, "id"), similarity_percent), f"links-{trees[0]}")
+        fresh = stored(region_links(members.join(sets, "id"), similarity_percent), f"links-{step}")
         links = fresh if links is None else links.union(fresh)
         groups = component_labels(links)
     if crowded is not None:
         apart = stored(blocks(with_components(crowded)), "blocks")
         links = links.union(stored(region_links(apart.join(sets, "id"), similarity_percent), "links-crowded"))
         groups = component_labels(links)
-    copies = stored(known.select("id").join(entries.select("id"), "id", "left_anti"), "copies")
-    distinct_texts = rows.where("id is not null").join(copies, "id", "left_anti")
-    groups = stored(groups, "groups")  # so that the planner knows the table's size
-    shared = stored(shared_shingles(with_components(rarest_shingles(distinct_texts, total_counts(described), shingle_words, similarity_percent))), "shared")
-    unmet = stored(unmet_pairs(possible_pairs(shared, similarity_percent), entries), "unmet")
-    if not unmet.isEmpty():
-        members = with_components(unmet.select(F.xxhash64("a", "b").alias("region"), F.explode(F.array("a", "b")).alias("id")))
-        unmet_sets = rows.join(stored(members.select("id").distinct(), "unmet-ids"), "id", "left_semi").select("id", shingles_of("text").alias("shingles"))
-        links = links.union(stored(region_links(members.join(unmet_sets, "id"), similarity_percent), "links-unmet"))
-        groups = component_labels(links)
     grouped = entries.join(groups.withColumnRenamed("node", "id"), "id", "left").where("copies > 1 or component is not null")
     grouped = stored(grouped.select("set_key", F.coalesce("component", "id").alias("component")), "grouped")
     joined = described.select("id", "n_shingles", "set_key").join(grouped, "set_key", "left")

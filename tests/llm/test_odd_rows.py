@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ import corpus_pipeline
 from fareway.llm import byte_pairs, host_rules, multi_index, near_duplicates, piece_counts, queries, surrogates, url_filter, warc
 from fareway.llm.components import component_labels
 from fareway.llm.merging import merge_with_heap, merge_with_rank_array
+from fareway.session import work_path
 
 # Columns that operators use for themselves; the values are made up.
 CLASHING = ("id", "score", "predicted", "ids", "n_tokens", "host", "bad_host", "key", "rows", "kept", "component", "found_personal_data", "found_personal_datanew")
@@ -144,7 +147,7 @@ def test_pipeline_keeps_one_of_each_pair_in_a_crowd(spark, crowd):
 
 
 def test_similar_texts_that_share_no_region_are_linked(spark):
-    # Made-up texts: two of a pair are 0.8 alike. Those of pairs 154, 1584 and 3065 have too few MinHash values in common.
+    # Made-up texts: two of a pair are 0.8 alike. A forest of 24 trees missed pairs 154, 1584 and 3065.
     pairs = [0, 1, 154, 1584, 3065]
     texts = [(2 * i + j, " ".join([*(f"p{i}x{k}" for k in range(8)), f"o{2 * i + j}"])) for i in pairs for j in range(2)]
     documents = spark.createDataFrame(texts, "doc_id long, text string")
@@ -152,6 +155,26 @@ def test_similar_texts_that_share_no_region_are_linked(spark):
     assert {r["doc_id"]: r["component_id"] for r in groups.collect()} == {2 * i + j: 2 * i for i in pairs for j in range(2)}
 
 
+def test_all_similar_texts_share_a_region(spark):
+    # Made-up texts: two of a pair are 0.8 alike.
+    texts = [(2 * i + j, " ".join([*(f"p{i}x{k}" for k in range(8)), f"o{2 * i + j}"])) for i in range(4000) for j in range(2)]
+    sets = near_duplicates.document_sets(spark.createDataFrame(texts, "id long, text string"), 1)
+    found, _ = near_duplicates.regions(sets, near_duplicates.least_depth(80))
+    assert found.groupBy("region", F.expr("id div 2").alias("pair")).count().where("count = 2").select("pair").distinct().count() == 4000
+
+
+def test_common_phrases_leave_few_rows(spark, monkeypatch):
+    # Made-up texts of common phrases; only the last text is a near duplicate.
+    draw, folders = random.Random(3), []
+    phrases = [" ".join(f"w{draw.randrange(500)}" for _ in range(30)) for _ in range(300)]
+    texts = [" ".join(draw.sample(phrases, 10)) for _ in range(1000)]
+    documents = spark.createDataFrame([*enumerate(texts), (1000, texts[0] + " end")], "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "work_path", lambda *given: folders.append(work_path(*given)) or folders[-1])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(1000))
+    assert sum(spark.read.parquet(str(table)).count() for table in Path(urlparse(folders[0]).path).iterdir()) < 10 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("select 900L, 901L"))
     labels = {r["node"]: r["component"] for r in component_labels(links).collect()}
