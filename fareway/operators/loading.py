@@ -11,7 +11,7 @@ updated, and rows repeated inside one file are all kept.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -167,18 +167,27 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def append_partitioned(df: DataFrame, path: str, schema: StructType, files: Sequence[str] = ()) -> list[int]:
-    """Append rows to a day-partitioned table; returns how many came from each of ``files``.
+def counted_by_file(rows: DataFrame, files: Sequence[str]) -> tuple[DataFrame, Callable[[], list[int]]]:
+    """``rows``, and a function that gives how many of them came from each of ``files`` once they are written.
 
-    The rebalance hint lets adaptive execution gather each day into few files and split a
-    day that holds a large share of the rows over several tasks. Rows are counted as they are written.
+    Rows are counted as they pass, so the counts need no further scan.
     """
-    rows, written = df.to(schema).hint("rebalance", PARTITION_COLUMN), Observation()
+    written = Observation()
     counts = [F.count_if(F.col("filename") == name).alias(str(i)) for i, name in enumerate(files)]
     if counts:
         rows = rows.observe(written, *counts)
+    return rows, lambda: [written.get[str(i)] for i in range(len(files))]
+
+
+def append_partitioned(df: DataFrame, path: str, schema: StructType, files: Sequence[str] = ()) -> list[int]:
+    """Append rows to a day-partitioned table; returns how many came from each of ``files``.
+
+    The rebalance hint lets adaptive execution gather each day into few files and split a
+    day that holds a large share of the rows over several tasks.
+    """
+    rows, counts = counted_by_file(df.to(schema).hint("rebalance", PARTITION_COLUMN), files)
     rows.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
-    return [written.get[str(i)] for i in range(len(files))]
+    return counts()
 
 
 def merge_new_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

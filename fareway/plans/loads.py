@@ -24,6 +24,7 @@ from fareway.operators.loading import (
     SERVICES,
     backfill,
     conform_month,
+    counted_by_file,
     file_month,
     insert_unseen,
     load_month,
@@ -81,11 +82,11 @@ def load_trip_folder(spark: SparkSession, folder: str, target_root: str) -> Data
         files = {path.rsplit("/", 1)[1]: path for path in sorted(paths) if path.rsplit("/", 1)[1].startswith(f"{service}_")}
         if not files:
             continue
-        conform_month(with_source_file(read_csv(spark, list(files.values()))), spec).write.parquet(f"{unpacked}/{service}")
-        batch = spark.read.parquet(f"{unpacked}/{service}")
-        read = {row.filename: row["count"] for row in batch.groupBy("filename").count().collect()}
-        inserted = insert_unseen(batch, spec, f"{target_root}/{service}", list(files))
-        report += [(service, name, read.get(name, 0), new, read.get(name, 0) - new) for name, new in zip(files, inserted)]
+        trips = conform_month(with_source_file(read_csv(spark, list(files.values()))), spec)
+        trips, rows_read = counted_by_file(trips, list(files))
+        trips.write.parquet(f"{unpacked}/{service}")
+        inserted = insert_unseen(spark.read.parquet(f"{unpacked}/{service}"), spec, f"{target_root}/{service}", list(files))
+        report += [(service, name, read, new, read - new) for name, read, new in zip(files, rows_read(), inserted)]
     return spark.createDataFrame(report, LOAD_REPORT)
 
 

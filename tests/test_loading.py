@@ -140,3 +140,15 @@ def test_a_folder_of_files_loads_once_in_order_of_months(spark):
         ("2019-01-31", "2019-01", 1), ("2019-01-31", "2019-01", 1), ("2019-02-03", "2019-02", None)]
     assert all(f.metadata.get("comment") for f in stored.schema.fields if f.name != "pickup_day")
     assert {r.rows_inserted for r in loads.load_trip_folder(spark, folder, target).collect()} == {0}
+
+
+def test_rows_are_counted_by_file_while_they_are_written(spark):
+    names, context = ["a.csv", "b.csv", "none.csv"], spark.sparkContext
+    trips = spark.createDataFrame([("a.csv",), ("b.csv",), ("a.csv",), ("other.csv",), (None,)], "filename string")
+    context.setJobGroup("counted-by-file", "")
+    rows, counts = loading.counted_by_file(trips, names)
+    rows.write.parquet(work_path(spark, "counted"))
+    jobs = context.statusTracker().getJobIdsForGroup("counted-by-file")
+    assert counts() == [2, 1, 0]
+    assert context.statusTracker().getJobIdsForGroup("counted-by-file") == jobs
+    context.setLocalProperty("spark.jobGroup.id", None)
