Avro messages: decode whole columns, and compute each message once

Symptom: decode_avro_rides spent most of its CPU time in Python, several microseconds a message.
Evidence: decoding took one Python call per message and field. The filter on the schema id also made Spark compute messages twice when the same plan encodes them: three ArrowEvalPython steps. On 262,166 trips (0.01 GB) that took 407 JVM, 703 Python and 11 GC seconds a GB.
Fix: Arrow's functions now read a field from all messages of a batch at once. Messages without a value or with an unknown schema id are emptied before the decoder, not filtered, so no value is computed twice.
Effect: at 1 GB of input CPU 736 -> 403 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 68 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3821 -> 1688 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 98 -> 53 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 728 -> 375 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 69 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,9 +9,11 @@ so a truncated message whose first fields look fine is still rejected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,6 +230,13 @@ _AVRO_TYPES = {
     DoubleType: "double",
     StringType: "string",
 }
+_ARROW_TYPES = {
+    IntegerType: pa.int32(),
+    LongType: pa.int64(),
+    FloatType: pa.float32(),
+    DoubleType: pa.float64(),
+    StringType: pa.string(),
+}
 
 
 def avro_schema_json(name: str, schema: StructType) -> str:
@@ -241,6 +250,7 @@ def avro_schema_json(name: str, schema: StructType) -> str:
 def _avro_codec(kinds: Sequence[str]):
     """Encoder and decoder of one flat record layout, as self-contained closures.
 
+    The encoder takes one record; the decoder takes an Arrow column of messages and reads a field from all at once.
     The helpers are nested so that they travel to the executors with the UDF that uses them.
     """
     import struct as pack
@@ -257,17 +267,22 @@ def _avro_codec(kinds: Sequence[str]):
                 out.append(b)
                 return bytes(out)
 
-    def read_varint(buf: bytes, pos: int) -> tuple[int, int]:
-        shift = 0
-        z = 0
-        while True:
-            b = buf[pos]
-            pos += 1
-            z |= (b & 0x7F) << shift
-            if not b & 0x80:
-                break
-            shift += 7
-        return (z >> 1) ^ -(z & 1), pos
+    def without_start(messages: pa.Array, size: int) -> pa.Array:
+        return pc.binary_replace_slice(messages, 0, size, b"")
+
+    def read_numbers(messages: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The variable-length integer at the start of each message, and what follows it."""
+        def unsigned(n: int) -> pa.Scalar:
+            return pa.scalar(n, pa.uint64())
+
+        z, shift, unfinished = unsigned(0), 0, messages.is_valid()
+        while unfinished.true_count:
+            byte = pc.if_else(unfinished, pc.binary_slice(messages, 0, 1), b"\x00").cast(pa.binary(1)).view(pa.uint8()).cast(pa.uint64())
+            z = pc.bit_wise_or(z, pc.shift_left_checked(pc.bit_wise_and(byte, unsigned(0x7F)), unsigned(shift)))
+            messages = pc.if_else(unfinished, without_start(messages, 1), messages)
+            unfinished, shift = pc.greater(byte, unsigned(0x7F)), shift + 7
+        half, sign = (c.cast(pa.int64()) for c in (pc.shift_right(z, unsigned(1)), pc.bit_wise_and(z, unsigned(1))))
+        return pc.bit_wise_xor(half, pc.negate(sign)), messages
 
     def encode(values: Sequence) -> bytes:
         out = bytearray()
@@ -283,22 +298,21 @@ def _avro_codec(kinds: Sequence[str]):
                 out += zigzag_varint(len(data)) + data
         return bytes(out)
 
-    def decode(buf: bytes, pos: int = 5) -> list:
-        out = []
+    def decode(messages: pa.Array) -> list[pa.Array]:
+        out, rest = [], without_start(messages, 5)
         for kind in kinds:
             if kind in ("int", "long"):
-                v, pos = read_varint(buf, pos)
-            elif kind == "float":
-                (v,) = pack.unpack_from("<f", buf, pos)
-                pos += 4
-            elif kind == "double":
-                (v,) = pack.unpack_from("<d", buf, pos)
-                pos += 8
+                column, rest = read_numbers(rest)
+            elif kind in ("float", "double"):
+                size, dtype = (4, pa.float32()) if kind == "float" else (8, pa.float64())
+                column = pc.binary_slice(rest, 0, size).cast(pa.binary(size)).view(dtype)
+                rest = without_start(rest, size)
             else:
-                n, pos = read_varint(buf, pos)
-                v = buf[pos : pos + n].decode("utf-8")
-                pos += n
-            out.append(v)
+                lengths, rest = read_numbers(rest)
+                cuts = list(zip(rest.to_pylist(), lengths.to_pylist()))
+                column = pa.array([text[:n] for text, n in cuts], pa.binary()).cast(pa.string())
+                rest = pa.array([text[n:] for text, n in cuts], pa.binary())
+            out.append(column)
         return out
 
     return encode, decode
@@ -354,20 +368,25 @@ def decode_avro(env: DataFrame, schemas: dict[int, StructType], col: str = "valu
     """Decode header-framed Avro values, routing each message by its schema id.
 
     Messages with a NULL value or an unknown schema id are skipped. All schemas must share the
-    output layout of the first one; decoding runs on Arrow batches in the executors.
+    output layout of the first one; decoding runs on whole Arrow columns in the executors.
     """
     out_schema = next(iter(schemas.values()))
     decoders = {sid: _avro_codec(_kinds(s))[1] for sid, s in schemas.items()}
-    routed = env.where(F.col(col).isNotNull()).withColumn("_sid", schema_id(col))
-    routed = routed.where(F.col("_sid").isin(*decoders))
-
-    @F.pandas_udf(out_schema)
-    def decode(values: pd.Series, sids: pd.Series) -> pd.DataFrame:
-        rows = [decoders[int(s)](bytes(v)) for v, s in zip(values, sids)]
-        return pd.DataFrame(rows, columns=out_schema.fieldNames())
-
-    return routed.select(decode(F.col(col), F.col("_sid")).alias("_r")).select("_r.*")
-
+    layout = pa.schema([(f.name, _ARROW_TYPES[type(f.dataType)]) for f in out_schema.fields])
+    # Skipped messages are emptied here and dropped by the decoder: a filter on a value that the same
+    # plan computes would compute it twice.
+    known = schema_id(col).isin(*decoders)
+    routed = env.select(F.when(known, F.col(col)).alias("value"), F.when(known, schema_id(col)).alias("sid"))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sid, decoder in decoders.items():
+                messages = batch["value"].filter(pc.equal(batch["sid"], sid))
+                if len(messages):
+                    columns = [c.cast(f.type, safe=False) for c, f in zip(decoder(messages), layout)]
+                    yield pa.RecordBatch.from_arrays(columns, schema=layout)
+
+    return routed.mapInArrow(decode, out_schema)
 
 
 def last_offset(spark: SparkSession, path: str, before_batch: int | None = None) -> int:

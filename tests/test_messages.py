@@ -3,10 +3,12 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from fareway.operators.messages import decode_delimited, extract_json_id, split_malformed
+from fareway.operators.messages import decode_avro, decode_delimited, encode_avro, extract_json_id, split_malformed
 from fareway.plans import messaging
+from fareway.schemas import ddl_schema
 from fareway.session import work_path
 from fareway.sources.tables import read_table
 from fareway.streaming.transforms import decode_green_trips
@@ -79,6 +81,31 @@ def test_avro_round_trip(spark):
     assert rows_of_spark(decoded) == rows_of_spark(expected)
 
 
+def test_avro_fields_of_every_type_and_size(spark):
+    schema = ddl_schema("n int, big bigint, x float, y double, name string")
+    rows = [(0, -2**63, 0.5, -1e300, ""), (-2**31, 2**63 - 1, float("inf"), 0.1, "Zoë"), (64, -65, -0.25, 2.0, "a" * 200)]
+    env = encode_avro(spark.createDataFrame(rows + [(1, None, 1.0, 1.0, "skipped")], schema), ddl_schema("n int"), schema)
+    assert sorted(map(tuple, decode_avro(env, {2: schema}).collect())) == sorted(rows)
+
+
+def test_avro_messages_are_routed_by_schema_id(spark):
+    # Made-up messages: two schemas, an unknown id, another first byte, a header cut short, no bytes and NULL.
+    number, fraction = ddl_schema("n int, x float"), ddl_schema("n bigint, x double")
+    values = [b"\0\0\0\0\2" + b"\x03" + b"\0\0\0?", b"\0\0\0\0\7" + b"\x80\x01" + b"\0" * 6 + b"\xe0?" + b"more",
+              b"\0\0\0\0\3\x02", b"\1\0\0\0\2\x02", b"\0\0\0", b"", None]
+    env = spark.createDataFrame([(v,) for v in values], "value binary")
+    assert sorted(map(tuple, decode_avro(env, {2: number, 7: fraction}).collect())) == [(-2, 0.5), (64, 0.5)]
+    assert decode_avro(env.where("value is null"), {2: number}).collect() == []
+    cut = spark.createDataFrame([(values[0][:-1],), (values[0],)], "value binary")
+    with pytest.raises(Exception, match="ArrowInvalid"):
+        decode_avro(cut.coalesce(1), {2: number}).collect()
+
+
+def test_computed_avro_values_are_computed_once(spark):
+    yellow = read_table(spark, os.path.join(data_dir(), "sf0.001"), "yellow_trips")
+    assert plan_text(messaging.decode_avro_rides(messaging.encode_avro_rides(yellow)), "simple").count("ArrowEvalPython") == 1
+
+
 def test_json_validity_and_ids(spark):
     # Made-up change documents for the test: valid, truncated, heartbeat text, empty object,
     # a numeric id and a NULL value.
