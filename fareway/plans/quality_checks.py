@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.operators.quality import (
@@ -36,28 +36,34 @@ def fhv_checks(raw: DataFrame, staged: DataFrame, zones: DataFrame, severities:
 
 
 def staging_test_results(model: str, staged: DataFrame, zones: DataFrame, dropoff_severity: str = "warn") -> DataFrame:
-    """The five data tests of one staged trip model, from two aggregates over the same rows.
+    """The five data tests of one staged trip model, from one pass over its rows.
 
-    Zone keys are broadcast to flag orphan locations. One global aggregate counts NULL ids,
-    orphans and the distinct payment codes outside the accepted list (planned as a partial
-    aggregate by code); one aggregate per ``tripid`` finds repeated ids. Both read the same
-    staged rows, so the staging shuffle is computed once and reused.
+    Zone keys are broadcast to flag orphan locations. What the tests look at (ids, orphans and payment
+    codes outside the accepted list) is unpivoted to one column of values. Counting how often each value
+    occurs answers all five tests, so the staged rows are shuffled, sorted and read once.
     """
     keys = bounded_broadcast(zones.select(F.col("locationid").alias("_zone")).distinct())
     rows = staged.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type")
     for col, flag in (("pickup_locationid", "_pu_orphan"), ("dropoff_locationid", "_do_orphan")):
         rows = rows.join(keys, rows[col] == keys["_zone"], "left").select(
-            *rows.columns, (F.col(col).isNotNull() & F.col("_zone").isNull()).alias(flag)
+            *rows.columns, F.when(F.col(col).isNotNull() & F.col("_zone").isNull(), "orphan").alias(flag)
         )
-    outside = F.col("payment_type").isNotNull() & ~F.col("payment_type").isin(*ACCEPTED_PAYMENT_TYPES)
-    counts = rows.agg(
-        F.count_if(F.col("tripid").isNull()).alias("null_failures"),
-        F.count_if("_pu_orphan").alias("pu_failures"),
-        F.count_if("_do_orphan").alias("do_failures"),
-        F.count_distinct(F.when(outside, F.col("payment_type"))).alias("accepted_failures"),
-    )
-    repeats = rows.groupBy("tripid").agg(F.count(F.lit(1)).alias("n")).agg(
-        F.count_if(F.col("tripid").isNotNull() & (F.col("n") > 1)).alias("unique_failures")
+    outside = F.when(~F.col("payment_type").isin(*ACCEPTED_PAYMENT_TYPES), F.col("payment_type").cast("string"))
+    tested = rows.select("tripid", "_pu_orphan", "_do_orphan", outside.alias("_outside"))
+    values = tested.unpivot([], tested.columns, "tested", "value").groupBy("tested", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def found(column: str) -> Column:
+        return (F.col("tested") == column) & F.col("value").isNotNull()
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    failures = values.agg(
+        F.count_if(found("tripid") & (F.col("n") > 1)).alias("unique_failures"),
+        rows_where((F.col("tested") == "tripid") & F.col("value").isNull()).alias("null_failures"),
+        rows_where(found("_pu_orphan")).alias("pu_failures"),
+        rows_where(found("_do_orphan")).alias("do_failures"),
+        F.count_if(found("_outside")).alias("accepted_failures"),
     )
 
     def result(name: str, column: str, failures: str, severity: str):
@@ -68,19 +74,17 @@ def staging_test_results(model: str, staged: DataFrame, zones: DataFrame, dropof
             F.lit(severity).alias("severity"),
         )
 
-    # Each aggregate row is unpivoted in place, so every aggregate runs once.
-    results = repeats.select(F.explode(F.array(result("unique", "tripid", "unique_failures", "warn"))).alias("t"))
-    results = results.unionByName(
-        counts.select(
-            F.explode(
-                F.array(
-                    result("not_null", "tripid", "null_failures", "warn"),
-                    result("relationships", "pickup_locationid", "pu_failures", "warn"),
-                    result("relationships", "dropoff_locationid", "do_failures", dropoff_severity),
-                    result("accepted_values", "payment_type", "accepted_failures", "warn"),
-                )
-            ).alias("t")
-        )
+    # The one row of failures is unpivoted in place, so the aggregate runs once.
+    results = failures.select(
+        F.explode(
+            F.array(
+                result("unique", "tripid", "unique_failures", "warn"),
+                result("not_null", "tripid", "null_failures", "warn"),
+                result("relationships", "pickup_locationid", "pu_failures", "warn"),
+                result("relationships", "dropoff_locationid", "do_failures", dropoff_severity),
+                result("accepted_values", "payment_type", "accepted_failures", "warn"),
+            )
+        ).alias("t")
     )
     return results.select(
         F.lit(model).alias("model"),

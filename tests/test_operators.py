@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fareway.operators import quality as Q
 from fareway.operators import relational as R
+from fareway.plans.quality_checks import staging_test_results
 from tests.oracle import plan_text
 
 
@@ -79,3 +80,18 @@ def test_conform_selects_renames_casts_and_adds_constants(spark):
     assert out.columns == ["id", "b", "service"]
     row = out.first()
     assert row.id == 7 and str(row.b) == "2.50" and row.service == "green"
+
+
+def test_data_tests_of_odd_staged_rows(spark):
+    columns = "tripid string, pickup_locationid bigint, dropoff_locationid bigint, payment_type bigint"
+    rows = [("a", 1, 1, 1), ("a", 9, 1, 0), ("a", 9, None, 0), ("b", 1, 8, 7), ("b", None, 1, None), (None, 1, 1, 6), (None, 1, 1, 2), ("", 1, 1, 1)]
+    zones = spark.createDataFrame([(1,), (1,), (2,)], "locationid int")
+
+    def failures(staged):
+        report = staging_test_results("trips", staged, zones, dropoff_severity="error").collect()
+        return {(r.test_name, r.column_name): (r.failures, r.status) for r in report}
+
+    assert failures(spark.createDataFrame(rows, columns)) == {
+        ("unique", "tripid"): (2, "warn"), ("not_null", "tripid"): (2, "warn"), ("accepted_values", "payment_type"): (2, "warn"),
+        ("relationships", "pickup_locationid"): (2, "warn"), ("relationships", "dropoff_locationid"): (1, "error")}
+    assert set(failures(spark.createDataFrame([], columns)).values()) == {(0, "pass")}

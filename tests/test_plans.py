@@ -5,7 +5,7 @@ import datetime as dt
 import os
 
 from fareway.operators.loading import rows_of_months
-from fareway.plans import analyses, facts, marts, staging
+from fareway.plans import analyses, facts, marts, quality_checks, staging
 from fareway.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.oracle import plan_text
@@ -55,3 +55,8 @@ def test_months_are_found_by_file_name_in_the_scan(spark):
     trips = rows_of_months(read_table(spark, _root(), "yellow_trips"), ["2019-10", "2019-11"])
     filters = next(line for line in plan_text(trips).splitlines() if "PushedFilters" in line)
     assert "filename" in filters and "2019-10" in filters
+
+
+def test_data_tests_read_each_staged_model_once(spark):
+    plan = plan_text(quality_checks.staging_quality_report(spark, _root(), fail_on_error=False), "simple")
+    assert plan.count("- Window [") == 2
