@@ -1,8 +1,8 @@
 """Staging models: raw monthly trip rows to typed, de-duplicated, keyed trips; the zone dimension.
 
 Green and yellow trips share one plan driven by their column names. Per (vendor, pickup time)
-one row survives: the first by the remaining raw columns, ascending with NULLs last, which makes
-the survivor deterministic. The ``row_number() == 1`` filter is planned with a partial group
+one row survives: the first by the remaining staged columns, ascending with NULLs last, which makes
+the staged trip deterministic. The ``row_number() == 1`` filter is planned with a partial group
 limit before the shuffle, so whole repeats are dropped map-side.
 """
 
@@ -34,10 +34,16 @@ MONEY_COLUMNS = (
     "total_amount",
 )
 
+# Raw columns that the staged green and yellow models leave out.
+UNSTAGED_COLUMNS = ("congestion_surcharge", "filename")
+
 
 def _stage_cab_trips(raw: DataFrame, pickup: str, dropoff: str, trip_type: Column, ehail_fee: Column) -> DataFrame:
     trips = require_not_null(raw, ["VendorID"])
     rest = [c for c in raw.columns if c not in ("VendorID", pickup)]
+    # Rows that differ only in unstaged columns at the end give the same staged trip, so these are not shuffled.
+    while rest[-1] in UNSTAGED_COLUMNS:
+        rest.pop()
     # The high-cardinality pickup time leads the keys so that sort prefixes tell rows apart.
     kept = dedupe(trips, [pickup, "VendorID"], [F.col(c).asc_nulls_last() for c in rest])
 

@@ -37,6 +37,12 @@ def test_dedupe_limits_groups_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_staging_does_not_shuffle_unstaged_columns(spark):
+    for stage in (staging.stage_green_trips, staging.stage_yellow_trips):
+        plan = plan_text(stage(spark, _root()))
+        assert "filename" not in plan and "congestion_surcharge" not in plan
+
+
 def test_mart_aggregates_partially_before_the_shuffle(spark):
     plan = plan_text(marts.monthly_zone_revenue_mart(spark, _root()))
     assert "HashAggregate" in plan and "partial_sum" in plan
